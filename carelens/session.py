@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir adds a per-application subfolder; use its parent.
         return os.path.dirname(current.rstrip("/"))
+    if sc.master.startswith("local"):
+        # A single-machine session may use a fresh local scratch folder.
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        sc.setCheckpointDir(folder)
+        return folder
     raise RuntimeError(
         "No checkpoint directory: set spark.checkpoint.dir to a shared folder "
         "before running jobs that write tables."
