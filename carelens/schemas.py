@@ -155,3 +155,28 @@ FEATURE_BASE_COLUMNS = [
     "year_index",
     "died",
 ]
+
+_COHORT_TYPES = {
+    "episode_id": T.LongType(),
+    "patient_id": T.StringType(),
+    "spell_id": T.LongType(),
+    "episode_order": T.IntegerType(),
+    "provider": T.StringType(),
+    "fiscal_year": T.StringType(),
+    "admit_date": T.DateType(),
+    "discharge_date": T.DateType(),
+    "primary_code": T.StringType(),
+    "codes": T.StringType(),
+    "stratum": T.IntegerType(),
+    "age_band": T.IntegerType(),
+    "gender": T.IntegerType(),
+    "admission_class": T.IntegerType(),
+    "admission_month": T.IntegerType(),
+    "year_index": T.IntegerType(),
+    "birth_weight": T.IntegerType(),
+    "birthweight_band": T.IntegerType(),
+    "death_date": T.DateType(),
+    "died": T.IntegerType(),
+}
+
+COHORT = T.StructType([T.StructField(c, _COHORT_TYPES[c]) for c in COHORT_COLUMNS])
