@@ -1,0 +1,337 @@
+"""Gradient-boosted trees on binary inputs, many models at once.
+
+Every fit (stratum, fold, parameter point) grows its trees together with the
+others, level by level, in the manner of histogram boosting with a logistic
+loss.  With binary inputs a split asks whether a feature is active, so the
+histogram of a node is the sum of gradients and Hessians of the patterns in
+that node with each feature active; one Spark aggregation per level builds
+the histograms of every node of every fit, and a window picks each node's
+best split.  Only the chosen splits and leaf values (bounded by fits x nodes)
+reach the driver, as model parameters.
+
+Training rows are compressed to distinct (fit, pattern) rows with positive
+and negative counts; each pattern carries its current margin.  Margins of
+finished trees are folded into the stored table every few trees, so a level
+scans the table once and computes the few pending trees on the fly.
+
+Parameters follow the usual boosting defaults: regularisation lambda = 1,
+minimum child Hessian 1, no minimum gain, base score 0.5.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from carelens.operators.linear import compress
+from carelens.session import workspace
+
+FOLD_EVERY = 8
+
+
+@dataclass(frozen=True)
+class TreeParams:
+    max_depth: int = 6
+    learning_rate: float = 0.3
+    n_trees: int = 100
+    reg_lambda: float = 1.0
+    min_child_weight: float = 1.0
+    gamma: float = 0.0
+    colsample: float = 1.0
+    seed: int = 0
+
+
+def _extend(schema: T.StructType, fields: list) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(n, t) for n, t in fields])
+
+
+def _node_of(idx: Column, feat: Column, depth: int) -> Column:
+    """Heap index of the node a pattern reaches in a tree whose internal
+    splits are ``feat`` (feature index per node, -1 where the node is a leaf)."""
+
+    def step(n, _):
+        f = F.element_at(feat, n + 1)
+        child = 2 * n + 1 + F.when(F.array_contains(idx, f), 1).otherwise(0)
+        return F.when((n < F.size(feat)) & (f >= 0), child).otherwise(n)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(0), step)
+
+
+def _tree_value(idx: Column, feat: Column, value: Column, depth: int) -> Column:
+    return F.element_at(value, _node_of(idx, feat, depth) + 1)
+
+
+class Forest:
+    """Trees of many fits: a table (keys, tree, feat array, value array)."""
+
+    def __init__(self, trees: DataFrame, keys: list[str], depth: int):
+        self.trees, self.keys, self.depth = trees, keys, depth
+
+    def margins(self, rows: DataFrame, idx: str = "active_idx") -> DataFrame:
+        """Rows with ``margin``: the summed leaf values of all their fit's trees."""
+        patterns = rows.select(*self.keys, idx).distinct()
+        joined = patterns.join(self.trees, self.keys)
+        leaf = _tree_value(F.col(idx), F.col("feat"), F.col("value"), self.depth)
+        sums = joined.groupBy(*self.keys, idx).agg(F.sum(leaf).alias("margin"))
+        return rows.join(sums, [*self.keys, idx], "left").withColumn("margin", F.coalesce(F.col("margin"), F.lit(0.0)))
+
+
+def fit_forest(spark: SparkSession, data: DataFrame, keys: list[str], n_features: int, params: TreeParams) -> Forest:
+    """Grow ``params.n_trees`` trees for every fit of a compressed table.
+
+    ``data`` comes from ``linear.compress``: its ``idx`` holds parameter
+    indices (0 for the intercept, feature i as i + 1); the intercept entry is
+    dropped here.
+    """
+    ws = workspace(spark, "forest")
+    depth = params.max_depth
+    n_internal = 2 ** depth - 1
+    n_nodes = 2 ** (depth + 1) - 1
+    lam = params.reg_lambda
+    table = data.select(
+        *keys, F.transform(F.filter("idx", lambda i: i > 0), lambda i: i - 1).alias("idx"), "pos", "neg",
+        F.lit(0.0).alias("margin"),
+    )
+    table.write.mode("overwrite").parquet(f"{ws}/margins-0")
+    table = spark.read.parquet(f"{ws}/margins-0")
+    fits = [tuple(r[k] for k in keys) for r in table.select(*keys).distinct().collect()]
+    key_schema = table.select(*keys).schema
+    pending: list[DataFrame] = []
+    all_trees: list[DataFrame] = []
+    version = 0
+    for t in range(params.n_trees):
+        splits = {f: [-1] * n_internal for f in fits}
+        values = {f: [0.0] * n_nodes for f in fits}
+        pend = _pending_margin(pending, keys, depth, table)
+        base = table
+        if pend is not None:
+            base = table.join(pend, [*keys, "idx"], "left").withColumn(
+                "margin", F.col("margin") + F.coalesce(F.col("_extra"), F.lit(0.0))
+            ).drop("_extra")
+        n = F.col("pos") + F.col("neg")
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
+        grad = base.select(*keys, "idx", (n * p - F.col("pos")).alias("g"), (n * p * (1 - p)).alias("h")).persist()
+        sampled = _column_sample(params, t, n_features)
+        open_nodes = None
+        for level in range(depth + 1):
+            current = spark.createDataFrame(
+                [(*f, splits[f]) for f in fits], _extend(key_schema, [("feat", T.ArrayType(T.IntegerType()))])
+            ) if fits else None
+            if current is None:
+                break
+            node = _node_of(F.col("idx"), F.col("feat"), level)
+            at = grad.join(F.broadcast(current), keys).select(*keys, "idx", "g", "h", node.alias("node"))
+            lo, hi = 2 ** level - 1, 2 ** (level + 1) - 1
+            at = at.where((F.col("node") >= lo) & (F.col("node") < hi))
+            totals = at.groupBy(*keys, "node").agg(F.sum("g").alias("G"), F.sum("h").alias("H"))
+            if level == depth:
+                best_rows = totals.collect()
+                for r in best_rows:
+                    f = tuple(r[k] for k in keys)
+                    values[f][r["node"]] = -params.learning_rate * r["G"] / (r["H"] + lam)
+                break
+            feats = F.col("idx") if sampled is None else F.filter("idx", lambda i: F.array_contains(F.lit(sampled), i))
+            hist = at.select(*keys, "node", F.explode(feats).alias("feature"), "g", "h").groupBy(
+                *keys, "node", "feature"
+            ).agg(F.sum("g").alias("G1"), F.sum("h").alias("H1"))
+            cand = hist.join(totals, [*keys, "node"])
+            G0 = F.col("G") - F.col("G1")
+            H0 = F.col("H") - F.col("H1")
+            gain = (
+                F.col("G1") ** 2 / (F.col("H1") + lam) + G0 ** 2 / (H0 + lam) - F.col("G") ** 2 / (F.col("H") + lam)
+            )
+            cand = cand.withColumn("gain", gain).where(
+                (F.col("H1") >= params.min_child_weight) & (H0 >= params.min_child_weight) & (F.col("gain") > 2 * params.gamma + 1e-12)
+            )
+            w = Window.partitionBy(*keys, "node").orderBy(F.col("gain").desc(), F.col("feature").asc())
+            best = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+            node_rows = totals.join(best.select(*keys, "node", "feature"), [*keys, "node"], "left").collect()
+            any_split = False
+            for r in node_rows:
+                f = tuple(r[k] for k in keys)
+                if r["feature"] is not None:
+                    splits[f][r["node"]] = int(r["feature"])
+                    any_split = True
+                else:
+                    values[f][r["node"]] = -params.learning_rate * r["G"] / (r["H"] + lam)
+            if not any_split:
+                break
+        grad.unpersist()
+        tree = spark.createDataFrame(
+            [(*f, t, splits[f], values[f]) for f in fits],
+            _extend(key_schema, [("tree", T.IntegerType()), ("feat", T.ArrayType(T.IntegerType())), ("value", T.ArrayType(T.DoubleType()))]),
+        )
+        tree.write.mode("overwrite").parquet(f"{ws}/tree-{t}")
+        tree = spark.read.parquet(f"{ws}/tree-{t}")
+        all_trees.append(tree)
+        pending.append(tree)
+        if len(pending) >= FOLD_EVERY and t + 1 < params.n_trees:
+            version += 1
+            folded = _fold(table, pending, keys, depth)
+            folded.write.mode("overwrite").parquet(f"{ws}/margins-{version}")
+            table = spark.read.parquet(f"{ws}/margins-{version}")
+            pending = []
+    trees = all_trees[0]
+    for tr in all_trees[1:]:
+        trees = trees.unionByName(tr)
+    trees.write.mode("overwrite").parquet(f"{ws}/trees")
+    return Forest(spark.read.parquet(f"{ws}/trees"), keys, depth)
+
+
+def _pending_margin(pending: list[DataFrame], keys: list[str], depth: int, table: DataFrame | None = None):
+    """Per pattern, the summed leaf values of trees not yet folded in."""
+    if not pending:
+        return None
+    trees = pending[0]
+    for tr in pending[1:]:
+        trees = trees.unionByName(tr)
+    leaf = _tree_value(F.col("idx"), F.col("feat"), F.col("value"), depth)
+    return table.select(*keys, "idx").join(F.broadcast(trees), keys).groupBy(*keys, "idx").agg(F.sum(leaf).alias("_extra"))
+
+
+def _fold(table: DataFrame, pending: list[DataFrame], keys: list[str], depth: int) -> DataFrame:
+    trees = pending[0]
+    for tr in pending[1:]:
+        trees = trees.unionByName(tr)
+    leaf = _tree_value(F.col("idx"), F.col("feat"), F.col("value"), depth)
+    extra = table.select(*keys, "idx").join(F.broadcast(trees), keys).groupBy(*keys, "idx").agg(F.sum(leaf).alias("_extra"))
+    return table.join(extra, [*keys, "idx"], "left").select(
+        *keys, "idx", "pos", "neg", (F.col("margin") + F.coalesce(F.col("_extra"), F.lit(0.0))).alias("margin")
+    )
+
+
+def _column_sample(params: TreeParams, tree: int, n_features: int):
+    if params.colsample >= 1.0:
+        return None
+    import random
+
+    rng = random.Random(params.seed * 100003 + tree)
+    k = max(1, int(round(params.colsample * n_features)))
+    return sorted(rng.sample(range(n_features), k))
+
+
+class BoostedScorer:
+    """Fold fits of boosted trees; scores are probabilities."""
+
+    def __init__(self, spark: SparkSession, n_params: int, params: TreeParams = TreeParams()):
+        self.spark, self.n_features, self.params = spark, n_params - 1, params
+
+    def fit(self, rows: DataFrame, keys: list[str]) -> None:
+        self.keys = keys
+        self.forest = fit_forest_hybrid(self.spark, compress(rows, keys), keys, self.n_features, self.params)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        out = self.forest.margins(rows)
+        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
+        return out.withColumn("probability", prob).withColumn("score", F.col("probability")).drop("margin")
+
+
+# Fits with at most this many distinct patterns grow their trees inside one
+# pandas task; larger fits use the level-wise distributed path above.
+MAX_LOCAL_PATTERNS = 250_000
+
+
+def grow_trees_numpy(idx_lists, pos, neg, n_features: int, params: TreeParams):
+    """The same boosting as ``fit_forest`` for one fit held in memory.
+
+    Returns a list of (feat, value) heap arrays, one pair per tree.
+    """
+    import numpy as np
+
+    depth = params.max_depth
+    n_internal = 2 ** depth - 1
+    n_nodes = 2 ** (depth + 1) - 1
+    lam = params.reg_lambda
+    P = len(pos)
+    lengths = np.array([len(a) for a in idx_lists], dtype=np.int64)
+    rows = np.repeat(np.arange(P), lengths)
+    cols = np.concatenate([np.asarray(a, dtype=np.int64) for a in idx_lists]) if P and lengths.sum() else np.zeros(0, np.int64)
+    active = np.zeros((P, max(n_features, 1)), dtype=bool)
+    active[rows, cols] = True
+    n = pos + neg
+    margin = np.zeros(P)
+    trees = []
+    for t in range(params.n_trees):
+        sampled = _column_sample(params, t, n_features)
+        allowed = np.ones(n_features, dtype=bool) if sampled is None else np.isin(np.arange(n_features), sampled)
+        p = 1.0 / (1.0 + np.exp(-margin))
+        g = n * p - pos
+        h = n * p * (1 - p)
+        feat = [-1] * n_internal
+        value = [0.0] * n_nodes
+        node = np.zeros(P, dtype=np.int64)
+        for level in range(depth + 1):
+            lo = 2 ** level - 1
+            live = np.unique(node[node >= lo])
+            if live.size == 0:
+                break
+            G = np.bincount(node, weights=g, minlength=n_nodes)
+            H = np.bincount(node, weights=h, minlength=n_nodes)
+            if level == depth:
+                for nd in live:
+                    value[nd] = -params.learning_rate * G[nd] / (H[nd] + lam)
+                break
+            keyed = node[rows] * n_features + cols
+            G1 = np.bincount(keyed, weights=g[rows], minlength=n_nodes * n_features).reshape(n_nodes, n_features)
+            H1 = np.bincount(keyed, weights=h[rows], minlength=n_nodes * n_features).reshape(n_nodes, n_features)
+            new_node = node.copy()
+            for nd in live:
+                g1, h1 = G1[nd], H1[nd]
+                g0, h0 = G[nd] - g1, H[nd] - h1
+                gain = g1 ** 2 / (h1 + lam) + g0 ** 2 / (h0 + lam) - G[nd] ** 2 / (H[nd] + lam)
+                ok = (h1 >= params.min_child_weight) & (h0 >= params.min_child_weight) & (gain > 2 * params.gamma + 1e-12) & allowed
+                if not ok.any():
+                    value[nd] = -params.learning_rate * G[nd] / (H[nd] + lam)
+                    continue
+                gain = np.where(ok, gain, -np.inf)
+                f = int(np.argmax(gain))
+                feat[nd] = f
+                here = node == nd
+                new_node[here] = 2 * nd + 1 + active[here, f]
+            node = new_node
+        margin = margin + np.asarray(value)[node]
+        trees.append((feat, value))
+    return trees
+
+
+def fit_forest_hybrid(spark: SparkSession, data: DataFrame, keys: list[str], n_features: int, params: TreeParams) -> Forest:
+    """Grow every fit's trees: bounded fits inside one pandas task each,
+    fits above ``MAX_LOCAL_PATTERNS`` distinct patterns level-wise on Spark."""
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    ws = workspace(spark, "forest-hybrid")
+    data.write.mode("overwrite").parquet(f"{ws}/data")
+    data = spark.read.parquet(f"{ws}/data")
+    sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_patterns"))
+    small = data.join(sizes.where(F.col("_patterns") <= MAX_LOCAL_PATTERNS).drop("_patterns"), keys, "left_semi")
+    large = data.join(sizes.where(F.col("_patterns") > MAX_LOCAL_PATTERNS).drop("_patterns"), keys, "left_semi")
+    key_fields = [data.schema[k] for k in keys]
+    schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("tree", T.IntegerType()),
+            T.StructField("feat", T.ArrayType(T.IntegerType())),
+            T.StructField("value", T.ArrayType(T.DoubleType())),
+        ]
+    )
+
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        idx = [[int(i) - 1 for i in a if i > 0] for a in pdf["idx"]]
+        trees = grow_trees_numpy(idx, pdf["pos"].to_numpy(float), pdf["neg"].to_numpy(float), n_features, params)
+        first = pdf.iloc[0]
+        out = {k: [first[k]] * len(trees) for k in keys}
+        out["tree"] = list(range(len(trees)))
+        out["feat"] = [f for f, _ in trees]
+        out["value"] = [v for _, v in trees]
+        return pd.DataFrame(out)
+
+    local = small.groupBy(*keys).applyInPandas(grow, schema)
+    local.write.mode("overwrite").parquet(f"{ws}/trees-local")
+    trees = spark.read.parquet(f"{ws}/trees-local")
+    if large.limit(1).count() > 0:
+        trees = trees.unionByName(fit_forest(spark, large, keys, n_features, params).trees)
+    return Forest(trees, keys, params.max_depth)

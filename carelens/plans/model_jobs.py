@@ -234,3 +234,71 @@ def platt_calibration_by_stratum(spark: SparkSession, data_dir: str) -> DataFram
         "stratum", F.col("age_band").cast("double").alias("s"), F.col("died").alias("label")
     )
     return fit_sigmoid(spark, rows, ["stratum"], "s")
+
+
+# Named boosted-tree configurations: (name, depth, learning rate, trees, column sample).
+BOOSTED_CONFIGS = [
+    ("XGBoost_default", 6, 0.3, 100, 1.0),
+    ("XGboost_optimal22_1st", 10, 0.1, 100, 0.5),
+    ("XGboost_optimal22_3rd", 4, 0.1, 100, 0.5),
+]
+
+# Boosted grid searched by default: depth x learning rate x trees x column sample.
+BOOSTED_GRID = [(d, r, n, c) for d in (4, 6) for r in (0.1, 0.3) for n in (100,) for c in (0.5, 1.0)]
+
+
+def _boosted_holdout(spark, design, space, params, name):
+    from carelens.operators.boosting import BoostedScorer
+
+    scorer = BoostedScorer(spark, len(space.names) + 1, params)
+    scorer.fit(design.where(F.col("split") == "train"), ["stratum"])
+    test = scorer.score(design.where(F.col("split") == "test"))
+    report = M.score_report(test, ["stratum"])
+    return report.withColumn("config", F.lit(name))
+
+
+def fit_boosted_trees_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees per stratum for each named configuration, scored on the
+    held-out year: one row per (configuration, stratum)."""
+    from carelens.operators.boosting import TreeParams
+
+    design, space = design_with_folds(spark, data_dir, "charlson")
+    out = None
+    for name, depth, rate, trees, colsample in BOOSTED_CONFIGS:
+        params = TreeParams(max_depth=depth, learning_rate=rate, n_trees=trees, colsample=colsample)
+        part = _boosted_holdout(spark, design, space, params, name).withColumn("max_depth", F.lit(depth)).withColumn(
+            "learning_rate", F.lit(rate)
+        ).withColumn("n_trees", F.lit(trees)).withColumn("colsample", F.lit(colsample))
+        out = part if out is None else out.unionByName(part)
+    return out.select("config", "max_depth", "learning_rate", "n_trees", "colsample", "stratum", *M.SCORE_REPORT_COLUMNS)
+
+
+def grid_search_boosted(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
+    """Five-fold mean average precision of boosted-tree parameter points per
+    stratum, ranked; null when a fold lacks a death."""
+    from carelens.operators.boosting import BoostedScorer, TreeParams
+
+    grid = grid or BOOSTED_GRID
+    design, space = design_with_folds(spark, data_dir, "charlson")
+    rows = fold_training_rows(design)
+    held = design.where(F.col("split") == "train").withColumn("k", F.col("fold"))
+    results = None
+    for point, (depth, rate, trees, colsample) in enumerate(grid):
+        scorer = BoostedScorer(spark, len(space.names) + 1, TreeParams(depth, rate, trees, colsample=colsample))
+        scorer.fit(rows, ["stratum", "k"])
+        ap = M.ranking_scores(scorer.score(held), ["stratum", "k"]).groupBy("stratum").agg(
+            F.count("average_precision").alias("_folds"), F.avg("average_precision").alias("_mean")
+        )
+        part = ap.select(
+            "stratum",
+            F.lit(point).alias("point"),
+            F.lit(depth).alias("max_depth"),
+            F.lit(rate).alias("learning_rate"),
+            F.lit(trees).alias("n_trees"),
+            F.lit(colsample).alias("colsample"),
+            F.when(F.col("_folds") == S.N_FOLDS, F.col("_mean")).alias("mean_average_precision"),
+        )
+        results = part if results is None else results.unionByName(part)
+    w = Window.partitionBy("stratum").orderBy(F.col("mean_average_precision").desc_nulls_last())
+    ranked = results.withColumn("rank", F.dense_rank().over(w).cast("int"))
+    return ranked.withColumn("best", F.col("rank") == 1)
