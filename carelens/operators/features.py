@@ -80,7 +80,7 @@ def _feature_base(cohort: DataFrame) -> DataFrame:
     return cohort.withColumn("year_index", F.coalesce(F.col("year_index"), F.lit(0)))
 
 
-def with_conditions(cohort: DataFrame, code_sets: DataFrame, scheme: str) -> DataFrame:
+def with_conditions(cohort: DataFrame, code_sets: DataFrame, scheme: str, extra: tuple = ()) -> DataFrame:
     """Feature table of a comorbidity scheme: the cohort's model columns and
     ``conditions``, the present conditions once each in position order."""
     lookup = condition_lookup(code_sets, scheme)
@@ -91,6 +91,7 @@ def with_conditions(cohort: DataFrame, code_sets: DataFrame, scheme: str) -> Dat
     return joined.select(
         *schemas.FEATURE_BASE_COLUMNS,
         F.coalesce(F.col("conditions"), F.array().cast("array<string>")).alias("conditions"),
+        *extra,
     )
 
 
@@ -171,7 +172,7 @@ def feature_space(scheme: str, code_sets: DataFrame, code_map: DataFrame) -> Fea
     raise ValueError(f"unknown scheme {scheme!r}; expected one of {SCHEMES}")
 
 
-def design(features: DataFrame, space: FeatureSpace) -> DataFrame:
+def design(features: DataFrame, space: FeatureSpace, extra: tuple = ()) -> DataFrame:
     """Model input per feature row: split, label and active feature indices."""
     return features.select(
         "episode_id",
@@ -179,6 +180,7 @@ def design(features: DataFrame, space: FeatureSpace) -> DataFrame:
         F.when(F.col("year_index") == 1, F.lit("test")).otherwise(F.lit("train")).alias("split"),
         F.col("died").alias("label"),
         space.active_indices().alias("active_idx"),
+        *extra,
     )
 
 

@@ -44,6 +44,7 @@ class Penalty:
     kind: str  # "l2", "l1" or "none"
     max_iter: int = 100
     tol: float = 1e-9
+    loss: str = "logistic"  # or "squared_hinge" (a linear support vector machine)
 
 
 def softplus(x: Column) -> Column:
@@ -80,18 +81,34 @@ def margin(w: Column, idx: Column, val: Column | None = None) -> Column:
     return F.aggregate(z, F.lit(0.0), lambda acc, e: acc + F.element_at(w, e["i"] + 1) * e["v"])
 
 
-def _stats(data: DataFrame, state: DataFrame, keys: list[str], has_val: bool) -> DataFrame:
+def _loss_terms(loss_kind: str):
+    """Per-pattern gradient and Hessian factors of the margin, and the loss.
+
+    Logistic: weights ``pos`` and ``neg`` of deaths and survivors.  Squared
+    hinge: pos * max(0, 1 - m)^2 + neg * max(0, 1 + m)^2, with the
+    generalised Hessian of its piecewise quadratic.
+    """
+    m, pos, neg = F.col("m"), F.col("pos"), F.col("neg")
+    if loss_kind == "squared_hinge":
+        up = F.greatest(F.lit(1.0) - m, F.lit(0.0))
+        down = F.greatest(F.lit(1.0) + m, F.lit(0.0))
+        gc = -2.0 * pos * up + 2.0 * neg * down
+        hc = 2.0 * pos * F.when(m < 1, 1.0).otherwise(0.0) + 2.0 * neg * F.when(m > -1, 1.0).otherwise(0.0)
+        return gc, hc, pos * up * up + neg * down * down
+    n = pos + neg
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
+    return n * p - pos, n * p * (1 - p), pos * softplus(-m) + neg * softplus(m)
+
+
+def _stats(data: DataFrame, state: DataFrame, keys: list[str], has_val: bool, loss_kind: str = "logistic") -> DataFrame:
     """Gradient, Hessian and loss of every fit at its current coefficients."""
     joined = data.join(F.broadcast(state.select(*keys, "w")), keys)
     val = F.col("val") if has_val else None
     m = margin(F.col("w"), F.col("idx"), val)
     joined = joined.select(*keys, "idx", *(["val"] if has_val else []), "pos", "neg", m.alias("m"))
-    n = F.col("pos") + F.col("neg")
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m")))
-    loss = F.col("pos") * softplus(-F.col("m")) + F.col("neg") * softplus(F.col("m"))
+    gc, hc, loss = _loss_terms(loss_kind)
     joined = joined.select(
-        *keys, "idx", *(["val"] if has_val else []),
-        (n * p - F.col("pos")).alias("gc"), (n * p * (1 - p)).alias("hc"), loss.alias("loss"),
+        *keys, "idx", *(["val"] if has_val else []), gc.alias("gc"), hc.alias("hc"), loss.alias("loss"),
     )
     entry = "struct<i:int,j:int,v:double>"
     if has_val:
@@ -266,7 +283,7 @@ def fit_logistic(
     # zero coefficients and intercept log((P + 1/2) / (N + 1/2)), and is done.
     intercept = F.log((F.col("_P") + 0.5) / (F.col("_N") + 0.5))
     start = F.concat(F.array(intercept), F.array_repeat(F.lit(0.0), n_params - 1))
-    one_class = (F.col("_P") <= 0) | (F.col("_N") <= 0)
+    one_class = ((F.col("_P") <= 0) | (F.col("_N") <= 0)) if penalty.loss == "logistic" else F.lit(False)
     c_col = [] if "c" in keys else [cval.cast("double").alias("c")]
     state = totals.select(
         *keys,
@@ -291,7 +308,7 @@ def fit_logistic(
     for it in range(1, penalty.max_iter + 1):
         if current.limit(1).count() == 0:
             break
-        stats = _stats(data, current, keys, has_val)
+        stats = _stats(data, current, keys, has_val, penalty.loss)
         nxt = stats.groupBy(*keys).cogroup(current.groupBy(*keys)).applyInPandas(update, schema)
         nxt.write.mode("overwrite").parquet(f"{ws}/iter={it}")
         nxt = spark.read.parquet(f"{ws}/iter={it}")

@@ -302,3 +302,192 @@ def grid_search_boosted(spark: SparkSession, data_dir: str, grid=None) -> DataFr
     w = Window.partitionBy("stratum").orderBy(F.col("mean_average_precision").desc_nulls_last())
     ranked = results.withColumn("rank", F.dense_rank().over(w).cast("int"))
     return ranked.withColumn("best", F.col("rank") == 1)
+
+
+# ---------------------------------------------------------------- class-weighted models
+
+
+def _balanced(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with balanced class weights n / (2 n_c) computed within ``keys``."""
+    w = Window.partitionBy(*keys)
+    n = F.count(F.lit(1)).over(w)
+    n_pos = F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).over(w)
+    n_cls = F.when(F.col("label") == 1, n_pos).otherwise(n - n_pos)
+    return rows.withColumn("_cw", n / (2.0 * n_cls))
+
+
+class HingeScorer:
+    """Class-balanced linear support vector machine (squared hinge, L2, C);
+    scores are margins."""
+
+    def __init__(self, spark, n_params, c=1.0):
+        self.spark, self.n_params, self.c = spark, n_params, c
+
+    def fit(self, rows: DataFrame, keys: list[str]) -> None:
+        self.keys = keys
+        weighted = _balanced(rows, keys)
+        data = L.compress(
+            weighted, keys,
+            pos_weight=F.when(F.col("label") == 1, F.col("_cw")).otherwise(0.0),
+            neg_weight=F.when(F.col("label") == 1, 0.0).otherwise(F.col("_cw")),
+        )
+        self.coefs = L.fit_logistic(self.spark, data, keys, self.n_params, L.Penalty("l2", loss="squared_hinge"), c=self.c)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return _predict(rows, self.coefs, self.keys).withColumnRenamed("margin", "score")
+
+
+def fit_class_weighted_svm_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balanced linear SVM per stratum on the Charlson design; its
+    margins are calibrated by a sigmoid over five folds, and the held-out
+    year gets the averaged calibrated probability of death."""
+    from carelens.plans.experiments import calibrated_predictions
+
+    design, space = design_with_folds(spark, data_dir, "charlson")
+    pred, _ = calibrated_predictions(spark, design, HingeScorer(spark, len(space.names) + 1))
+    return pred
+
+
+# In-task tree growth is limited to fits with at most this many distinct patterns.
+MAX_TREE_PATTERNS = 250_000
+
+
+def _grow_gini_tree(active: list, pw, nw, n_features: int):
+    """Class-weighted gini tree on binary inputs, grown until nodes are pure
+    or no split lowers impurity.  Returns nested tuples: (feature, off, on) or
+    a leaf probability."""
+    import numpy as np
+
+    X = np.zeros((len(active), max(n_features, 1)), dtype=bool)
+    for r, a in enumerate(active):
+        X[r, list(a)] = True
+
+    def impurity(p, n):
+        t = p + n
+        return 0.0 if t <= 0 else 1.0 - (p / t) ** 2 - (n / t) ** 2
+
+    def grow(mask, used):
+        p, n = pw[mask].sum(), nw[mask].sum()
+        total = p + n
+        leaf = float(p / total) if total > 0 else 0.0
+        if total <= 0 or p == 0 or n == 0:
+            return leaf
+        p1 = (pw[mask, None] * X[mask]).sum(axis=0)
+        n1 = (nw[mask, None] * X[mask]).sum(axis=0)
+        p0, n0 = p - p1, n - n1
+        t1, t0 = p1 + n1, p0 + n0
+        with np.errstate(divide="ignore", invalid="ignore"):
+            g1 = np.where(t1 > 0, 1 - (p1 / t1) ** 2 - (n1 / t1) ** 2, 0.0)
+            g0 = np.where(t0 > 0, 1 - (p0 / t0) ** 2 - (n0 / t0) ** 2, 0.0)
+        gain = impurity(p, n) - (t1 * g1 + t0 * g0) / total
+        counts1 = X[mask].sum(axis=0)
+        valid = (counts1 > 0) & (counts1 < mask.sum()) & ~used
+        gain = np.where(valid, gain, -np.inf)
+        f = int(np.argmax(gain))
+        if not np.isfinite(gain[f]) or gain[f] <= 1e-15:
+            return leaf
+        used2 = used.copy()
+        used2[f] = True
+        return (f, grow(mask & ~X[:, f], used2), grow(mask & X[:, f], used2))
+
+    return grow(np.ones(len(active), dtype=bool), np.zeros(max(n_features, 1), dtype=bool))
+
+
+def _tree_predict(tree, active) -> float:
+    s = set(active)
+    while isinstance(tree, tuple):
+        f, off, on = tree
+        tree = on if f in s else off
+    return tree
+
+
+def fit_decision_tree_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balanced gini tree without depth limit per stratum, scored on
+    the held-out year (the logged score row per stratum).
+
+    A stratum's training patterns and the patterns to score travel to one
+    pandas task; the number of distinct patterns per stratum is checked
+    against ``MAX_TREE_PATTERNS`` first.
+    """
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    design, space = design_with_folds(spark, data_dir, "charlson")
+    train = _balanced(design.where(F.col("split") == "train"), ["stratum"])
+    weighted = train.groupBy("stratum", "active_idx").agg(
+        F.sum(F.when(F.col("label") == 1, F.col("_cw")).otherwise(0.0)).alias("pw"),
+        F.sum(F.when(F.col("label") == 1, 0.0).otherwise(F.col("_cw"))).alias("nw"),
+    )
+    test_patterns = design.where(F.col("split") == "test").select("stratum", "active_idx").distinct()
+    work = weighted.withColumn("role", F.lit("train")).unionByName(
+        test_patterns.withColumn("pw", F.lit(0.0)).withColumn("nw", F.lit(0.0)).withColumn("role", F.lit("score"))
+    )
+    largest = work.groupBy("stratum").count().agg(F.max("count")).first()[0] or 0
+    if largest > MAX_TREE_PATTERNS:
+        raise ValueError(f"a stratum has {largest} distinct patterns, above the in-task tree bound {MAX_TREE_PATTERNS}")
+    n_features = len(space.names)
+    schema = T.StructType(
+        [
+            T.StructField("stratum", T.IntegerType()),
+            T.StructField("active_idx", T.ArrayType(T.IntegerType())),
+            T.StructField("probability", T.DoubleType()),
+        ]
+    )
+
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        tr = pdf[pdf["role"] == "train"]
+        sc = pdf[pdf["role"] == "score"]
+        if tr.empty or sc.empty:
+            return pd.DataFrame(
+                {
+                    "stratum": pd.Series([], dtype="int32"),
+                    "active_idx": pd.Series([], dtype=object),
+                    "probability": pd.Series([], dtype=float),
+                }
+            )
+        tree = _grow_gini_tree([list(a) for a in tr["active_idx"]], tr["pw"].to_numpy(float), tr["nw"].to_numpy(float), n_features)
+        probs = [_tree_predict(tree, list(a)) for a in sc["active_idx"]]
+        return pd.DataFrame(
+            {
+                "stratum": [int(x) for x in sc["stratum"]],
+                "active_idx": [[int(i) for i in a] for a in sc["active_idx"]],
+                "probability": probs,
+            }
+        )
+
+    scored = work.groupBy("stratum").applyInPandas(grow, schema)
+    pred = design.where(F.col("split") == "test").join(scored, ["stratum", "active_idx"], "left").withColumn(
+        "probability", F.coalesce(F.col("probability"), F.lit(0.0))
+    )
+    return M.score_report(pred, ["stratum"])
+
+
+def provider_observed_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against expected 30-day deaths per provider in the held-out year.
+
+    Expected deaths are the summed probabilities of a per-stratum ridge model
+    (Charlson design, C = 1) fitted on the training years.  ``ratio`` is
+    observed / expected; ``z`` is (observed - expected) / sqrt(sum p(1-p)).
+    """
+    t = Tables(spark, data_dir)
+    space = FE.feature_space("charlson", t.code_sets, t.code_map)
+    from carelens.plans.cohort_jobs import cohort_frame
+
+    feats = FE.with_conditions(cohort_frame(spark, data_dir), t.code_sets, "charlson", extra=("provider",))
+    d = FE.design(feats, space, extra=("provider",)).where(F.col("stratum").isNotNull())
+    path = workspace(spark, "design_provider")
+    d.write.mode("overwrite").parquet(path)
+    d = spark.read.parquet(path)
+    coefs = _coef_table(spark, d.where(F.col("split") == "train"), ["stratum"], len(space.names) + 1, "l2")
+    pred = _predict(d.where(F.col("split") == "test"), coefs, ["stratum"])
+    out = pred.groupBy("provider").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.sum("label").cast("bigint").alias("observed"),
+        F.sum("probability").alias("expected"),
+        F.sum(F.col("probability") * (1 - F.col("probability"))).alias("_var"),
+    )
+    return out.select(
+        "provider", "episodes", "observed", "expected",
+        F.when(F.col("expected") > 0, F.col("observed") / F.col("expected")).alias("ratio"),
+        F.when(F.col("_var") > 0, (F.col("observed") - F.col("expected")) / F.sqrt("_var")).alias("z"),
+    )

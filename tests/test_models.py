@@ -110,3 +110,38 @@ def test_grid_and_cv_shapes(spark, small_dir):
     assert all(len(v) == 4 and any(x["best"] for x in v) for v in per.values())
     cv = MJ.cross_validate_ridge(spark, small_dir).collect()
     assert cv and all(0 <= r["fold"] <= 4 for r in cv)
+
+
+def test_squared_hinge_matches_numpy(spark):
+    from carelens.operators import linear as L
+
+    rng = np.random.default_rng(1)
+    rows = []
+    for r in range(300):
+        x = (rng.random(4) < 0.5).astype(int)
+        y = int(rng.random() < 1 / (1 + np.exp(-(x @ np.array([1.5, -1.0, 0.5, 0.0]) - 0.5))))
+        rows.append((0, [int(i) for i in np.nonzero(x)[0]], y))
+    df = spark.createDataFrame(rows, "g int, active_idx array<int>, label int")
+    fit = L.fit_logistic(spark, L.compress(df, ["g"]), ["g"], 5, L.Penalty("l2", loss="squared_hinge"), c=1.0).first()
+    X = np.array([[1] + [1 if i in a else 0 for i in range(4)] for _, a, _ in rows], dtype=float)
+    s = np.array([1.0 if y == 1 else -1.0 for *_, y in rows])
+    w = np.zeros(5)
+    for _ in range(100):
+        m = X @ w
+        act = (s * m) < 1
+        g = -2 * X[act].T @ (s[act] * (1 - s[act] * m[act]))
+        g[1:] += w[1:]
+        H = 2 * X[act].T @ X[act]
+        H[1:, 1:] += np.eye(4)
+        step = np.linalg.solve(H, g)
+        w -= step
+        if np.max(np.abs(step)) < 1e-12:
+            break
+    assert np.max(np.abs(np.array(fit["w"]) - w)) < 1e-6
+
+
+def test_gini_tree_recovers_a_planted_rule():
+    rows = [[0], [0, 1], [1], [], [0, 2], [2]]
+    labels = np.array([1, 1, 0, 0, 1, 0], dtype=float)
+    tree = MJ._grow_gini_tree(rows, labels, 1 - labels, 3)
+    assert [MJ._tree_predict(tree, r) for r in rows] == list(labels)
