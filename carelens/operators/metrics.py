@@ -27,7 +27,7 @@ CALIBRATION_EDGES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 THRESHOLD = 0.5
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where null keys match each other (null strata are groups)."""
     renamed = right
     for k in keys:
@@ -66,7 +66,7 @@ def cumulative_counts(pred: DataFrame, by: list[str], score: str = "probability"
         Window.unboundedPreceding, Window.currentRow
     )
     counts = counts.withColumn("_tp1", F.sum("pos").over(inside)).withColumn("_fp1", F.sum("neg").over(inside))
-    joined = _null_safe_join(counts, totals, [*by, "_bucket"])
+    joined = null_safe_join(counts, totals, [*by, "_bucket"])
     return joined.select(
         *by,
         "score",
@@ -185,7 +185,7 @@ def score_report(pred: DataFrame, by: list[str], score: str = "probability", lab
     doubles rounded to three places (halves to even)."""
     ranks = ranking_scores(pred, by, score, label)
     cs = confusion(pred, by, score, label)
-    joined = _null_safe_join(ranks, cs, by)
+    joined = null_safe_join(ranks, cs, by)
     one_class = (F.col("P") == 0) | (F.col("N") == 0)
     return joined.select(
         *by,
@@ -241,7 +241,7 @@ def calibration_record(pred: DataFrame, by: list[str], score: str = "probability
         F.transform("_pts", lambda s: s["mean_predicted_value"]).alias("mean_predicted_value"),
     )
     ranks = ranking_scores(pred, by, score, label).select(*by, round3(F.col("average_precision")).alias("pr_auc_score"))
-    return _null_safe_join(arrays, ranks, by)
+    return null_safe_join(arrays, ranks, by)
 
 
 def binned_ranking_scores(pred: DataFrame, by: list[str], bins: int, score: str = "probability", label: str = "label") -> DataFrame:

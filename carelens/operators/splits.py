@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.operators.metrics import _null_safe_join
+from carelens.operators.metrics import null_safe_join
 
 N_FOLDS = 5
 
@@ -15,31 +15,47 @@ def is_test(year_index: Column) -> Column:
     return F.coalesce(year_index, F.lit(0)) == 1
 
 
+# Rows are ranked within (group, class) in two levels: blocks of consecutive
+# keys (key >> ORDER_BLOCK_BITS), then rows inside a block, so no task sorts a
+# whole class of a large stratum.
+ORDER_BLOCK_BITS = 16
+
+
 def stratified_folds(rows: DataFrame, by: list[str], label: str, order: str, k: int = N_FOLDS) -> DataFrame:
     """Unshuffled class-stratified folds: within each (group, class), rows in
     ``order`` are cut into ``k`` consecutive folds, larger folds first.
 
-    Fold sizes come from the class count alone, so the fold of a row is its
-    0-based rank r turned into a fold by arithmetic; the rank itself is a
-    row_number over (group, class).  Equal ``order`` values are
-    interchangeable rows, so the result does not depend on partitioning.
+    Fold sizes come from the class count alone, so the fold of a row follows
+    from its 0-based rank r by arithmetic.  The rank is exact: a block's
+    offset (rows of the class in earlier blocks) plus the row's position in
+    its block.  Equal ``order`` values are interchangeable rows, so the
+    result does not depend on partitioning.
     """
-    cls = Window.partitionBy(*by, label)
-    ranked = rows.withColumn("_r", F.row_number().over(cls.orderBy(order)) - 1).withColumn(
-        "_n", F.count(F.lit(1)).over(cls)
+    keys = [*by, label]
+    blocked = rows.withColumn("_block", F.shiftright(F.col(order), ORDER_BLOCK_BITS))
+    blocks = blocked.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_bn"))
+    cls = Window.partitionBy(*keys)
+    blocks = blocks.select(
+        *keys,
+        "_block",
+        F.coalesce(F.sum("_bn").over(cls.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_bn").over(cls).alias("_n"),
     )
+    inside = Window.partitionBy(*keys, "_block").orderBy(order)
+    ranked = blocked.withColumn("_r0", F.row_number().over(inside) - 1)
+    ranked = null_safe_join(ranked, blocks, [*keys, "_block"]).withColumn("_r", F.col("_off") + F.col("_r0"))
     q = F.floor(F.col("_n") / k)
     rem = F.col("_n") % k
     big = rem * (q + 1)  # rows held by the larger folds
     fold = F.when(F.col("_r") < big, F.floor(F.col("_r") / (q + 1))).otherwise(
         rem + F.floor((F.col("_r") - big) / F.greatest(q, F.lit(1)))
     )
-    return ranked.withColumn("fold", fold.cast("int")).drop("_r", "_n")
+    return ranked.withColumn("fold", fold.cast("int")).drop("_block", "_r0", "_off", "_r", "_n")
 
 
 def balanced_class_weights(rows: DataFrame, by: list[str], label: str) -> DataFrame:
     """Per (group, class): the class count and weight n / (k * n_c)."""
     counts = rows.groupBy(*by, label).agg(F.count(F.lit(1)).alias("rows"))
     per_group = counts.groupBy(*by).agg(F.sum("rows").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    joined = _null_safe_join(counts, per_group, by)
+    joined = null_safe_join(counts, per_group, by)
     return joined.select(*by, label, "rows", (F.col("_n") / (F.col("_k") * F.col("rows"))).alias("weight"))

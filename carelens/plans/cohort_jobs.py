@@ -9,6 +9,7 @@ stored table.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from carelens.operators import dimensions
 from carelens.session import workspace
 from carelens.sources.tables import Tables, overwrite_parquet
 
+log = logging.getLogger(__name__)
+
 
 def table_location(spark: SparkSession, name: str, data_dir: str) -> str:
     """Stable location of a published table derived from ``data_dir``."""
@@ -72,28 +75,17 @@ def cohort_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_cohort(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build and overwrite the cohort table; return the stored rows.
 
-    The written row count is read back from the stored files and attached
-    to the returned frame's metadata as ``carelens.rows``.
+    The written rows are counted from the stored files, so the count audits
+    what was written rather than re-running the build.
     """
     target = target or table_location(spark, "cohort", data_dir)
     overwrite_parquet(cohort_frame(spark, data_dir), target)
-    stored = spark.read.parquet(target).select(*schemas.COHORT_COLUMNS)
+    stored = spark.read.schema(schemas.COHORT).parquet(target)
+    written = stored.count()
+    log.info("cohort rows written to %s: %d", target, written)
     return stored
 
 
-def stored_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort table, built once per data folder and then reused.
-
-    Downstream jobs (features, splits, metrics) read the stored cohort
-    instead of re-running the joins.
-    """
-    target = table_location(spark, "cohort", data_dir)
-    try:
-        return spark.read.parquet(target).select(*schemas.COHORT_COLUMNS)
-    except Exception:
-        return build_cohort(spark, data_dir, target)
-
-
 def cohort_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each cumulative stage of the cohort build."""
     t = Tables(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators import features as FE
-from carelens.operators.metrics import _null_safe_join
+from carelens.operators.metrics import null_safe_join
 from carelens.plans.cohort_jobs import COHORT_CTE, cohort_frame, table_location
 from carelens.sources.tables import Tables, overwrite_parquet
 
@@ -49,7 +49,7 @@ def _prevalence(features: DataFrame, column: str, name: str) -> DataFrame:
         .groupBy("stratum", name)
         .agg(F.count(F.lit(1)).alias("episodes"), F.sum("died").cast("bigint").alias("deaths"))
     )
-    joined = _null_safe_join(per_flag, per_stratum, ["stratum"])
+    joined = null_safe_join(per_flag, per_stratum, ["stratum"])
     return joined.select(
         "stratum",
         name,

@@ -131,7 +131,7 @@ def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     by = ["stratum", "k", "part"]
     ranks = M.ranking_scores(pred, by).select(*by, "average_precision", "roc_auc")
     macro = M.macro_scores(pred, by)
-    scores = M._null_safe_join(ranks, macro, by)
+    scores = M.null_safe_join(ranks, macro, by)
     wide = scores.groupBy("stratum", F.col("k").alias("fold")).pivot("part", ["train", "test"]).agg(
         F.first("average_precision").alias("average_precision"),
         F.first("roc_auc").alias("roc_auc"),
@@ -190,12 +190,14 @@ def grid_search_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platt_targets(rows: DataFrame, by: list[str], label: str = "label") -> DataFrame:
     """Rows with their smoothed sigmoid targets: (P+1)/(P+2) for deaths and
-    1/(N+2) for survivors, P and N counted within ``by``."""
-    w = Window.partitionBy(*by)
-    P = F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).over(w)
-    N = F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).over(w)
-    t = F.when(F.col(label) == 1, (P + 1.0) / (P + 2.0)).otherwise(1.0 / (N + 2.0))
-    return rows.withColumn("_target", t)
+    1/(N+2) for survivors, P and N counted within ``by`` (grouped counts
+    joined back, so no group is gathered into one task)."""
+    counts = rows.groupBy(*by).agg(
+        F.count_if(F.col(label) == 1).alias("_P"), F.count_if(F.col(label) != 1).alias("_N")
+    )
+    joined = M.null_safe_join(rows, counts, by)
+    t = F.when(F.col(label) == 1, (F.col("_P") + 1.0) / (F.col("_P") + 2.0)).otherwise(1.0 / (F.col("_N") + 2.0))
+    return joined.withColumn("_target", t).drop("_P", "_N")
 
 
 def fit_sigmoid(spark: SparkSession, rows: DataFrame, by: list[str], score: str, label: str = "label",
@@ -309,11 +311,12 @@ def grid_search_boosted(spark: SparkSession, data_dir: str, grid=None) -> DataFr
 
 def _balanced(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows with balanced class weights n / (2 n_c) computed within ``keys``."""
-    w = Window.partitionBy(*keys)
-    n = F.count(F.lit(1)).over(w)
-    n_pos = F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).over(w)
-    n_cls = F.when(F.col("label") == 1, n_pos).otherwise(n - n_pos)
-    return rows.withColumn("_cw", n / (2.0 * n_cls))
+    counts = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("label") == 1).alias("_np")
+    )
+    joined = M.null_safe_join(rows, counts, keys)
+    n_cls = F.when(F.col("label") == 1, F.col("_np")).otherwise(F.col("_n") - F.col("_np"))
+    return joined.withColumn("_cw", F.col("_n") / (2.0 * n_cls)).drop("_n", "_np")
 
 
 class HingeScorer:

@@ -72,6 +72,24 @@ def test_folds_and_weights_match_sql(spark, medium_dir):
     assert_same(J.balanced_class_weights(spark, medium_dir), con, J.CLASS_WEIGHTS_SQL)
 
 
+def test_folds_span_key_blocks(spark):
+    # Keys far apart fall in different ranking blocks; folds must equal a plain rank.
+    rows = [(i % 2, int(i % 3 == 0), i * 40_000 + (i % 7)) for i in range(157)]
+    a = spark.createDataFrame(rows, "stratum int, died int, episode_id long")
+    got = {(r["stratum"], r["died"], r["episode_id"]): r["fold"] for r in S.stratified_folds(a, ["stratum"], "died", "episode_id").collect()}
+    for key in {(s, d) for s, d, _ in rows}:
+        ids = sorted(e for s, d, e in rows if (s, d) == key)
+        n = len(ids)
+        q, rem = divmod(n, 5)
+        sizes = [q + 1] * rem + [q] * (5 - rem)
+        expected, start = {}, 0
+        for f, size in enumerate(sizes):
+            for e in ids[start : start + size]:
+                expected[e] = f
+            start += size
+        assert all(got[(key[0], key[1], e)] == expected[e] for e in ids)
+
+
 def test_folds_do_not_depend_on_partitioning(spark):
     rows = [(i % 3, int(i % 4 == 0), 1000 - i) for i in range(203)]
     a = spark.createDataFrame(rows, "stratum int, died int, episode_id long")
