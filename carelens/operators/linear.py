@@ -176,66 +176,84 @@ def _prox_newton(g, H, w, lam, present):
     return z
 
 
-def _newton_update_factory(kind: str, tol: float):
+def _solve_one(kind: str, tol: float, st: dict, i: np.ndarray, j: np.ndarray, v: np.ndarray) -> dict:
+    """One damped Newton (or proximal Newton) step of one fit from its
+    aggregated loss, gradient and Hessian entries."""
+    w = np.asarray(st["w"], dtype=float)
+    w_prev = np.asarray(st["w_prev"], dtype=float)
+    c = float(st["c"])
+    lam = 0.0 if kind == "none" or not np.isfinite(c) else 1.0 / c
+    n = len(w)
+    loss = float(v[j == -2].sum())
+    g = np.zeros(n)
+    gm = j == -1
+    np.add.at(g, i[gm], v[gm])
+    H = np.zeros((n, n))
+    hm = j >= 0
+    np.add.at(H, (i[hm], j[hm]), v[hm])
+    H = H + np.triu(H, 1).T
+    present = np.unique(i[hm])
+    obj = loss + _penalty_value(kind, lam, w)
+    f_prev = float(st["f_prev"])
+    out = dict(st)
+    if np.isfinite(f_prev) and obj > f_prev + 1e-12 * max(1.0, abs(f_prev)) and int(st["halvings"]) < 40:
+        # The last step raised the objective: retreat half way.
+        w_new = 0.5 * (w + w_prev)
+        out["halvings"] = int(st["halvings"]) + 1
+        out["w_prev"] = w_prev.tolist()
+        out["f_prev"] = f_prev
+    else:
+        if kind == "l1":
+            w_new = _prox_newton(g, H, w, lam, present)
+        else:
+            reg = np.full(n, lam)
+            reg[0] = 0.0
+            P = present
+            A = H[np.ix_(P, P)] + np.diag(reg[P])
+            rhs = g[P] + reg[P] * w[P]
+            try:
+                delta = np.linalg.solve(A, rhs)
+            except np.linalg.LinAlgError:
+                delta = np.linalg.lstsq(A, rhs, rcond=None)[0]
+            w_new = w.copy()
+            w_new[P] = w[P] - delta
+        out["halvings"] = 0
+        out["w_prev"] = w.tolist()
+        out["f_prev"] = obj
+        small_gain = np.isfinite(f_prev) and 0.0 <= f_prev - obj <= 1e-13 * max(1.0, abs(obj))
+        out["converged"] = bool(np.max(np.abs(w_new - w)) < tol or small_gain)
+    out["step"] = float(np.max(np.abs(w_new - w))) if n else 0.0
+    out["w"] = w_new.tolist()
+    out["objective"] = obj
+    out["iterations"] = int(st["iterations"]) + 1
+    return out
+
+
+def _newton_update_factory(kind: str, tol: float, keys: list[str], columns: list[str]):
+    """A cogroup function solving every fit of one hash bucket of fits."""
+
     def update(stats: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
         if state.empty:
-            return state.iloc[0:0]
-        st = state.iloc[0]
-        w = np.asarray(st["w"], dtype=float)
-        w_prev = np.asarray(st["w_prev"], dtype=float)
-        c = float(st["c"])
-        lam = 0.0 if kind == "none" or not np.isfinite(c) else 1.0 / c
-        n = len(w)
-        i = stats["i"].to_numpy()
-        j = stats["j"].to_numpy()
-        v = stats["v"].to_numpy()
-        loss = float(v[j == -2].sum())
-        g = np.zeros(n)
-        gm = j == -1
-        np.add.at(g, i[gm], v[gm])
-        H = np.zeros((n, n))
-        hm = j >= 0
-        np.add.at(H, (i[hm], j[hm]), v[hm])
-        H = H + np.triu(H, 1).T
-        present = np.unique(i[hm])
-        obj = loss + _penalty_value(kind, lam, w)
-        f_prev = float(st["f_prev"])
-        out = st.to_dict()
-        if np.isfinite(f_prev) and obj > f_prev + 1e-12 * max(1.0, abs(f_prev)) and int(st["halvings"]) < 40:
-            # The last step raised the objective: retreat half way.
-            w_new = 0.5 * (w + w_prev)
-            out["halvings"] = int(st["halvings"]) + 1
-            out["w_prev"] = w_prev.tolist()
-            out["f_prev"] = f_prev
-        else:
-            if kind == "l1":
-                w_new = _prox_newton(g, H, w, lam, present)
-            else:
-                reg = np.full(n, lam)
-                reg[0] = 0.0
-                P = present
-                A = H[np.ix_(P, P)] + np.diag(reg[P])
-                rhs = g[P] + reg[P] * w[P]
-                try:
-                    delta = np.linalg.solve(A, rhs)
-                except np.linalg.LinAlgError:
-                    delta = np.linalg.lstsq(A, rhs, rcond=None)[0]
-                w_new = w.copy()
-                w_new[P] = w[P] - delta
-            out["halvings"] = 0
-            out["w_prev"] = w.tolist()
-            out["f_prev"] = obj
-            small_gain = np.isfinite(f_prev) and 0.0 <= f_prev - obj <= 1e-13 * max(1.0, abs(obj))
-            out["converged"] = bool(np.max(np.abs(w_new - w)) < tol or small_gain)
-        out["step"] = float(np.max(np.abs(w_new - w))) if n else 0.0
-        out["w"] = w_new.tolist()
-        out["objective"] = obj
-        out["iterations"] = int(st["iterations"]) + 1
-        return pd.DataFrame([out])
+            return pd.DataFrame({c: [] for c in columns})
+        groups = stats.groupby(keys, sort=False).indices if not stats.empty else {}
+        si = stats["i"].to_numpy() if not stats.empty else np.zeros(0, int)
+        sj = stats["j"].to_numpy() if not stats.empty else np.zeros(0, int)
+        sv = stats["v"].to_numpy() if not stats.empty else np.zeros(0)
+        rows = []
+        for st in state.to_dict("records"):
+            key = tuple(st[k] for k in keys)
+            sel = groups.get(key if len(keys) > 1 else key[0])
+            if sel is None:
+                continue
+            rows.append(_solve_one(kind, tol, st, si[sel], sj[sel], sv[sel]))
+        return pd.DataFrame(rows, columns=columns) if rows else pd.DataFrame({c: [] for c in columns})
 
     return update
 
 
+SOLVE_BUCKETS = 64
+
+
 def _state_schema(keys_schema: T.StructType) -> T.StructType:
     c_field = [] if "c" in keys_schema.fieldNames() else [T.StructField("c", T.DoubleType())]
     return T.StructType(
@@ -300,7 +318,7 @@ def fit_logistic(
     keys_schema = T.StructType([f for f in data.schema.fields if f.name in keys])
     keys_schema = T.StructType([keys_schema[k] for k in keys])
     schema = _state_schema(keys_schema)
-    update = _newton_update_factory(penalty.kind, penalty.tol)
+    update = _newton_update_factory(penalty.kind, penalty.tol, keys, schema.fieldNames())
     state.write.mode("overwrite").parquet(f"{ws}/iter=0")
     start_state = spark.read.parquet(f"{ws}/iter=0")
     finished = [start_state.where(F.col("converged"))]
@@ -309,7 +327,12 @@ def fit_logistic(
         if current.limit(1).count() == 0:
             break
         stats = _stats(data, current, keys, has_val, penalty.loss)
-        nxt = stats.groupBy(*keys).cogroup(current.groupBy(*keys)).applyInPandas(update, schema)
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(SOLVE_BUCKETS)).alias("_bucket")
+        nxt = (
+            stats.withColumn("_bucket", bucket).groupBy("_bucket")
+            .cogroup(current.withColumn("_bucket", bucket).groupBy("_bucket"))
+            .applyInPandas(lambda a, b: update(a.drop(columns="_bucket"), b.drop(columns="_bucket")), schema)
+        )
         nxt.write.mode("overwrite").parquet(f"{ws}/iter={it}")
         nxt = spark.read.parquet(f"{ws}/iter={it}")
         finished.append(nxt.where(F.col("converged")))
