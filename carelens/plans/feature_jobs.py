@@ -80,15 +80,16 @@ def mortality_by_charlson_condition(spark: SparkSession, data_dir: str) -> DataF
     feats = feature_frame(spark, data_dir, "charlson")
     t = Tables(spark, data_dir)
     names = t.code_sets.where(F.col("scheme") == "charlson").select("condition").distinct()
-    totals = feats.agg(F.count(F.lit(1)).alias("_rows"), F.coalesce(F.sum("died"), F.lit(0)).alias("_deaths"))
+    # Two counts over all feature rows, read once on the driver.
+    total = feats.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("died"), F.lit(0)).alias("deaths")).first()
     with_ = (
         feats.select("died", F.explode("conditions").alias("condition"))
         .groupBy("condition")
         .agg(F.count(F.lit(1)).alias("episodes_with"), F.sum("died").cast("bigint").alias("deaths_with"))
     )
-    # ``totals`` is a single row: attach it with a broadcast join on a constant key.
-    keyed_totals = F.broadcast(totals.withColumn("_k", F.lit(1)))
-    joined = names.join(with_, "condition", "left").withColumn("_k", F.lit(1)).join(keyed_totals, "_k").drop("_k")
+    joined = names.join(with_, "condition", "left").withColumn("_rows", F.lit(int(total["rows"]))).withColumn(
+        "_deaths", F.lit(int(total["deaths"]))
+    )
     ew = F.coalesce(F.col("episodes_with"), F.lit(0)).cast("bigint")
     dw = F.coalesce(F.col("deaths_with"), F.lit(0)).cast("bigint")
     eo = (F.col("_rows") - ew).cast("bigint")
