@@ -57,3 +57,18 @@ def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
 def count_stored(spark: SparkSession, path: str) -> int:
     """Count the rows of a written table from its files (parquet footers)."""
     return spark.read.parquet(path).count()
+
+
+def union_years(frames: list[DataFrame]) -> DataFrame:
+    """Union yearly episode extracts by column name; duplicate rows stay."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def read_fiscal_year(spark: SparkSession, episode_table: str, fiscal_year: str) -> DataFrame:
+    """One fiscal year of an episode table written partitioned by
+    ``fiscal_year``; the filter prunes the other years' folders."""
+    stored = spark.read.schema(schemas.EPISODES).parquet(episode_table)
+    return stored.where(stored["fiscal_year"] == fiscal_year)

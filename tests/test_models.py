@@ -145,3 +145,52 @@ def test_gini_tree_recovers_a_planted_rule():
     labels = np.array([1, 1, 0, 0, 1, 0], dtype=float)
     tree = MJ._grow_gini_tree(rows, labels, 1 - labels, 3)
     assert [MJ._tree_predict(tree, r) for r in rows] == list(labels)
+
+
+def test_polynomial_indices_name_the_listed_terms(spark):
+    from carelens.operators.features import polynomial_terms
+
+    names = ["a", "b", "c", "d", "e"]
+    rows = [([0, 2, 3],), ([],), ([4],), ([0, 1, 2, 3, 4],), ([1, 4],)]
+    df = spark.createDataFrame(rows, "active_idx array<int>")
+    lookup = F.array(*[F.lit(n) for n in names])
+    out = df.select(
+        MJ.polynomial_indices("active_idx", len(names)).alias("t"),
+        polynomial_terms(F.transform("active_idx", lambda i: F.element_at(lookup, i + 1))).alias("listed"),
+    ).collect()
+    all_terms = MJ.polynomial_term_names(names)
+    for r in out:
+        assert [all_terms[i] for i in r["t"]] == r["listed"]
+
+
+def test_polynomial_ridge_matches_numpy(spark, small_dir, design):
+    rows, space = design
+    d = len(space.names)
+    terms = MJ.polynomial_term_names(space.names)
+    out = MJ.fit_polynomial_ridge_by_stratum(spark, small_dir).collect()
+    by = {}
+    for r in out:
+        by.setdefault(r["stratum"], {})[r["term"]] = r["coef"]
+    # The largest two-class stratum, checked against a dense NumPy solve.
+    counts = {}
+    for r in rows:
+        counts.setdefault(r["stratum"], []).append(r["label"])
+    s = max((k for k, v in counts.items() if 0 < sum(v) < len(v)), key=lambda k: len(counts[k]))
+    sel = [r for r in rows if r["stratum"] == s]
+    X = np.zeros((len(sel), len(terms) + 1))
+    X[:, 0] = 1
+    for n, r in enumerate(sel):
+        a = sorted(r["active_idx"])
+        for x in a:
+            X[n, 1 + terms.index(space.names[x])] = 1
+            X[n, 1 + terms.index(space.names[x] + "^2")] = 1
+            for y in a:
+                if y > x:
+                    X[n, 1 + terms.index(space.names[x] + " " + space.names[y])] = 1
+    y = np.array([r["label"] for r in sel], dtype=float)
+    w = _newton(X, y, 0.1)
+    for j, name in enumerate(["(intercept)", *terms]):
+        if name in by[s]:
+            assert abs(by[s][name] - w[j]) <= max(1e-3 * abs(w[j]), 1e-6), name
+        else:
+            assert X[:, j].sum() == 0
