@@ -351,7 +351,7 @@ def fit_class_weighted_svm_by_stratum(spark: SparkSession, data_dir: str) -> Dat
     return pred
 
 
-# In-task tree growth is limited to fits with at most this many distinct patterns.
+# Strata with at most this many distinct patterns grow their tree in one task.
 MAX_TREE_PATTERNS = 250_000
 
 
@@ -404,13 +404,74 @@ def _tree_predict(tree, active) -> float:
     return tree
 
 
+def gini_tree_on_spark(spark: SparkSession, work: DataFrame, keys: list[str]) -> DataFrame:
+    """Level-wise class-weighted gini trees for every group of ``work``.
+
+    ``work`` has ``keys``, ``active_idx``, weights ``pw``/``nw`` (zero for
+    rows only to be scored) and ``role``.  Node ids are heap indices; a level
+    aggregates weighted class sums per (group, node, feature), picks each
+    node's best impurity decrease by window, and moves rows to children.
+    A feature is used at most once per path, so depth never exceeds the
+    number of features.  Returns ``keys``, ``active_idx``, ``probability``
+    for the rows to score.
+    """
+    ws = workspace(spark, "gini-tree")
+    table = work.withColumn("node", F.lit(0).cast("bigint")).withColumn("open", F.lit(True))
+    table.write.mode("overwrite").parquet(f"{ws}/level-0")
+    table = spark.read.parquet(f"{ws}/level-0")
+    level = 0
+    while True:
+        live = table.where(F.col("open"))
+        totals = live.where(F.col("role") == "train").groupBy(*keys, "node").agg(
+            F.sum("pw").alias("P"), F.sum("nw").alias("N"), F.count(F.lit(1)).alias("rows")
+        )
+        hist = (
+            live.where(F.col("role") == "train")
+            .select(*keys, "node", F.explode("active_idx").alias("feature"), "pw", "nw")
+            .groupBy(*keys, "node", "feature")
+            .agg(F.sum("pw").alias("P1"), F.sum("nw").alias("N1"), F.count(F.lit(1)).alias("rows1"))
+        )
+        cand = hist.join(totals, [*keys, "node"])
+        T0 = F.col("P") + F.col("N")
+        T1 = F.col("P1") + F.col("N1")
+        P0, N0 = F.col("P") - F.col("P1"), F.col("N") - F.col("N1")
+
+        def gini(p, n):
+            t = p + n
+            return F.when(t > 0, 1 - (p / t) * (p / t) - (n / t) * (n / t)).otherwise(0.0)
+
+        gain = gini(F.col("P"), F.col("N")) - (T1 * gini(F.col("P1"), F.col("N1")) + (T0 - T1) * gini(P0, N0)) / T0
+        cand = cand.withColumn("gain", gain).where(
+            (F.col("rows1") > 0) & (F.col("rows1") < F.col("rows")) & (F.col("P") > 0) & (F.col("N") > 0) & (F.col("gain") > 1e-15)
+        )
+        w = Window.partitionBy(*keys, "node").orderBy(F.col("gain").desc(), F.col("feature").asc())
+        best = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*keys, "node", "feature")
+        moved = table.join(best, [*keys, "node"], "left")
+        split = F.col("open") & F.col("feature").isNotNull()
+        child = 2 * F.col("node") + 1 + F.when(F.array_contains("active_idx", F.col("feature")), 1).otherwise(0)
+        nxt = moved.select(
+            *keys, "active_idx", "pw", "nw", "role",
+            F.when(split, child).otherwise(F.col("node")).alias("node"),
+            split.alias("open"),
+        )
+        level += 1
+        nxt.write.mode("overwrite").parquet(f"{ws}/level-{level}")
+        table = spark.read.parquet(f"{ws}/level-{level}")
+        if table.where(F.col("open")).limit(1).count() == 0:
+            break
+    leaves = table.where(F.col("role") == "train").groupBy(*keys, "node").agg(
+        (F.sum("pw") / (F.sum("pw") + F.sum("nw"))).alias("probability")
+    )
+    scored = table.where(F.col("role") == "score").join(leaves, [*keys, "node"], "left")
+    return scored.select(*keys, "active_idx", F.coalesce(F.col("probability"), F.lit(0.0)).alias("probability"))
+
+
 def fit_decision_tree_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balanced gini tree without depth limit per stratum, scored on
     the held-out year (the logged score row per stratum).
 
-    A stratum's training patterns and the patterns to score travel to one
-    pandas task; the number of distinct patterns per stratum is checked
-    against ``MAX_TREE_PATTERNS`` first.
+    Strata with at most ``MAX_TREE_PATTERNS`` distinct patterns grow their
+    tree inside one pandas task; larger strata grow level-wise on Spark.
     """
     import pandas as pd
     from pyspark.sql import types as T
@@ -425,9 +486,12 @@ def fit_decision_tree_by_stratum(spark: SparkSession, data_dir: str) -> DataFram
     work = weighted.withColumn("role", F.lit("train")).unionByName(
         test_patterns.withColumn("pw", F.lit(0.0)).withColumn("nw", F.lit(0.0)).withColumn("role", F.lit("score"))
     )
-    largest = work.groupBy("stratum").count().agg(F.max("count")).first()[0] or 0
-    if largest > MAX_TREE_PATTERNS:
-        raise ValueError(f"a stratum has {largest} distinct patterns, above the in-task tree bound {MAX_TREE_PATTERNS}")
+    path = workspace(spark, "tree-work")
+    work.write.mode("overwrite").parquet(path)
+    work = spark.read.parquet(path)
+    sizes = work.groupBy("stratum").agg(F.count(F.lit(1)).alias("_n"))
+    small = work.join(sizes.where(F.col("_n") <= MAX_TREE_PATTERNS), "stratum", "left_semi")
+    large = work.join(sizes.where(F.col("_n") > MAX_TREE_PATTERNS), "stratum", "left_semi")
     n_features = len(space.names)
     schema = T.StructType(
         [
@@ -458,7 +522,9 @@ def fit_decision_tree_by_stratum(spark: SparkSession, data_dir: str) -> DataFram
             }
         )
 
-    scored = work.groupBy("stratum").applyInPandas(grow, schema)
+    scored = small.groupBy("stratum").applyInPandas(grow, schema)
+    if large.limit(1).count() > 0:
+        scored = scored.unionByName(gini_tree_on_spark(spark, large, ["stratum"]))
     pred = design.where(F.col("split") == "test").join(scored, ["stratum", "active_idx"], "left").withColumn(
         "probability", F.coalesce(F.col("probability"), F.lit(0.0))
     )

@@ -194,3 +194,21 @@ def test_polynomial_ridge_matches_numpy(spark, small_dir, design):
             assert abs(by[s][name] - w[j]) <= max(1e-3 * abs(w[j]), 1e-6), name
         else:
             assert X[:, j].sum() == 0
+
+
+def test_spark_gini_tree_equals_in_task_tree(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for s in range(2):
+        for r in range(120):
+            a = [int(i) for i in np.nonzero(rng.random(5) < 0.4)[0]]
+            y = int((0 in a and 2 not in a) or rng.random() < 0.1)
+            rows.append((s, a, float(y), float(1 - y), "train"))
+    score = [(s, a, 0.0, 0.0, "score") for s, a, *_ in rows[::7]]
+    work = spark.createDataFrame(rows + score, "stratum int, active_idx array<int>, pw double, nw double, role string")
+    got = {(r["stratum"], tuple(r["active_idx"])): r["probability"] for r in MJ.gini_tree_on_spark(spark, work, ["stratum"]).collect()}
+    for s in range(2):
+        tr = [r for r in rows if r[0] == s]
+        tree = MJ._grow_gini_tree([r[1] for r in tr], np.array([r[2] for r in tr]), np.array([r[3] for r in tr]), 5)
+        for _, a, *_ in [x for x in score if x[0] == s]:
+            assert abs(got[(s, tuple(a))] - MJ._tree_predict(tree, a)) < 1e-12
