@@ -30,6 +30,8 @@ from carelens.operators.linear import compress
 from carelens.session import workspace
 
 FOLD_EVERY = 8
+# Deepest tree the level-wise Spark path grows (its nodes are heap-indexed).
+MAX_HEAP_DEPTH = 16
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,18 @@ def _tree_value(idx: Column, feat: Column, value: Column, depth: int) -> Column:
     return F.element_at(value, _node_of(idx, feat, depth) + 1)
 
 
+def _leaf_of(idx: Column, feat: Column, left: Column, right: Column, depth: int) -> Column:
+    """Node a pattern reaches in a tree stored with child pointers (node 0 is
+    the root; ``feat`` is -1 at leaves)."""
+
+    def step(n, _):
+        f = F.element_at(feat, n + 1)
+        nxt = F.when(F.array_contains(idx, f), F.element_at(right, n + 1)).otherwise(F.element_at(left, n + 1))
+        return F.when(f >= 0, nxt).otherwise(n)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(0), step)
+
+
 class Forest:
     """Trees of many fits: a table (keys, tree, feat array, value array)."""
 
@@ -74,7 +88,8 @@ class Forest:
         """Rows with ``margin``: the summed leaf values of all their fit's trees."""
         patterns = rows.select(*self.keys, idx).distinct()
         joined = patterns.join(self.trees, self.keys)
-        leaf = _tree_value(F.col(idx), F.col("feat"), F.col("value"), self.depth)
+        node = _leaf_of(F.col(idx), F.col("feat"), F.col("left"), F.col("right"), self.depth)
+        leaf = F.element_at(F.col("value"), node + 1)
         sums = joined.groupBy(*self.keys, idx).agg(F.sum(leaf).alias("margin"))
         return rows.join(sums, [*self.keys, idx], "left").withColumn("margin", F.coalesce(F.col("margin"), F.lit(0.0)))
 
@@ -86,6 +101,10 @@ def fit_forest(spark: SparkSession, data: DataFrame, keys: list[str], n_features
     indices (0 for the intercept, feature i as i + 1); the intercept entry is
     dropped here.
     """
+    if params.max_depth > MAX_HEAP_DEPTH:
+        raise ValueError(
+            f"level-wise trees on Spark keep heap-indexed nodes; depth {params.max_depth} exceeds {MAX_HEAP_DEPTH}"
+        )
     ws = workspace(spark, "forest")
     depth = params.max_depth
     n_internal = 2 ** depth - 1
@@ -177,6 +196,16 @@ def fit_forest(spark: SparkSession, data: DataFrame, keys: list[str], n_features
     trees = all_trees[0]
     for tr in all_trees[1:]:
         trees = trees.unionByName(tr)
+    # Heap children of node n are 2n + 1 and 2n + 2; store them as pointers.
+    n_nodes = 2 ** (depth + 1) - 1
+    pad = F.concat(F.col("feat"), F.array_repeat(F.lit(-1), n_nodes - n_internal))
+    ids = F.sequence(F.lit(0), F.lit(n_nodes - 1))
+    trees = trees.select(
+        *keys, "tree", pad.alias("feat"),
+        F.transform(ids, lambda i: F.when(F.element_at(pad, i + 1) >= 0, 2 * i + 1).otherwise(-1)).alias("left"),
+        F.transform(ids, lambda i: F.when(F.element_at(pad, i + 1) >= 0, 2 * i + 2).otherwise(-1)).alias("right"),
+        "value",
+    )
     trees.write.mode("overwrite").parquet(f"{ws}/trees")
     return Forest(spark.read.parquet(f"{ws}/trees"), keys, depth)
 
@@ -235,15 +264,14 @@ MAX_LOCAL_PATTERNS = 250_000
 
 
 def grow_trees_numpy(idx_lists, pos, neg, n_features: int, params: TreeParams):
-    """The same boosting as ``fit_forest`` for one fit held in memory.
+    """The same boosting as ``fit_forest`` for one fit held in memory, with
+    compact node ids, so deep trees cost only the nodes they grow.
 
-    Returns a list of (feat, value) heap arrays, one pair per tree.
+    Returns a list of (feat, left, right, value) arrays, one tuple per tree.
     """
     import numpy as np
 
     depth = params.max_depth
-    n_internal = 2 ** depth - 1
-    n_nodes = 2 ** (depth + 1) - 1
     lam = params.reg_lambda
     P = len(pos)
     lengths = np.array([len(a) for a in idx_lists], dtype=np.int64)
@@ -260,40 +288,50 @@ def grow_trees_numpy(idx_lists, pos, neg, n_features: int, params: TreeParams):
         p = 1.0 / (1.0 + np.exp(-margin))
         g = n * p - pos
         h = n * p * (1 - p)
-        feat = [-1] * n_internal
-        value = [0.0] * n_nodes
+        feat, left, right, value = [-1], [-1], [-1], [0.0]
         node = np.zeros(P, dtype=np.int64)
+        open_nodes = [0]
         for level in range(depth + 1):
-            lo = 2 ** level - 1
-            live = np.unique(node[node >= lo])
-            if live.size == 0:
+            if not open_nodes:
                 break
-            G = np.bincount(node, weights=g, minlength=n_nodes)
-            H = np.bincount(node, weights=h, minlength=n_nodes)
+            G = np.bincount(node, weights=g, minlength=len(feat))
+            H = np.bincount(node, weights=h, minlength=len(feat))
             if level == depth:
-                for nd in live:
+                for nd in open_nodes:
                     value[nd] = -params.learning_rate * G[nd] / (H[nd] + lam)
                 break
-            keyed = node[rows] * n_features + cols
-            G1 = np.bincount(keyed, weights=g[rows], minlength=n_nodes * n_features).reshape(n_nodes, n_features)
-            H1 = np.bincount(keyed, weights=h[rows], minlength=n_nodes * n_features).reshape(n_nodes, n_features)
+            local = np.full(len(feat), -1, dtype=np.int64)
+            local[open_nodes] = np.arange(len(open_nodes))
+            at = local[node[rows]]
+            keep = at >= 0
+            keyed = at[keep] * n_features + cols[keep]
+            size = len(open_nodes) * n_features
+            G1 = np.bincount(keyed, weights=g[rows[keep]], minlength=size).reshape(len(open_nodes), n_features)
+            H1 = np.bincount(keyed, weights=h[rows[keep]], minlength=size).reshape(len(open_nodes), n_features)
             new_node = node.copy()
-            for nd in live:
-                g1, h1 = G1[nd], H1[nd]
+            next_open = []
+            for li, nd in enumerate(open_nodes):
+                g1, h1 = G1[li], H1[li]
                 g0, h0 = G[nd] - g1, H[nd] - h1
                 gain = g1 ** 2 / (h1 + lam) + g0 ** 2 / (h0 + lam) - G[nd] ** 2 / (H[nd] + lam)
                 ok = (h1 >= params.min_child_weight) & (h0 >= params.min_child_weight) & (gain > 2 * params.gamma + 1e-12) & allowed
                 if not ok.any():
                     value[nd] = -params.learning_rate * G[nd] / (H[nd] + lam)
                     continue
-                gain = np.where(ok, gain, -np.inf)
-                f = int(np.argmax(gain))
-                feat[nd] = f
+                f = int(np.argmax(np.where(ok, gain, -np.inf)))
+                lo, hi = len(feat), len(feat) + 1
+                feat += [-1, -1]
+                left += [-1, -1]
+                right += [-1, -1]
+                value += [0.0, 0.0]
+                feat[nd], left[nd], right[nd] = f, lo, hi
                 here = node == nd
-                new_node[here] = 2 * nd + 1 + active[here, f]
+                new_node[here] = np.where(active[here, f], hi, lo)
+                next_open += [lo, hi]
             node = new_node
+            open_nodes = next_open
         margin = margin + np.asarray(value)[node]
-        trees.append((feat, value))
+        trees.append((feat, left, right, value))
     return trees
 
 
@@ -315,6 +353,8 @@ def fit_forest_hybrid(spark: SparkSession, data: DataFrame, keys: list[str], n_f
         + [
             T.StructField("tree", T.IntegerType()),
             T.StructField("feat", T.ArrayType(T.IntegerType())),
+            T.StructField("left", T.ArrayType(T.IntegerType())),
+            T.StructField("right", T.ArrayType(T.IntegerType())),
             T.StructField("value", T.ArrayType(T.DoubleType())),
         ]
     )
@@ -325,8 +365,10 @@ def fit_forest_hybrid(spark: SparkSession, data: DataFrame, keys: list[str], n_f
         first = pdf.iloc[0]
         out = {k: [first[k]] * len(trees) for k in keys}
         out["tree"] = list(range(len(trees)))
-        out["feat"] = [f for f, _ in trees]
-        out["value"] = [v for _, v in trees]
+        out["feat"] = [tr[0] for tr in trees]
+        out["left"] = [tr[1] for tr in trees]
+        out["right"] = [tr[2] for tr in trees]
+        out["value"] = [tr[3] for tr in trees]
         return pd.DataFrame(out)
 
     local = small.groupBy(*keys).applyInPandas(grow, schema)

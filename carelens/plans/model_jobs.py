@@ -241,8 +241,14 @@ def platt_calibration_by_stratum(spark: SparkSession, data_dir: str) -> DataFram
 # Named boosted-tree configurations: (name, depth, learning rate, trees, column sample).
 BOOSTED_CONFIGS = [
     ("XGBoost_default", 6, 0.3, 100, 1.0),
+    ("XGBoost_1", 48, 0.3, 500, 1.0),
     ("XGboost_optimal22_1st", 10, 0.1, 100, 0.5),
     ("XGboost_optimal22_3rd", 4, 0.1, 100, 0.5),
+    ("XGboost_dg39_deep10", 10, 0.3, 100, 1.0),
+    ("XGboost_dg39_deep15", 15, 0.3, 100, 1.0),
+    ("XGboost_dg39_deep20", 20, 0.3, 100, 1.0),
+    ("XGboost_dg39_deep25", 25, 0.3, 100, 1.0),
+    ("XGboost_dg39_deep30", 30, 0.3, 100, 1.0),
 ]
 
 # Boosted grid searched by default: depth x learning rate x trees x column sample.

@@ -212,3 +212,25 @@ def test_spark_gini_tree_equals_in_task_tree(spark):
         tree = MJ._grow_gini_tree([r[1] for r in tr], np.array([r[2] for r in tr]), np.array([r[3] for r in tr]), 5)
         for _, a, *_ in [x for x in score if x[0] == s]:
             assert abs(got[(s, tuple(a))] - MJ._tree_predict(tree, a)) < 1e-12
+
+
+def test_spark_forest_equals_in_task_forest(spark):
+    from carelens.operators import boosting as B
+    from carelens.operators import linear as L
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for s in range(2):
+        for r in range(200):
+            a = [int(i) for i in np.nonzero(rng.random(4) < 0.5)[0]]
+            y = int(rng.random() < (0.7 if (0 in a and 1 in a) else 0.2))
+            rows.append((s, a, y))
+    df = spark.createDataFrame(rows, "stratum int, active_idx array<int>, label int")
+    params = B.TreeParams(max_depth=2, n_trees=3, learning_rate=0.3)
+    data = L.compress(df, ["stratum"])
+    spark_forest = B.fit_forest(spark, data, ["stratum"], 4, params)
+    local_forest = B.fit_forest_hybrid(spark, data, ["stratum"], 4, params)
+    a = {(r["stratum"], tuple(r["active_idx"])): r["margin"] for r in spark_forest.margins(df).collect()}
+    b = {(r["stratum"], tuple(r["active_idx"])): r["margin"] for r in local_forest.margins(df).collect()}
+    assert a.keys() == b.keys()
+    assert max(abs(a[k] - b[k]) for k in a) < 1e-12
