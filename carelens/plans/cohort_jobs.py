@@ -23,10 +23,11 @@ from carelens.sources.tables import Tables, overwrite_parquet
 log = logging.getLogger(__name__)
 
 
-def table_location(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Stable location of a published table derived from ``data_dir``."""
+def table_location(spark: SparkSession, name: str, data_dir: str, fresh: bool = True) -> str:
+    """Location of a published table of ``data_dir``: a new version folder
+    per run by default, so a run never replaces what an earlier run wrote."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    return workspace(spark, f"{name}-{tag}", fresh=False)
+    return workspace(spark, f"{name}-{tag}", fresh=fresh)
 
 
 # ---------------------------------------------------------------- loading

@@ -2,12 +2,14 @@ from pyspark.sql import functions as F
 
 from carelens.operators import dimensions
 from carelens.plans import cohort_jobs as J
+from carelens.session import workspace
 from carelens.sources.tables import Tables, read_fiscal_year, union_years
 
 
 def test_year_partitions_prune_and_reunite(spark, small_dir):
-    stored = J.load_episode_years(spark, small_dir)
-    target = J.table_location(spark, "episodes", small_dir) + "/latest"
+    folder = workspace(spark, "episodes-test")
+    stored = J.load_episode_years(spark, small_dir, target=folder)
+    target = folder + "/latest"
     years = [r["fiscal_year"] for r in stored.select("fiscal_year").distinct().collect()]
     one = read_fiscal_year(spark, target, years[0])
     plan = one._jdf.queryExecution().executedPlan().toString()
