@@ -83,11 +83,22 @@ def approx_average_precision_binned(spark: SparkSession, data_dir: str) -> DataF
     return r.select("stratum", "rows", "deaths", "average_precision")
 
 
+# HLL sketch size (log2 of buckets): about 0.8% standard error.
+HLL_LG_K = 14
+
+
 def approx_distinct_patients_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and estimated distinct patients per stratum (HyperLogLog++, 1% rsd)."""
+    """Rows and estimated distinct patients per stratum.
+
+    A mergeable HLL sketch per stratum: exact while a stratum has few
+    patients (the sketch keeps its hashed keys as a list or set), and within
+    a few percent beyond.  Sketches merge map-side, so no stratum's patients
+    gather in one task.
+    """
     c = cohort_frame(spark, data_dir)
     return c.groupBy("stratum").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("patient_id", rsd=0.01).alias("patients")
+        F.count(F.lit(1)).alias("rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", HLL_LG_K)).alias("patients"),
     )
 
 

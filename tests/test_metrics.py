@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carelens.operators import metrics as M
 from carelens.operators import splits as S
 from carelens.plans import metric_jobs as J
+from carelens.plans.cohort_jobs import cohort_frame
 from conftest import assert_same, duck
 
 # The worked example: eight predictions and their labels.
@@ -131,3 +132,18 @@ def test_baseline_within_allowed_error(spark, medium_dir):
             continue
         n, p = r["test_rows"], r["train_rate"]
         assert abs(r["predicted_deaths"] - n * p) <= 4 * math.sqrt(n * p * (1 - p)) + 1
+
+
+def test_distinct_patients_estimate(spark, medium_dir):
+    est = {r["stratum"]: (r["rows"], r["patients"]) for r in J.approx_distinct_patients_by_stratum(spark, medium_dir).collect()}
+    exact = {
+        r["stratum"]: (r["rows"], r["n"])
+        for r in cohort_frame(spark, medium_dir).groupBy("stratum").agg(F.count("*").alias("rows"), F.countDistinct("patient_id").alias("n")).collect()
+    }
+    assert est.keys() == exact.keys()
+    for s, (rows, n) in exact.items():
+        assert est[s][0] == rows
+        if n < 100:
+            assert est[s][1] == n
+        else:
+            assert abs(est[s][1] - n) <= 0.05 * n
