@@ -350,3 +350,22 @@ def with_feature_names(coefs: DataFrame, keys: list[str], names: list[str], valu
     return coefs.select(*keys, F.explode(z).alias("_z")).select(
         *keys, F.col("_z.feature").alias("feature"), F.col("_z.v").alias(value)
     )
+
+
+def objective_at(data: DataFrame, coefs: DataFrame, keys: list[str], kind: str, loss_kind: str = "logistic") -> DataFrame:
+    """The objective (loss plus penalty) of every fit at its coefficients
+    ``w``, from a compressed table: one aggregation over all fits."""
+    joined = data.join(F.broadcast(coefs.select(*keys, "c", "w")), keys)
+    val = F.col("val") if "val" in data.columns else None
+    joined = joined.withColumn("m", margin(F.col("w"), F.col("idx"), val))
+    _, _, loss = _loss_terms(loss_kind)
+    losses = joined.groupBy(*keys).agg(F.sum(loss).alias("_loss"))
+    rest = F.slice(F.col("w"), 2, F.greatest(F.size("w") - 1, F.lit(0)))
+    lam = F.when(F.col("c").isNull() | F.isnan("c") | (F.col("c") == float("inf")), F.lit(0.0)).otherwise(1.0 / F.col("c"))
+    if kind == "l2":
+        pen = 0.5 * lam * F.aggregate(rest, F.lit(0.0), lambda a, x: a + x * x)
+    elif kind == "l1":
+        pen = lam * F.aggregate(rest, F.lit(0.0), lambda a, x: a + F.abs(x))
+    else:
+        pen = F.lit(0.0)
+    return coefs.join(losses, keys, "left").select(*keys, (F.coalesce(F.col("_loss"), F.lit(0.0)) + pen).alias("objective"))

@@ -130,7 +130,7 @@ def stratified_baseline_by_stratum(spark: SparkSession, data_dir: str, seed: int
         # One uniform draw per test row; repeated rows draw separately.
         F.rand(seed).alias("_u"),
     )
-    joined = M.null_safe_join(draws, rates, ["stratum"])
+    joined = M.null_safe_join(draws, rates, ["stratum"], "left")
     return joined.groupBy("stratum").agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(F.col("died") == 1).alias("test_deaths"),

@@ -63,9 +63,11 @@ def fit_ridge_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_lasso_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
     """L1 logistic regression (C = 1) per stratum, with its objective."""
     design, space = design_with_folds(spark, data_dir, "charlson")
-    coefs = _coef_table(spark, design.where(F.col("split") == "train"), ["stratum"], len(space.names) + 1, "l1")
-    long = L.with_feature_names(coefs.select("stratum", "w", "objective"), ["stratum"], space.names)
-    return long.join(coefs.select("stratum", "objective"), "stratum")
+    train = design.where(F.col("split") == "train")
+    coefs = _coef_table(spark, train, ["stratum"], len(space.names) + 1, "l1")
+    objective = L.objective_at(L.compress(train, ["stratum"]), coefs, ["stratum"], "l1")
+    long = L.with_feature_names(coefs.select("stratum", "w"), ["stratum"], space.names)
+    return long.join(objective, "stratum")
 
 
 def polynomial_indices(active: str, d: int):
@@ -138,6 +140,9 @@ def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
         F.first("macro_precision").alias("macro_precision"),
         F.first("macro_recall").alias("macro_recall"),
     )
+    # One row per (stratum, fold) holding rows, even when its fit had none to train on.
+    folds = design.where(F.col("split") == "train").select("stratum", "fold").distinct()
+    wide = folds.join(wide, ["stratum", "fold"], "left")
     return wide.select(
         "stratum",
         F.col("fold").cast("int").alias("fold"),

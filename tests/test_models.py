@@ -110,6 +110,9 @@ def test_grid_and_cv_shapes(spark, small_dir):
     assert all(len(v) == 4 and any(x["best"] for x in v) for v in per.values())
     cv = MJ.cross_validate_ridge(spark, small_dir).collect()
     assert cv and all(0 <= r["fold"] <= 4 for r in cv)
+    d, _ = MJ.design_with_folds(spark, small_dir, "charlson")
+    with_rows = {(r["stratum"], r["fold"]) for r in d.where("split = 'train'").select("stratum", "fold").distinct().collect()}
+    assert {(r["stratum"], r["fold"]) for r in cv} == with_rows and len(cv) == len(with_rows)
 
 
 def test_squared_hinge_matches_numpy(spark):
