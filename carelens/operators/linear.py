@@ -100,8 +100,10 @@ def _loss_terms(loss_kind: str):
     return n * p - pos, n * p * (1 - p), pos * softplus(-m) + neg * softplus(m)
 
 
-def _stats(data: DataFrame, state: DataFrame, keys: list[str], has_val: bool, loss_kind: str = "logistic") -> DataFrame:
-    """Gradient, Hessian and loss of every fit at its current coefficients."""
+def _stats(data: DataFrame, state: DataFrame, keys: list[str], has_val: bool, loss_kind: str = "logistic",
+           with_hessian: bool = True) -> DataFrame:
+    """Gradient, Hessian (unless ``with_hessian`` is false) and loss of every
+    fit at its current coefficients."""
     joined = data.join(F.broadcast(state.select(*keys, "w")), keys)
     val = F.col("val") if has_val else None
     m = margin(F.col("w"), F.col("idx"), val)
@@ -136,7 +138,10 @@ def _stats(data: DataFrame, state: DataFrame, keys: list[str], has_val: bool, lo
         )
         grads = F.transform(idx, lambda a: F.struct(a.alias("i"), F.lit(-1).alias("j"), F.col("gc").alias("v")))
     lossrow = F.array(F.struct(F.lit(0).alias("i"), F.lit(-2).alias("j"), F.col("loss").alias("v")))
-    entries = F.concat(pairs.cast(f"array<{entry}>"), grads.cast(f"array<{entry}>"), lossrow.cast(f"array<{entry}>"))
+    parts = [grads.cast(f"array<{entry}>"), lossrow.cast(f"array<{entry}>")]
+    if with_hessian:
+        parts.insert(0, pairs.cast(f"array<{entry}>"))
+    entries = F.concat(*parts)
     exploded = joined.select(*keys, F.explode(entries).alias("e"))
     return exploded.groupBy(*keys, F.col("e.i").alias("i"), F.col("e.j").alias("j")).agg(F.sum("e.v").alias("v"))
 
@@ -252,6 +257,13 @@ def _newton_update_factory(kind: str, tol: float, keys: list[str], columns: list
 
 
 SOLVE_BUCKETS = 64
+# Designs with more parameters than this reuse each fit's last Hessian once the
+# largest step falls below REUSE_BELOW; a Hessian pass costs one entry per pair of
+# active features, a gradient pass one per feature.
+WIDE_DESIGN = 64
+REUSE_BELOW = 0.05
+# ... and only when one Hessian pass would emit more than this many pair entries.
+HESSIAN_ENTRY_BUDGET = 50_000_000
 
 
 def _state_schema(keys_schema: T.StructType) -> T.StructType:
@@ -292,8 +304,13 @@ def fit_logistic(
     data.write.mode("overwrite").parquet(f"{ws}/data")
     data = spark.read.parquet(f"{ws}/data")
     cval = c if isinstance(c, Column) else F.lit(float(c))
-    totals = data.groupBy(*keys).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
-    n_fits = totals.count()
+    width = F.size("idx")
+    totals = data.groupBy(*keys).agg(
+        F.sum("pos").alias("_P"), F.sum("neg").alias("_N"), F.sum(width * (width + 1) / 2).alias("_pairs")
+    )
+    sizing = totals.agg(F.count(F.lit(1)).alias("fits"), F.sum("_pairs").alias("pairs")).first()
+    n_fits = int(sizing["fits"])
+    reuse_hessian = n_params > WIDE_DESIGN and (sizing["pairs"] or 0) > HESSIAN_ENTRY_BUDGET
     if n_fits * n_params > MAX_BROADCAST_DOUBLES:
         raise ValueError(f"{n_fits} fits x {n_params} parameters exceed the coefficient table bound")
     # Warm start at the smoothed log-odds.  A fit whose rows are all one class
@@ -323,10 +340,15 @@ def fit_logistic(
     start_state = spark.read.parquet(f"{ws}/iter=0")
     finished = [start_state.where(F.col("converged"))]
     current = start_state.where(~F.col("converged"))
+    frozen = None
     for it in range(1, penalty.max_iter + 1):
         if current.limit(1).count() == 0:
             break
-        stats = _stats(data, current, keys, has_val, penalty.loss)
+        if frozen is None:
+            stats = _stats(data, current, keys, has_val, penalty.loss)
+        else:
+            grads = _stats(data, current, keys, has_val, penalty.loss, with_hessian=False)
+            stats = grads.unionByName(frozen.join(current.select(*keys), keys, "left_semi"))
         bucket = F.pmod(F.xxhash64(*keys), F.lit(SOLVE_BUCKETS)).alias("_bucket")
         nxt = (
             stats.withColumn("_bucket", bucket).groupBy("_bucket")
@@ -337,6 +359,13 @@ def fit_logistic(
         nxt = spark.read.parquet(f"{ws}/iter={it}")
         finished.append(nxt.where(F.col("converged")))
         current = nxt.where(~F.col("converged"))
+        if frozen is None and reuse_hessian:
+            biggest = current.agg(F.max("step")).first()[0]
+            if biggest is not None and biggest < REUSE_BELOW:
+                # Keep the Hessian of the coefficients just left behind.
+                hess = _stats(data, current.withColumn("w", F.col("w_prev")), keys, has_val, penalty.loss)
+                hess.where(F.col("j") >= 0).write.mode("overwrite").parquet(f"{ws}/hessian")
+                frozen = spark.read.parquet(f"{ws}/hessian")
     result = current
     for part in finished:
         result = result.unionByName(part)

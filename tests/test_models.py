@@ -237,3 +237,23 @@ def test_spark_forest_equals_in_task_forest(spark):
     b = {(r["stratum"], tuple(r["active_idx"])): r["margin"] for r in local_forest.margins(df).collect()}
     assert a.keys() == b.keys()
     assert max(abs(a[k] - b[k]) for k in a) < 1e-12
+
+
+def test_hessian_reuse_reaches_the_same_fit(spark, monkeypatch):
+    from carelens.operators import linear as L
+
+    rng = np.random.default_rng(7)
+    rows = []
+    for s in range(3):
+        for r in range(300):
+            a = [int(i) for i in np.nonzero(rng.random(6) < 0.3)[0]]
+            m = -1 + (1.2 if 0 in a else 0) - (0.8 if 3 in a else 0) + 0.2 * s
+            rows.append((s, a, int(rng.random() < 1 / (1 + np.exp(-m)))))
+    df = spark.createDataFrame(rows, "stratum int, active_idx array<int>, label int")
+    data = L.compress(df, ["stratum"])
+    full = {r["stratum"]: np.array(r["w"]) for r in L.fit_logistic(spark, data, ["stratum"], 7, L.Penalty("l2")).collect()}
+    monkeypatch.setattr(L, "WIDE_DESIGN", 1)
+    monkeypatch.setattr(L, "HESSIAN_ENTRY_BUDGET", 0)
+    reused = {r["stratum"]: np.array(r["w"]) for r in L.fit_logistic(spark, data, ["stratum"], 7, L.Penalty("l2")).collect()}
+    for s in full:
+        assert np.max(np.abs(full[s] - reused[s])) < 1e-7
