@@ -2,34 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from carelens.session import local_session
-
-INPUT_TABLES = [
-    "episodes",
-    "episode_supplement",
-    "maternity",
-    "deaths",
-    "code_map",
-    "code_sets",
-    "excluded_providers",
-    "score_log",
-    "calibration_log",
-]
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from support import data_root
 
 
 @pytest.fixture(scope="session")
@@ -50,47 +29,3 @@ def small_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return os.path.join(data_root(), "sf0.01")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the input tables of ``data_dir`` as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, bool)):
-        return round(float(v), 9)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def sql_rows(con, sql: str, columns: list[str]) -> list[tuple]:
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in columns]
-    return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=repr)
-
-
-def assert_same(df, con, sql: str):
-    """The Spark frame and the DuckDB statement return the same multiset of rows."""
-    got = rows_of(df)
-    want = sql_rows(con, sql, df.columns)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want

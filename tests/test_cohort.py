@@ -1,5 +1,5 @@
 from carelens.plans import cohort_jobs as J
-from conftest import assert_same, duck
+from support import assert_same, duck
 
 
 def test_flagship_matches_sql(spark, small_dir):

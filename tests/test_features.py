@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from carelens.plans import feature_jobs as J
-from conftest import assert_same, duck
+from support import assert_same, duck
 
 
 def test_charlson_features_match_sql(spark, medium_dir):

@@ -7,7 +7,7 @@ from carelens.operators import metrics as M
 from carelens.operators import splits as S
 from carelens.plans import metric_jobs as J
 from carelens.plans.cohort_jobs import cohort_frame
-from conftest import assert_same, duck
+from support import assert_same, duck
 
 # The worked example: eight predictions and their labels.
 EXAMPLE = [(0.9, 1), (0.8, 0), (0.8, 1), (0.5, 1), (0.4, 0), (0.2, 0), (0.1, 0), (0.0, 0)]

@@ -9,7 +9,7 @@ from carelens.plans import feature_jobs as FJ
 from carelens.plans import metric_jobs as MJ
 from carelens.plans import quality_jobs as QJ
 from carelens.plans import report_jobs as RJ
-from conftest import assert_same, data_root, duck
+from support import assert_same, data_root, duck
 
 CASES = [
     (CJ.cohort_frame, CJ.COHORT_SQL),

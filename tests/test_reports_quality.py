@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from carelens.functions.curves import display_name, parse_number_array
 from carelens.plans import quality_jobs as Q
 from carelens.plans import report_jobs as R
-from conftest import assert_same, duck
+from support import assert_same, duck
 
 
 def test_report_jobs_match_sql(spark, small_dir):
