@@ -257,3 +257,17 @@ def test_hessian_reuse_reaches_the_same_fit(spark, monkeypatch):
     reused = {r["stratum"]: np.array(r["w"]) for r in L.fit_logistic(spark, data, ["stratum"], 7, L.Penalty("l2")).collect()}
     for s in full:
         assert np.max(np.abs(full[s] - reused[s])) < 1e-7
+
+
+def test_nested_cross_validation_fills_the_fold_log(spark, small_dir):
+    from carelens.plans import experiments as E
+    from carelens.session import workspace
+
+    root = workspace(spark, "nested-logs")
+    scores = E.run_experiment(spark, small_dir, E.EXPERIMENTS[("charlson", "l2")], run_id="nested", root=root, nested_cv=True)
+    assert scores.count() > 0
+    folds = spark.read.parquet(f"{root}/fold_scores").collect()
+    assert folds and all(0 <= r["fold"] <= 4 for r in folds)
+    for r in folds:
+        for c in ("train_pr_auc", "test_pr_auc", "train_roc_auc", "test_roc_auc", "test_precision", "test_recall"):
+            assert r[c] is None or 0.0 <= r[c] <= 1.0
