@@ -16,9 +16,6 @@ from carelens.session import workspace
 #: An Arrow batch is worked on in pieces of about this many bytes.
 PIECE_BYTES = 4 << 20
 
-#: Blank and the control characters from tab to carriage return.
-WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
-
 #: Every ASCII sign but digits and letters.
 ASCII_SIGNS = bytes(b for b in range(128) if not chr(b).isalnum())
 
