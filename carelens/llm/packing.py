@@ -36,6 +36,9 @@ END_TOKEN = 0
 #: Rounds of the least-squares fit.
 ROUNDS = 8
 
+#: A length weighs in the fit as this power of itself: long pieces have few partners.
+WEIGHT_POWER = 2
+
 #: How byte-level vocabularies split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -67,16 +70,17 @@ def fitted(histogram: dict[int, int], window: int) -> list[tuple[tuple[int, ...]
     combinations += [
         (a, b, window - a - b) for k, a in enumerate(lengths) for b in lengths[k:] if a + 2 * b <= window and window - a - b in known
     ]
-    columns = [(lengths, tuple(Counter(lengths).items())) for lengths in combinations]
+    combinations.sort(key=max, reverse=True)
+    columns = [tuple((x, u, u * x**WEIGHT_POWER) for x, u in Counter(c).items()) for c in combinations]
     left, repeats = defaultdict(float, histogram), [0.0] * len(columns)
     for _ in range(ROUNDS):
-        for k, (_, uses) in enumerate(columns):
-            better = max(0.0, repeats[k] + sum(u * left[x] for x, u in uses) / sum(u * u for _, u in uses))
+        for k, uses in enumerate(columns):
+            better = max(0.0, repeats[k] + sum(w * left[x] for x, _, w in uses) / sum(w * u for _, u, w in uses))
             if (step := better - repeats[k]) != 0:
                 repeats[k] = better
-                for x, u in uses:
+                for x, u, _ in uses:
                     left[x] -= u * step
-    return [(lengths, n) for (lengths, _), n in zip(columns, repeats) if n > 0]
+    return [(c, n) for c, n in zip(combinations, repeats) if n > 0]
 
 
 def plan_windows(histogram: dict[int, int], window: int = WINDOW_TOKENS) -> list[tuple[tuple[int, ...], int]]:
@@ -90,7 +94,7 @@ def plan_windows(histogram: dict[int, int], window: int = WINDOW_TOKENS) -> list
             plan.append((lengths, n))
             left.subtract({x: u * n for x, u in uses.items()})
 
-    for lengths, repeats in sorted(fitted(histogram, window), key=lambda item: -item[1]):
+    for lengths, repeats in sorted(fitted(histogram, window), key=lambda item: (-max(item[0]), -item[1])):
         take(lengths, round(repeats))
     while rest := sorted(x for x, n in left.items() if n > 0):
         lengths, space, used = [], window, Counter()

@@ -111,8 +111,9 @@ def _links(batches):
     for batch in batches:
         mask, value, new = (batch.column(i).to_numpy() for i in range(3))
         keys, prints = np.concatenate((keys, np.stack((mask, value), 1))), np.append(prints, new.view(np.uint64))
-        whole = int(np.flatnonzero((keys != keys[-1]).any(axis=1))[-1:].sum() + 1) if (keys != keys[-1]).any() else 0
-        if whole:
+        others = np.flatnonzero((keys != keys[-1:]).any(axis=1))  # rows before the last group
+        if len(others):
+            whole = int(others[-1]) + 1
             yield linked(keys[:whole], prints[:whole])
             keys, prints = keys[whole:], prints[whole:]
     if len(prints):
@@ -126,7 +127,7 @@ def _finer(mask: int, blocks: int, distance: int) -> list[int]:
     return [mask | sum(kept) for kept in combinations(cut, blocks - distance)]
 
 
-def near_links(prints: DataFrame) -> DataFrame:
+def near_links(prints: DataFrame, crowded_from: int = CROWDED) -> DataFrame:
     """Links ``a``-``b`` that connect all distinct ``fingerprint`` values within the radius.
 
     Fingerprints that differ in three bits at most agree on one of four blocks, and of the
@@ -147,7 +148,7 @@ def near_links(prints: DataFrame) -> DataFrame:
         last = level == len(SPLITS) - 1
         crowded = None
         if not last:
-            crowded = stored(members.groupBy("mask", "value").count().where(F.col("count") > CROWDED), "crowded-keys")
+            crowded = stored(members.groupBy("mask", "value").count().where(F.col("count") > crowded_from), "crowded-keys")
             last = crowded.isEmpty()
         fine = members if last else members.join(bounded_broadcast(crowded), ["mask", "value"], "left_anti")
         found = fine if found is None else found.unionByName(fine)

@@ -30,7 +30,7 @@ _BREAK = "\r\n\r\n"
 
 @F.arrow_udf(StringType())
 def _base32(digests: pa.Array) -> pa.Array:
-    return pa.array([None if d is None else base64.b32encode(bytes.fromhex(d.as_py())).decode() for d in digests])
+    return pa.array([d and base64.b32encode(bytes.fromhex(d)).decode() for d in digests.to_pylist()], pa.string())
 
 
 def with_originals(pages: DataFrame) -> DataFrame:
