@@ -85,9 +85,3 @@ def validate_code_sets(code_sets: DataFrame) -> None:
     problems = {k: v for k, v in code_set_problems(code_sets).items() if v}
     if problems:
         raise DimensionError(f"code sets failed validation: {problems}")
-
-
-def first_per_group(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """One row per ``keys`` group: the first under ``order`` (a total order)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")

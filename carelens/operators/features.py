@@ -5,7 +5,7 @@ anywhere in the episode's code string; a CCS category is present when one of
 its four-character codes does.  Both are substring tests against a lookup of
 fixed size, so they are computed as an equi-join: every substring of the
 needed lengths is probed against the broadcast lookup.  The work is done once
-per distinct code string (strings repeat a lot) and joined back, keeping the
+per distinct code string and joined back, keeping the
 row multiplicity of the cohort.
 """
 
@@ -22,8 +22,6 @@ from carelens.operators.joins import bounded_broadcast
 SCHEMES = ("charlson", "elixhauser", "ccs")
 BASE_FEATURES = ["age_band", "birthweight_band", "admission_month", "year_index"]
 ONE_HOT = {"admission_class": [1, 2, 3], "gender": [1, 2, 3]}
-# Lookups with more entries than this are refused as feature definitions.
-MAX_LOOKUP_ROWS = 1_000_000
 
 
 def matches_by_codes(cohort: DataFrame, lookup: DataFrame, key: str, value: Column) -> DataFrame:
@@ -64,7 +62,6 @@ def condition_names(code_sets: DataFrame, scheme: str) -> list[str]:
         .select("position", "condition")
         .distinct()
         .orderBy("position")
-        .limit(MAX_LOOKUP_ROWS)
         .collect()
     )
     return [r["condition"] for r in rows]
@@ -72,7 +69,7 @@ def condition_names(code_sets: DataFrame, scheme: str) -> list[str]:
 
 def ccs_categories(code_map: DataFrame) -> list[int]:
     """All categories of the code map, ascending (a small lookup)."""
-    rows = code_map.select("category").distinct().orderBy("category").limit(MAX_LOOKUP_ROWS).collect()
+    rows = code_map.select("category").distinct().orderBy("category").collect()
     return [r["category"] for r in rows]
 
 

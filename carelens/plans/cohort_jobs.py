@@ -43,8 +43,8 @@ def load_episode_years(spark: SparkSession, data_dir: str, target: str | None =
     accepted, rejected = C.schema_violations(Tables(spark, data_dir).episodes)
     overwrite_parquet(rejected, f"{target}/rejects")
     overwrite_parquet(C.latest_deliveries(accepted), f"{target}/latest", partition_by=["fiscal_year"])
-    stored = spark.read.parquet(f"{target}/latest")
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in schemas.EPISODES.fields])
+    # The declared schema keeps partition values as text: year 0910 is not the number 910.
+    return spark.read.schema(schemas.EPISODES).parquet(f"{target}/latest").select(*schemas.EPISODES.fieldNames())
 
 
 def publish_code_map(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

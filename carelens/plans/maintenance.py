@@ -6,7 +6,9 @@ episodes; applying late death registrations rewrites only the buckets of
 affected patients.  Both write the new partition contents to a staging
 folder first and then replace those partitions with dynamic partition
 overwrite, so a failed run leaves the table as it was and a repeated run
-changes nothing.
+changes nothing.  A replaced partition always gets a marker row without
+episode, because dynamic overwrite would leave a partition that lost its last
+row as it was; readers skip the markers.
 """
 
 from __future__ import annotations
@@ -44,10 +46,11 @@ def read_cohort(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The stored table with its declared types (partition values are not inferred)."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path)
+    return spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("episode_id").isNotNull())
 
 
-def _replace_partitions(spark: SparkSession, path: str, content: DataFrame) -> None:
+def _replace_partitions(spark: SparkSession, path: str, content: DataFrame, touched: DataFrame) -> None:
+    content = content.unionByName(touched, allowMissingColumns=True)
     staging = workspace(spark, "staging")
     content.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(STORED_SCHEMA).parquet(staging)
@@ -78,7 +81,7 @@ def upsert_year(spark: SparkSession, data_dir: str, path: str, fiscal_year: str)
     )
     kept = stored.join(F.broadcast(touched), LAYOUT, "left_semi").join(affected, "episode_id", "left_anti")
     content = kept.select(*schemas.COHORT_COLUMNS, "patient_bucket").unionByName(fresh.select(*schemas.COHORT_COLUMNS, "patient_bucket"))
-    _replace_partitions(spark, path, content)
+    _replace_partitions(spark, path, content, touched)
     return read_cohort(spark, path)
 
 
@@ -92,7 +95,8 @@ def apply_late_deaths(spark: SparkSession, data_dir: str, path: str, registered_
     t = Tables(spark, data_dir)
     late = t.deaths.where(F.col("registered_date") > F.lit(registered_after))
     patients = late.select("patient_id").distinct()
-    episodes = t.episodes.join(patients, "patient_id", "left_semi")
+    # The latest delivery may name another patient than earlier ones, so it is chosen first.
+    episodes = C.latest_deliveries(t.episodes).join(patients, "patient_id", "left_semi")
     fresh = _cohort_of(t, episodes, t.deaths.join(patients, "patient_id", "left_semi"))
     fresh = fresh.withColumn("patient_bucket", patient_bucket(F.col("patient_id")))
     stored = _read_stored(spark, path)
@@ -101,5 +105,5 @@ def apply_late_deaths(spark: SparkSession, data_dir: str, path: str, registered_
     )
     kept = stored.join(F.broadcast(touched), LAYOUT, "left_semi").join(patients, "patient_id", "left_anti")
     content = kept.select(*schemas.COHORT_COLUMNS, "patient_bucket").unionByName(fresh.select(*schemas.COHORT_COLUMNS, "patient_bucket"))
-    _replace_partitions(spark, path, content)
+    _replace_partitions(spark, path, content, touched)
     return read_cohort(spark, path)

@@ -46,14 +46,6 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
 
 
-def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append the rows of ``df`` to a stored table (a rerun adds rows)."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def count_stored(spark: SparkSession, path: str) -> int:
     """Count the rows of a written table from its files (parquet footers)."""
     return spark.read.parquet(path).count()
