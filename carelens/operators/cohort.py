@@ -135,6 +135,18 @@ def build_cohort(
     return derive_bands(joined).select(*schemas.COHORT_COLUMNS)
 
 
+def first_of_stays(cohort: DataFrame) -> DataFrame:
+    """One row for each hospital stay, its first episode, so that a death counts once per stay.
+    An episode without a stay number is a stay of its own."""
+    alone = F.when(F.col("spell_id").isNull(), F.col("episode_id"))
+    order = [
+        F.col("episode_order").asc_nulls_last(), F.col("episode_id"), F.col("died").desc(),
+        F.col("death_date").asc_nulls_last(), F.col("birth_weight").asc_nulls_last(),
+    ]
+    ranked = cohort.withColumn("_rank", F.row_number().over(Window.partitionBy("spell_id", alone).orderBy(*order)))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
 def build_cohort_from(tables) -> DataFrame:
     """``build_cohort`` over a ``Tables`` accessor."""
     return build_cohort(

@@ -9,9 +9,10 @@ steps; one step is one Spark aggregation over all of them:
    exact sufficient statistic, and it is what each iteration scans.  The
    compressed table is written to the checkpoint folder, cutting lineage.
 2. Each iteration joins the current coefficients (a table of #fits x
-   #features doubles, broadcast) to the patterns, computes each pattern's
-   probability, and aggregates the gradient, the Hessian (pairs of features
-   active in the same pattern) and the loss by fit.
+   #features doubles) to the patterns, computes each pattern's probability,
+   and sums the gradient, the Hessian (pairs of features active in the same
+   pattern) and the loss of each fit: first with NumPy inside each batch of
+   patterns, then across partitions.
 3. Each fit's Newton system is solved in a cogrouped pandas function whose
    input is bounded by the number of features, never by rows.  L2 fits solve
    the regularised system; L1 fits solve the proximal subproblem by
@@ -29,13 +30,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens.session import workspace
 
-# Fits x parameters above this many doubles are not broadcast (about 400 MB).
+# Fits x parameters above this many doubles are joined by shuffle (about 400 MB).
 MAX_BROADCAST_DOUBLES = 50_000_000
 
 
@@ -100,50 +102,64 @@ def _loss_terms(loss_kind: str):
     return n * p - pos, n * p * (1 - p), pos * softplus(-m) + neg * softplus(m)
 
 
-def _stats(data: DataFrame, state: DataFrame, keys: list[str], has_val: bool, loss_kind: str = "logistic",
-           with_hessian: bool = True) -> DataFrame:
-    """Gradient, Hessian (unless ``with_hessian`` is false) and loss of every
-    fit at its current coefficients."""
-    joined = data.join(F.broadcast(state.select(*keys, "w")), keys)
-    val = F.col("val") if has_val else None
-    m = margin(F.col("w"), F.col("idx"), val)
-    joined = joined.select(*keys, "idx", *(["val"] if has_val else []), "pos", "neg", m.alias("m"))
+def _pair_sums(keys: list[str], n_params: int, has_val: bool):
+    """A function of Arrow batches that sums gradient, Hessian and loss entries of each fit.
+
+    Patterns with the same number of active features form a matrix, whose pairs of columns are the
+    Hessian entries; one entry leaves a batch for each fit and pair, not for each pattern.
+    """
+
+    def sums(batches):
+        for batch in batches:
+            frame = batch.select(keys).to_pandas()
+            fit = frame.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+            lists = batch.column("idx")
+            starts, idx = lists.offsets.to_numpy(), lists.values.to_numpy()
+            val = batch.column("val").values.to_numpy() if has_val else None
+            gc, hc, loss = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("gc", "hc", "loss"))
+            width = np.diff(starts)
+            # Columns 0 and 1 of an entry's code stand for the loss and the gradient.
+            span = n_params + 2
+            codes, amounts = [fit * n_params * span], [loss]
+            for w in np.unique(width):
+                rows = np.flatnonzero(width == w)
+                at = starts[rows][:, None] + np.arange(w)
+                i, x = idx[at].astype(np.int64), (val[at] if has_val else np.ones(at.shape))
+                left, right = np.triu_indices(w)
+                base = fit[rows][:, None] * n_params
+                codes += [((base + i) * span + 1).ravel(), ((base + i[:, left]) * span + 2 + i[:, right]).ravel()]
+                amounts += [(gc[rows][:, None] * x).ravel(), (hc[rows][:, None] * x[:, left] * x[:, right]).ravel()]
+            code, place = np.unique(np.concatenate(codes), return_inverse=True)
+            total = np.bincount(place, np.concatenate(amounts))
+            first = np.unique(fit, return_index=True)[1]
+            out = batch.select(keys).take(pa.array(first[code // (n_params * span)]))
+            columns = [out.column(k) for k in keys]
+            columns += [pa.array(code // span % n_params, pa.int32()), pa.array(code % span - 2, pa.int32()), pa.array(total)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*keys, "i", "j", "v"])
+
+    return sums
+
+
+def _with_coefficients(data: DataFrame, state: DataFrame, keys: list[str], n_doubles: int) -> DataFrame:
+    """Join coefficients to patterns: broadcast up to a bound, by shuffle beyond it."""
+    return data.join(F.broadcast(state) if n_doubles <= MAX_BROADCAST_DOUBLES else state, keys)
+
+
+def _stats(data: DataFrame, state: DataFrame, keys: list[str], has_val: bool, loss_kind: str, n_params: int,
+           n_fits: int) -> DataFrame:
+    """Gradient (j = -1), Hessian and loss (j = -2) entries of every fit at its coefficients."""
+    joined = _with_coefficients(data, state.select(*keys, "w"), keys, n_fits * n_params)
+    extra = ["val"] if has_val else []
+    m = margin(F.col("w"), F.col("idx"), F.col("val") if has_val else None)
+    joined = joined.select(*keys, "idx", *extra, "pos", "neg", m.alias("m"))
     gc, hc, loss = _loss_terms(loss_kind)
-    joined = joined.select(
-        *keys, "idx", *(["val"] if has_val else []), gc.alias("gc"), hc.alias("hc"), loss.alias("loss"),
+    factors = joined.select(*keys, "idx", *extra, gc.alias("gc"), hc.alias("hc"), loss.alias("loss"))
+    schema = T.StructType(
+        [data.schema[k] for k in keys]
+        + [T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()), T.StructField("v", T.DoubleType())]
     )
-    entry = "struct<i:int,j:int,v:double>"
-    if has_val:
-        z = F.arrays_zip(F.col("idx").alias("i"), F.col("val").alias("v"))
-        pairs = F.flatten(
-            F.transform(
-                z,
-                lambda a, k: F.transform(
-                    F.slice(z, k + 1, F.size(z) - k),
-                    lambda b: F.struct(a["i"].alias("i"), b["i"].alias("j"), (F.col("hc") * a["v"] * b["v"]).alias("v")),
-                ),
-            )
-        )
-        grads = F.transform(z, lambda a: F.struct(a["i"].alias("i"), F.lit(-1).alias("j"), (F.col("gc") * a["v"]).alias("v")))
-    else:
-        idx = F.col("idx")
-        pairs = F.flatten(
-            F.transform(
-                idx,
-                lambda a, k: F.transform(
-                    F.slice(idx, k + 1, F.size(idx) - k),
-                    lambda b: F.struct(a.alias("i"), b.alias("j"), F.col("hc").alias("v")),
-                ),
-            )
-        )
-        grads = F.transform(idx, lambda a: F.struct(a.alias("i"), F.lit(-1).alias("j"), F.col("gc").alias("v")))
-    lossrow = F.array(F.struct(F.lit(0).alias("i"), F.lit(-2).alias("j"), F.col("loss").alias("v")))
-    parts = [grads.cast(f"array<{entry}>"), lossrow.cast(f"array<{entry}>")]
-    if with_hessian:
-        parts.insert(0, pairs.cast(f"array<{entry}>"))
-    entries = F.concat(*parts)
-    exploded = joined.select(*keys, F.explode(entries).alias("e"))
-    return exploded.groupBy(*keys, F.col("e.i").alias("i"), F.col("e.j").alias("j")).agg(F.sum("e.v").alias("v"))
+    entries = factors.mapInArrow(_pair_sums(keys, n_params, has_val), schema)
+    return entries.groupBy(*keys, "i", "j").agg(F.sum("v").alias("v"))
 
 
 def _penalty_value(kind: str, lam: float, w: np.ndarray) -> float:
@@ -257,14 +273,6 @@ def _newton_update_factory(kind: str, tol: float, keys: list[str], columns: list
 
 
 SOLVE_BUCKETS = 64
-# Designs with more parameters than this reuse each fit's last Hessian once the
-# largest step falls below REUSE_BELOW; a Hessian pass costs one entry per pair of
-# active features, a gradient pass one per feature.
-WIDE_DESIGN = 64
-REUSE_BELOW = 0.05
-# ... and only when one Hessian pass would emit more than this many pair entries.
-HESSIAN_ENTRY_BUDGET = 50_000_000
-
 
 def _state_schema(keys_schema: T.StructType) -> T.StructType:
     c_field = [] if "c" in keys_schema.fieldNames() else [T.StructField("c", T.DoubleType())]
@@ -301,18 +309,12 @@ def fit_logistic(
     """
     ws = workspace(spark, "logistic")
     has_val = "val" in data.columns
-    data.write.mode("overwrite").parquet(f"{ws}/data")
+    # Patterns of one fit lie together, so that a batch holds few fits.
+    data.sortWithinPartitions(*keys).write.mode("overwrite").parquet(f"{ws}/data")
     data = spark.read.parquet(f"{ws}/data")
     cval = c if isinstance(c, Column) else F.lit(float(c))
-    width = F.size("idx")
-    totals = data.groupBy(*keys).agg(
-        F.sum("pos").alias("_P"), F.sum("neg").alias("_N"), F.sum(width * (width + 1) / 2).alias("_pairs")
-    )
-    sizing = totals.agg(F.count(F.lit(1)).alias("fits"), F.sum("_pairs").alias("pairs")).first()
-    n_fits = int(sizing["fits"])
-    reuse_hessian = n_params > WIDE_DESIGN and (sizing["pairs"] or 0) > HESSIAN_ENTRY_BUDGET
-    if n_fits * n_params > MAX_BROADCAST_DOUBLES:
-        raise ValueError(f"{n_fits} fits x {n_params} parameters exceed the coefficient table bound")
+    totals = data.groupBy(*keys).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    n_fits = totals.count()
     # Warm start at the smoothed log-odds.  A fit whose rows are all one class
     # has no minimiser (its intercept diverges); it keeps this finite start,
     # zero coefficients and intercept log((P + 1/2) / (N + 1/2)), and is done.
@@ -340,15 +342,10 @@ def fit_logistic(
     start_state = spark.read.parquet(f"{ws}/iter=0")
     finished = [start_state.where(F.col("converged"))]
     current = start_state.where(~F.col("converged"))
-    frozen = None
     for it in range(1, penalty.max_iter + 1):
         if current.limit(1).count() == 0:
             break
-        if frozen is None:
-            stats = _stats(data, current, keys, has_val, penalty.loss)
-        else:
-            grads = _stats(data, current, keys, has_val, penalty.loss, with_hessian=False)
-            stats = grads.unionByName(frozen.join(current.select(*keys), keys, "left_semi"))
+        stats = _stats(data, current, keys, has_val, penalty.loss, n_params, n_fits)
         bucket = F.pmod(F.xxhash64(*keys), F.lit(SOLVE_BUCKETS)).alias("_bucket")
         nxt = (
             stats.withColumn("_bucket", bucket).groupBy("_bucket")
@@ -359,13 +356,6 @@ def fit_logistic(
         nxt = spark.read.parquet(f"{ws}/iter={it}")
         finished.append(nxt.where(F.col("converged")))
         current = nxt.where(~F.col("converged"))
-        if frozen is None and reuse_hessian:
-            biggest = current.agg(F.max("step")).first()[0]
-            if biggest is not None and biggest < REUSE_BELOW:
-                # Keep the Hessian of the coefficients just left behind.
-                hess = _stats(data, current.withColumn("w", F.col("w_prev")), keys, has_val, penalty.loss)
-                hess.where(F.col("j") >= 0).write.mode("overwrite").parquet(f"{ws}/hessian")
-                frozen = spark.read.parquet(f"{ws}/hessian")
     result = current
     for part in finished:
         result = result.unionByName(part)

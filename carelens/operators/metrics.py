@@ -37,18 +37,27 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
-def score_counts(pred: DataFrame, by: list[str], score: str = "probability", label: str = "label") -> DataFrame:
+def count_where(condition: Column, rows: str | None) -> Column:
+    """Number of rows that meet ``condition``; ``rows`` names a column of repeats, if any."""
+    if rows is None:
+        return F.count_if(condition)
+    return F.sum(F.when(condition, F.col(rows)).otherwise(0)).cast("bigint")
+
+
+def score_counts(pred: DataFrame, by: list[str], score: str = "probability", label: str = "label",
+                 rows: str | None = None) -> DataFrame:
     """Positives and negatives per group and distinct score."""
     return pred.groupBy(*by, F.col(score).alias("score")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"),
-        F.count_if(F.col(label) != 1).alias("neg"),
+        count_where(F.col(label) == 1, rows).alias("pos"),
+        count_where(F.col(label) != 1, rows).alias("neg"),
     )
 
 
-def cumulative_counts(pred: DataFrame, by: list[str], score: str = "probability", label: str = "label") -> DataFrame:
+def cumulative_counts(pred: DataFrame, by: list[str], score: str = "probability", label: str = "label",
+                      rows: str | None = None) -> DataFrame:
     """Per group and distinct score: pos, neg, tp and fp at threshold ``score``
     (rows scoring at least it), and the group totals P and N."""
-    counts = score_counts(pred, by, score, label)
+    counts = score_counts(pred, by, score, label, rows)
     bucket = F.least(F.greatest(F.floor(F.col("score") * SCORE_BUCKETS), F.lit(0)), F.lit(SCORE_BUCKETS - 1)).cast("int")
     counts = counts.withColumn("_bucket", bucket)
     totals = counts.groupBy(*by, "_bucket").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
@@ -102,14 +111,15 @@ def precision_recall_curve(pred: DataFrame, by: list[str], score: str = "probabi
     return points.unionByName(ends)
 
 
-def ranking_scores(pred: DataFrame, by: list[str], score: str = "probability", label: str = "label") -> DataFrame:
+def ranking_scores(pred: DataFrame, by: list[str], score: str = "probability", label: str = "label",
+                   rows: str | None = None) -> DataFrame:
     """Rows, P, N, average precision and ROC AUC per group.
 
     Average precision is the sum over distinct thresholds of the recall step
     times precision, with no interpolation; null without positives.  ROC AUC
     counts tied pairs one half; null when a class is absent.
     """
-    cum = cumulative_counts(pred, by, score, label)
+    cum = cumulative_counts(pred, by, score, label, rows)
     agg = cum.groupBy(*by).agg(
         F.first("P").alias("P"),
         F.first("N").alias("N"),
@@ -126,16 +136,17 @@ def ranking_scores(pred: DataFrame, by: list[str], score: str = "probability", l
     )
 
 
-def confusion(pred: DataFrame, by: list[str], score: str = "probability", label: str = "label", threshold: float = THRESHOLD) -> DataFrame:
+def confusion(pred: DataFrame, by: list[str], score: str = "probability", label: str = "label", threshold: float = THRESHOLD,
+              rows: str | None = None) -> DataFrame:
     """TP, FP, FN, TN of the prediction ``score > threshold`` (a score equal
     to the threshold predicts 0)."""
     predicted = F.col(score) > F.lit(threshold)
     dead = F.col(label) == 1
     return pred.groupBy(*by).agg(
-        F.count_if(predicted & dead).alias("TP"),
-        F.count_if(predicted & ~dead).alias("FP"),
-        F.count_if(~predicted & dead).alias("FN"),
-        F.count_if(~predicted & ~dead).alias("TN"),
+        count_where(predicted & dead, rows).alias("TP"),
+        count_where(predicted & ~dead, rows).alias("FP"),
+        count_where(~predicted & dead, rows).alias("FN"),
+        count_where(~predicted & ~dead, rows).alias("TN"),
     )
 
 
@@ -152,12 +163,14 @@ def class_score_columns() -> list[Column]:
     ]
 
 
-def class_scores(pred: DataFrame, by: list[str], score: str = "probability", label: str = "label") -> DataFrame:
-    return confusion(pred, by, score, label).select(*by, *class_score_columns())
+def class_scores(pred: DataFrame, by: list[str], score: str = "probability", label: str = "label",
+                 rows: str | None = None) -> DataFrame:
+    return confusion(pred, by, score, label, rows=rows).select(*by, *class_score_columns())
 
 
-def macro_scores(pred: DataFrame, by: list[str], score: str = "probability", label: str = "label") -> DataFrame:
-    cs = class_scores(pred, by, score, label)
+def macro_scores(pred: DataFrame, by: list[str], score: str = "probability", label: str = "label",
+                 rows: str | None = None) -> DataFrame:
+    cs = class_scores(pred, by, score, label, rows)
     return cs.select(
         *by,
         ((F.col("precision_live") + F.col("precision_dead")) / 2).alias("macro_precision"),
@@ -180,11 +193,12 @@ SCORE_REPORT_COLUMNS = [
 ]
 
 
-def score_report(pred: DataFrame, by: list[str], score: str = "probability", label: str = "label") -> DataFrame:
+def score_report(pred: DataFrame, by: list[str], score: str = "probability", label: str = "label",
+                 rows: str | None = None) -> DataFrame:
     """The logged holdout row per group: status, both AUCs and class scores,
     doubles rounded to three places (halves to even)."""
-    ranks = ranking_scores(pred, by, score, label)
-    cs = confusion(pred, by, score, label)
+    ranks = ranking_scores(pred, by, score, label, rows)
+    cs = confusion(pred, by, score, label, rows=rows)
     joined = null_safe_join(ranks, cs, by)
     one_class = (F.col("P") == 0) | (F.col("N") == 0)
     return joined.select(

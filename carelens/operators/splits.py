@@ -21,7 +21,8 @@ def is_test(year_index: Column) -> Column:
 ORDER_BLOCK_BITS = 16
 
 
-def stratified_folds(rows: DataFrame, by: list[str], label: str, order: str, k: int = N_FOLDS) -> DataFrame:
+def stratified_folds(rows: DataFrame, by: list[str], label: str, order: str, k: int = N_FOLDS,
+                     inner: bool = False) -> DataFrame:
     """Unshuffled class-stratified folds: within each (group, class), rows in
     ``order`` are cut into ``k`` consecutive folds, larger folds first.
 
@@ -30,6 +31,9 @@ def stratified_folds(rows: DataFrame, by: list[str], label: str, order: str, k:
     offset (rows of the class in earlier blocks) plus the row's position in
     its block.  Equal ``order`` values are interchangeable rows, so the
     result does not depend on partitioning.
+
+    With ``inner``, the array ``inner_folds`` gives for each fold o the row's fold when the
+    rows outside o are cut again by the same rule, and null for the rows of o.
     """
     keys = [*by, label]
     blocked = rows.withColumn("_block", F.shiftright(F.col(order), ORDER_BLOCK_BITS))
@@ -44,13 +48,26 @@ def stratified_folds(rows: DataFrame, by: list[str], label: str, order: str, k:
     inside = Window.partitionBy(*keys, "_block").orderBy(order)
     ranked = blocked.withColumn("_r0", F.row_number().over(inside) - 1)
     ranked = null_safe_join(ranked, blocks, [*keys, "_block"]).withColumn("_r", F.col("_off") + F.col("_r0"))
-    q = F.floor(F.col("_n") / k)
-    rem = F.col("_n") % k
-    big = rem * (q + 1)  # rows held by the larger folds
-    fold = F.when(F.col("_r") < big, F.floor(F.col("_r") / (q + 1))).otherwise(
-        rem + F.floor((F.col("_r") - big) / F.greatest(q, F.lit(1)))
-    )
-    return ranked.withColumn("fold", fold.cast("int")).drop("_block", "_r0", "_off", "_r", "_n")
+    ranked = ranked.withColumn("fold", fold_of(F.col("_r"), F.col("_n"), k))
+    if inner:
+        ranked = ranked.withColumn("inner_folds", F.array(*[_fold_without(F.lit(o), k) for o in range(k)]))
+    return ranked.drop("_block", "_r0", "_off", "_r", "_n")
+
+
+def fold_of(rank: Column, rows: Column, k: int) -> Column:
+    """Fold of the row at ``rank`` (from 0) when ``rows`` are cut into ``k`` consecutive folds."""
+    size, larger = F.floor(rows / k), rows % k
+    in_larger = larger * (size + 1)
+    return F.when(rank < in_larger, F.floor(rank / (size + 1))).otherwise(
+        larger + F.floor((rank - in_larger) / F.greatest(size, F.lit(1)))
+    ).cast("int")
+
+
+def _fold_without(left_out: Column, k: int) -> Column:
+    """Fold of a ranked row when the rows outside fold ``left_out`` are cut again; null inside it."""
+    size = F.floor(F.col("_n") / k) + F.when(left_out < F.col("_n") % k, 1).otherwise(0)
+    rank = F.col("_r") - F.when(F.col("fold") > left_out, size).otherwise(0)
+    return F.when(F.col("fold") != left_out, fold_of(rank, F.col("_n") - size, k))
 
 
 def balanced_class_weights(rows: DataFrame, by: list[str], label: str) -> DataFrame:

@@ -87,6 +87,13 @@ def build_cohort(spark: SparkSession, data_dir: str, target: str | None = None)
     return stored
 
 
+def build_spell_cohort(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the cohort with one row for each hospital stay and return the stored rows."""
+    target = target or table_location(spark, "spell_cohort", data_dir)
+    overwrite_parquet(C.first_of_stays(cohort_frame(spark, data_dir)), target)
+    return spark.read.schema(schemas.COHORT).parquet(target)
+
+
 def cohort_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each cumulative stage of the cohort build."""
     t = Tables(spark, data_dir)

@@ -7,18 +7,24 @@ Newton solver of ``carelens.operators.linear``.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.operators import features as FE
 from carelens.operators import linear as L
 from carelens.operators import metrics as M
+from carelens.operators import patterns as P
 from carelens.operators import splits as S
+from carelens.operators import trees as TR
+from carelens.operators.joins import bounded_broadcast
 from carelens.plans.feature_jobs import feature_frame
 from carelens.session import workspace
 from carelens.sources.tables import Tables
 
 GRID_C = [10.0, 1.0, 0.1, 0.01]
+# Coefficient rows up to this many are broadcast to the rows they score.
+MAX_SCORING_FITS = 100_000
 
 
 def design_with_folds(spark: SparkSession, data_dir: str, scheme: str) -> tuple[DataFrame, FE.FeatureSpace]:
@@ -27,19 +33,15 @@ def design_with_folds(spark: SparkSession, data_dir: str, scheme: str) -> tuple[
     t = Tables(spark, data_dir)
     space = FE.feature_space(scheme, t.code_sets, t.code_map)
     d = FE.design(feature_frame(spark, data_dir, scheme), space).where(F.col("stratum").isNotNull())
-    train = S.stratified_folds(d.where(F.col("split") == "train"), ["stratum"], "label", "episode_id")
-    test = d.where(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
+    train = S.stratified_folds(d.where(F.col("split") == "train"), ["stratum"], "label", "episode_id", inner=True)
+    test = d.where(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int")).withColumn(
+        "inner_folds", F.lit(None).cast("array<int>")
+    )
     path = workspace(spark, f"design_{scheme}")
     train.unionByName(test).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path), space
 
 
-def fold_training_rows(design: DataFrame, folds: int = S.N_FOLDS) -> DataFrame:
-    """Training rows copied once for every fold fit that uses them (k != fold)."""
-    ks = F.filter(F.array(*[F.lit(k) for k in range(folds)]), lambda k: k != F.col("fold"))
-    return design.where(F.col("split") == "train").withColumn("k", F.explode(ks))
-
-
 def _coef_table(spark, rows, keys, n_params, kind, c=1.0):
     data = L.compress(rows, keys)
     return L.fit_logistic(spark, data, keys, n_params, L.Penalty(kind), c=c)
@@ -48,7 +50,7 @@ def _coef_table(spark, rows, keys, n_params, kind, c=1.0):
 def _predict(rows: DataFrame, coefs: DataFrame, keys: list[str]) -> DataFrame:
     """Probability of death of each row under the fit named by its keys."""
     params = F.concat(F.array(F.lit(0)), F.transform(F.col("active_idx"), lambda i: i + 1))
-    joined = rows.join(F.broadcast(coefs.select(*keys, "w")), keys)
+    joined = rows.join(bounded_broadcast(coefs.select(*keys, "w"), MAX_SCORING_FITS), keys)
     m = L.margin(F.col("w"), params)
     return joined.withColumn("margin", m).withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))).drop("w")
 
@@ -111,66 +113,75 @@ def fit_polynomial_ridge_by_stratum(spark: SparkSession, data_dir: str, c: float
     return kept.select("stratum", F.element_at(labels, F.col("param") + 1).alias("term"), "coef")
 
 
-def _fold_fits(spark, design, space, kind, c=1.0, extra_keys=None):
-    rows = fold_training_rows(design)
-    keys = ["stratum", "k"]
-    if extra_keys is not None:
-        rows = rows.withColumn("c", F.explode(F.array(*[F.lit(x) for x in extra_keys])))
-        keys = keys + ["c"]
-        return _coef_table(spark, rows, keys, len(space.names) + 1, kind, c=F.col("c")), keys
-    return _coef_table(spark, rows, keys, len(space.names) + 1, kind, c=c), keys
+def fit_patterns(spark: SparkSession, train: DataFrame, keys: list[str], n_params: int, penalty: L.Penalty, c=1.0) -> DataFrame:
+    """Fit a linear model for each of ``keys`` to counted patterns."""
+    data = L.compress(train, keys, pos_weight=F.col("pos").cast("double"), neg_weight=F.col("neg").cast("double"))
+    return L.fit_logistic(spark, data, keys, n_params, penalty, c=c)
+
+
+def _each_c(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("c", F.explode(F.array(*[F.lit(x) for x in GRID_C])))
+
+
+FOLD_METRICS = ["average_precision", "roc_auc", "macro_precision", "macro_recall"]
+
+
+def fold_scores(pred: DataFrame, counts: DataFrame) -> DataFrame:
+    """Train and test metrics of each stratum and fold with rows, from counted predictions; null
+    where no row was left to fit."""
+    by = ["stratum", "fold", "part"]
+    scores = M.ranking_scores(pred, by, rows="rows").join(M.macro_scores(pred, by, rows="rows"), by)
+    wide = scores.groupBy("stratum", "fold").pivot("part", ["train", "test"]).agg(*[F.first(m).alias(m) for m in FOLD_METRICS])
+    folds = counts.where("split = 'train'").select("stratum", "fold").distinct()
+    return folds.join(wide, ["stratum", "fold"], "left").select(
+        "stratum", "fold", *[f"{part}_{m}" for m in FOLD_METRICS for part in ("train", "test")]
+    )
 
 
 def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test scores of each of the five fold fits per stratum."""
     design, space = design_with_folds(spark, data_dir, "charlson")
-    coefs, keys = _fold_fits(spark, design, space, "l2")
-    train = _predict(fold_training_rows(design), coefs, keys).withColumn("part", F.lit("train"))
-    test = _predict(design.where(F.col("split") == "train").withColumn("k", F.col("fold")), coefs, keys).withColumn(
-        "part", F.lit("test")
-    )
-    pred = train.unionByName(test)
-    by = ["stratum", "k", "part"]
-    ranks = M.ranking_scores(pred, by).select(*by, "average_precision", "roc_auc")
-    macro = M.macro_scores(pred, by)
-    scores = M.null_safe_join(ranks, macro, by)
-    wide = scores.groupBy("stratum", F.col("k").alias("fold")).pivot("part", ["train", "test"]).agg(
-        F.first("average_precision").alias("average_precision"),
-        F.first("roc_auc").alias("roc_auc"),
-        F.first("macro_precision").alias("macro_precision"),
-        F.first("macro_recall").alias("macro_recall"),
-    )
-    # One row per (stratum, fold) holding rows, even when its fit had none to train on.
-    folds = design.where(F.col("split") == "train").select("stratum", "fold").distinct()
-    wide = folds.join(wide, ["stratum", "fold"], "left")
-    return wide.select(
-        "stratum",
-        F.col("fold").cast("int").alias("fold"),
-        *[F.col(f"{p}_{m}").alias(f"{p}_{m}") for m in ["average_precision"] for p in ["train", "test"]],
-        *[F.col(f"{p}_{m}").alias(f"{p}_{m}") for m in ["roc_auc"] for p in ["train", "test"]],
-        *[F.col(f"{p}_{m}").alias(f"{p}_{m}") for m in ["macro_precision"] for p in ["train", "test"]],
-        *[F.col(f"{p}_{m}").alias(f"{p}_{m}") for m in ["macro_recall"] for p in ["train", "test"]],
+    counts = P.stored(P.count_patterns(design), "pattern-counts")
+    train = counts.where("split = 'train'")
+    coefs = fit_patterns(spark, P.fold_fits(train, ["stratum"]), ["stratum", "k"], len(space.names) + 1, L.Penalty("l2"))
+    every = train.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(S.N_FOLDS - 1))))
+    part = F.when(F.col("fold") == F.col("k"), "test").otherwise("train")
+    pred = _predict(every, coefs, ["stratum", "k"]).select(
+        "stratum", F.col("k").alias("fold"), part.alias("part"), "probability", "pos", "neg"
     )
+    return fold_scores(P.labelled(pred), counts)
+
+
+def cross_validate_calibrated_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test scores of each fold of the calibrated ridge model: for every fold an
+    ensemble is fitted on the other folds alone."""
+    design, space = design_with_folds(spark, data_dir, "charlson")
+    counts = P.stored(P.count_patterns(design), "pattern-counts")
+    found = P.calibrated_ensembles(spark, counts, linear_scores(spark, len(space.names) + 1), sigmoids(spark))
+    return fold_scores(P.fold_predictions(counts, found), counts)
 
 
 def calibrated_ensemble_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean coefficients of the five fold ridge fits inside each stratum's ensemble."""
     design, space = design_with_folds(spark, data_dir, "charlson")
-    coefs, keys = _fold_fits(spark, design, space, "l2")
+    fits = P.fold_fits(P.count_patterns(design).where("split = 'train'"), ["stratum"])
+    keys = ["stratum", "k"]
+    coefs = fit_patterns(spark, fits, keys, len(space.names) + 1, L.Penalty("l2"))
     long = L.with_feature_names(coefs, keys, space.names)
     return long.groupBy("stratum", "feature").agg(F.avg("coef").alias("mean_coef"))
 
 
 def _grid_search(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     design, space = design_with_folds(spark, data_dir, "charlson")
-    coefs, keys = _fold_fits(spark, design, space, kind, extra_keys=GRID_C)
-    held = design.where(F.col("split") == "train").withColumn("k", F.col("fold"))
-    held = held.withColumn("c", F.explode(F.array(*[F.lit(x) for x in GRID_C])))
-    pred = _predict(held, coefs, keys)
-    ap = M.ranking_scores(pred, keys).select(*keys, "average_precision")
+    counts = P.stored(P.count_patterns(design).where("split = 'train'"), "pattern-counts")
+    keys = ["stratum", "k", "c"]
+    fits = _each_c(P.fold_fits(counts, ["stratum"]))
+    coefs = fit_patterns(spark, fits, keys, len(space.names) + 1, L.Penalty(kind), c=F.col("c"))
+    pred = _predict(_each_c(counts.withColumn("k", F.col("fold"))), coefs, keys)
+    pred = P.labelled(pred.select(*keys, "probability", "pos", "neg"))
+    ap = M.ranking_scores(pred, keys, rows="rows").select(*keys, "average_precision")
     grid = (
-        design.where(F.col("split") == "train").select("stratum").distinct()
-        .withColumn("c", F.explode(F.array(*[F.lit(x) for x in GRID_C])))
+        _each_c(counts.select("stratum").distinct())
     )
     per_c = ap.groupBy("stratum", "c").agg(
         F.count("average_precision").alias("_folds"), F.avg("average_precision").alias("_mean")
@@ -193,44 +204,30 @@ def grid_search_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grid_search(spark, data_dir, "l1")
 
 
-def platt_targets(rows: DataFrame, by: list[str], label: str = "label") -> DataFrame:
-    """Rows with their smoothed sigmoid targets: (P+1)/(P+2) for deaths and
-    1/(N+2) for survivors, P and N counted within ``by`` (grouped counts
-    joined back, so no group is gathered into one task)."""
-    counts = rows.groupBy(*by).agg(
-        F.count_if(F.col(label) == 1).alias("_P"), F.count_if(F.col(label) != 1).alias("_N")
-    )
-    joined = M.null_safe_join(rows, counts, by)
-    t = F.when(F.col(label) == 1, (F.col("_P") + 1.0) / (F.col("_P") + 2.0)).otherwise(1.0 / (F.col("_N") + 2.0))
-    return joined.withColumn("_target", t).drop("_P", "_N")
-
-
-def fit_sigmoid(spark: SparkSession, rows: DataFrame, by: list[str], score: str, label: str = "label",
-                null_when_constant: bool = True) -> DataFrame:
-    """Platt scaling per group: a, b minimising the cross-entropy between the
-    smoothed targets and 1 / (1 + exp(a * s + b)).  When s is constant the
-    pair is not unique: null, or with ``null_when_constant=False`` the
-    minimum-norm solution."""
-    targeted = platt_targets(rows, by, label)
-    prepared = targeted.select(
-        *by,
-        F.array(F.lit(0)).alias("active_idx"),
-        F.array(F.col(score).cast("double")).alias("_v"),
-        F.col("_target"),
+def fit_sigmoid(spark: SparkSession, held: DataFrame, by: list[str]) -> DataFrame:
+    """Platt scaling per group of counted scores (``by``, score, pos, neg): a and b that minimise the
+    cross-entropy between 1 / (1 + exp(a * s + b)) and the smoothed targets (P + 1) / (P + 2) for
+    deaths and 1 / (N + 2) for survivors.  Where s hardly varies, a is 0 and ``varies`` false."""
+    counts = held.groupBy(*by, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    totals = counts.groupBy(*by).agg(
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"), (F.max("score") - F.min("score") >= 1e-6).alias("varies")
     )
-    data = L.compress(
-        prepared, by, values="_v", pos_weight=F.col("_target"), neg_weight=F.lit(1.0) - F.col("_target")
+    totals = P.stored(totals, "sigmoid-totals")
+    up, down = (F.col("P") + 1.0) / (F.col("P") + 2.0), 1.0 / (F.col("N") + 2.0)
+    points = counts.join(bounded_broadcast(totals), by).select(
+        *by, F.array(F.lit(0)).alias("active_idx"),
+        F.array(F.when(F.col("varies"), F.col("score").cast("double")).otherwise(0.0)).alias("value"),
+        (F.col("pos") * up + F.col("neg") * down).alias("dead"), (F.col("pos") * (1 - up) + F.col("neg") * (1 - down)).alias("alive"),
     )
+    data = L.compress(points, by, values="value", pos_weight=F.col("dead"), neg_weight=F.col("alive"))
     fits = L.fit_logistic(spark, data, by, 2, L.Penalty("none"), c=float("inf"))
-    spread = rows.groupBy(*by).agg((F.max(score) > F.min(score)).alias("_varies"))
-    if not null_when_constant:
-        spread = spread.withColumn("_varies", F.lit(True))
-    out = fits.join(spread, by)
-    return out.select(
-        *by,
-        F.when(F.col("_varies"), -F.col("w")[1]).alias("a"),
-        F.when(F.col("_varies"), -F.col("w")[0]).alias("b"),
-    )
+    slope = F.when(F.col("varies"), -F.col("w")[1]).otherwise(0.0)
+    return fits.join(totals, by).select(*by, slope.alias("a"), (-F.col("w")[0]).alias("b"), "varies")
+
+
+def sigmoids(spark: SparkSession):
+    """``fit_sigmoid`` of one session, as calibrated ensembles call it."""
+    return lambda held, keys: fit_sigmoid(spark, held, keys)
 
 
 def platt_calibration_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +237,8 @@ def platt_calibration_by_stratum(spark: SparkSession, data_dir: str) -> DataFram
     rows = training_rows(spark, data_dir).where(F.col("stratum").isNotNull()).select(
         "stratum", F.col("age_band").cast("double").alias("s"), F.col("died").alias("label")
     )
-    return fit_sigmoid(spark, rows, ["stratum"], "s")
+    fits = fit_sigmoid(spark, M.score_counts(rows, ["stratum"], "s"), ["stratum"])
+    return fits.select("stratum", *[F.when(F.col("varies"), F.col(c)).alias(c) for c in ("a", "b")])
 
 
 # Named boosted-tree configurations: (name, depth, learning rate, trees, column sample).
@@ -256,290 +254,159 @@ BOOSTED_CONFIGS = [
     ("XGboost_dg39_deep30", 30, 0.3, 100, 1.0),
 ]
 
-# Boosted grid searched by default: depth x learning rate x trees x column sample.
-BOOSTED_GRID = [(d, r, n, c) for d in (4, 6) for r in (0.1, 0.3) for n in (100,) for c in (0.5, 1.0)]
+# Boosted grid: depth x learning rate x trees x column sample.
+BOOSTED_GRID = [(d, r, n, c) for d in range(4, 11) for r in (0.1, 0.2, 0.3) for n in (100, 500, 1000) for c in (0.5, 1.0)]
+POINT_FIELDS = "max_depth int, learning_rate double, n_trees int, colsample double"
+
 
+def _boosted_model(points: list[TR.TreeParams]):
+    def model(active, pos, neg):
+        return 1 / (1 + np.exp(-TR.boosted_margins(active, pos, neg, points)))
 
-def _boosted_holdout(spark, design, space, params, name):
-    from carelens.operators.boosting import BoostedScorer
+    return model
 
-    scorer = BoostedScorer(spark, len(space.names) + 1, params)
-    scorer.fit(design.where(F.col("split") == "train"), ["stratum"])
-    test = scorer.score(design.where(F.col("split") == "test"))
-    report = M.score_report(test, ["stratum"])
-    return report.withColumn("config", F.lit(name))
+
+def _points(grid) -> list[TR.TreeParams]:
+    return [TR.TreeParams(depth, rate, trees, colsample) for depth, rate, trees, colsample in grid]
+
+
+def with_training_rate(pred: DataFrame, counts: DataFrame) -> DataFrame:
+    """Fill missing probabilities by the training death rate of the stratum, or of all strata."""
+    rates = counts.where("split = 'train'").groupBy("stratum").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    overall = rates.agg(F.sum("P") / (F.sum("P") + F.sum("N"))).first()[0]
+    rates = bounded_broadcast(rates.select("stratum", (F.col("P") / (F.col("P") + F.col("N"))).alias("rate")))
+    filled = F.coalesce("probability", "rate", F.lit(overall).cast("double"))
+    return pred.join(rates, "stratum", "left").withColumn("probability", filled).drop("rate")
+
+
+def holdout_patterns(counts: DataFrame, n_features: int, model) -> DataFrame:
+    """Counted held-out patterns with ``point`` and ``probability`` for each row of the model's result."""
+    train = counts.where("split = 'train'").groupBy("stratum", "active_idx").agg(
+        F.sum("fit_pos").alias("pos"), F.sum("fit_neg").alias("neg")
+    )
+    test = counts.where("split = 'test'").select("stratum", "active_idx", "pos", "neg")
+    scored = TR.score_patterns(train, test.select("stratum", "active_idx"), ["stratum"], n_features, model)
+    return test.join(scored, ["stratum", "active_idx"], "left").select(
+        "stratum", "pos", "neg", F.posexplode_outer("scores").alias("point", "probability")
+    )
 
 
 def fit_boosted_trees_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees per stratum for each named configuration, scored on the
     held-out year: one row per (configuration, stratum)."""
-    from carelens.operators.boosting import TreeParams
-
     design, space = design_with_folds(spark, data_dir, "charlson")
-    out = None
-    for name, depth, rate, trees, colsample in BOOSTED_CONFIGS:
-        params = TreeParams(max_depth=depth, learning_rate=rate, n_trees=trees, colsample=colsample)
-        part = _boosted_holdout(spark, design, space, params, name).withColumn("max_depth", F.lit(depth)).withColumn(
-            "learning_rate", F.lit(rate)
-        ).withColumn("n_trees", F.lit(trees)).withColumn("colsample", F.lit(colsample))
-        out = part if out is None else out.unionByName(part)
-    return out.select("config", "max_depth", "learning_rate", "n_trees", "colsample", "stratum", *M.SCORE_REPORT_COLUMNS)
+    counts = P.stored(P.count_patterns(design, P.MAX_FIT_ROWS), "pattern-counts")
+    pred = holdout_patterns(counts, len(space.names), _boosted_model(_points(c[1:] for c in BOOSTED_CONFIGS)))
+    # A stratum without training rows has no model; every configuration gives it the overall rate.
+    every = F.array(*[F.lit(i) for i in range(len(BOOSTED_CONFIGS))])
+    pred = pred.withColumn("point", F.explode(F.when(F.col("point").isNull(), every).otherwise(F.array("point"))))
+    report = M.score_report(P.labelled(with_training_rate(pred, counts)), ["stratum", "point"], rows="rows")
+    names = spark.createDataFrame([(i, *c) for i, c in enumerate(BOOSTED_CONFIGS)], f"point int, config string, {POINT_FIELDS}")
+    return report.join(F.broadcast(names), "point").select(
+        "config", "max_depth", "learning_rate", "n_trees", "colsample", "stratum", *M.SCORE_REPORT_COLUMNS
+    )
 
 
 def grid_search_boosted(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
     """Five-fold mean average precision of boosted-tree parameter points per
     stratum, ranked; null when a fold lacks a death."""
-    from carelens.operators.boosting import BoostedScorer, TreeParams
-
     grid = grid or BOOSTED_GRID
     design, space = design_with_folds(spark, data_dir, "charlson")
-    rows = fold_training_rows(design)
-    held = design.where(F.col("split") == "train").withColumn("k", F.col("fold"))
-    results = None
-    for point, (depth, rate, trees, colsample) in enumerate(grid):
-        scorer = BoostedScorer(spark, len(space.names) + 1, TreeParams(depth, rate, trees, colsample=colsample))
-        scorer.fit(rows, ["stratum", "k"])
-        ap = M.ranking_scores(scorer.score(held), ["stratum", "k"]).groupBy("stratum").agg(
-            F.count("average_precision").alias("_folds"), F.avg("average_precision").alias("_mean")
-        )
-        part = ap.select(
-            "stratum",
-            F.lit(point).alias("point"),
-            F.lit(depth).alias("max_depth"),
-            F.lit(rate).alias("learning_rate"),
-            F.lit(trees).alias("n_trees"),
-            F.lit(colsample).alias("colsample"),
-            F.when(F.col("_folds") == S.N_FOLDS, F.col("_mean")).alias("mean_average_precision"),
-        )
-        results = part if results is None else results.unionByName(part)
+    counts = P.stored(P.count_patterns(design, P.MAX_FIT_ROWS).where("split = 'train'"), "pattern-counts")
+    held = counts.withColumn("k", F.col("fold")).groupBy("stratum", "k", "active_idx").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
+    )
+    keys = ["stratum", "k"]
+    scored = TR.score_patterns(
+        P.fold_fits(counts, ["stratum"]), held.select(*keys, "active_idx"), keys, len(space.names), _boosted_model(_points(grid))
+    )
+    scored = P.stored(scored, "grid-scores")
+    pred = held.join(scored, [*keys, "active_idx"]).select(*keys, "pos", "neg", F.posexplode("scores").alias("point", "probability"))
+    ap = M.ranking_scores(P.labelled(pred), [*keys, "point"], rows="rows").groupBy("stratum", "point").agg(
+        F.count("average_precision").alias("_folds"), F.avg("average_precision").alias("_mean")
+    )
+    names = spark.createDataFrame([(i, *p) for i, p in enumerate(grid)], f"point int, {POINT_FIELDS}")
+    every = counts.select("stratum").distinct().withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(len(grid) - 1))))
+    full = every.join(ap, ["stratum", "point"], "left").join(F.broadcast(names), "point").select(
+        "stratum", "point", "max_depth", "learning_rate", "n_trees", "colsample",
+        F.when(F.col("_folds") == S.N_FOLDS, F.col("_mean")).alias("mean_average_precision"),
+    )
     w = Window.partitionBy("stratum").orderBy(F.col("mean_average_precision").desc_nulls_last())
-    ranked = results.withColumn("rank", F.dense_rank().over(w).cast("int"))
+    ranked = full.withColumn("rank", F.dense_rank().over(w).cast("int"))
     return ranked.withColumn("best", F.col("rank") == 1)
 
 
-# ---------------------------------------------------------------- class-weighted models
+# ---------------------------------------------------------------- models of calibrated ensembles
+#
+# Each function returns ``score(train, rows, keys)``: it fits a model for each of ``keys`` to counted
+# patterns and adds ``score`` to the patterns in ``rows``.
 
 
-def _balanced(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows with balanced class weights n / (2 n_c) computed within ``keys``."""
-    counts = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("label") == 1).alias("_np")
-    )
-    joined = M.null_safe_join(rows, counts, keys)
-    n_cls = F.when(F.col("label") == 1, F.col("_np")).otherwise(F.col("_n") - F.col("_np"))
-    return joined.withColumn("_cw", F.col("_n") / (2.0 * n_cls)).drop("_n", "_np")
+def linear_scores(spark: SparkSession, n_params: int, kind: str = "l2", c: float = 1.0):
+    """Log-odds of penalised logistic regression."""
+
+    def score(train: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+        coefs = fit_patterns(spark, train, keys, n_params, L.Penalty(kind), c)
+        return _predict(rows, coefs, keys).withColumnRenamed("margin", "score")
 
+    return score
 
-class HingeScorer:
-    """Class-balanced linear support vector machine (squared hinge, L2, C);
-    scores are margins."""
 
-    def __init__(self, spark, n_params, c=1.0):
-        self.spark, self.n_params, self.c = spark, n_params, c
+def hinge_scores(spark: SparkSession, n_params: int, c: float = 1.0):
+    """Margins of a class-balanced linear support vector machine (squared hinge)."""
 
-    def fit(self, rows: DataFrame, keys: list[str]) -> None:
-        self.keys = keys
-        weighted = _balanced(rows, keys)
-        data = L.compress(
-            weighted, keys,
-            pos_weight=F.when(F.col("label") == 1, F.col("_cw")).otherwise(0.0),
-            neg_weight=F.when(F.col("label") == 1, 0.0).otherwise(F.col("_cw")),
+    def score(train: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+        sums = train.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+        half = (F.col("P") + F.col("N")) / 2
+        weighted = train.join(bounded_broadcast(sums), keys).select(
+            *keys, "active_idx", *[(F.col(n) * half / F.greatest(F.col(t), F.lit(1))).alias(n) for n, t in (("pos", "P"), ("neg", "N"))]
         )
-        self.coefs = L.fit_logistic(self.spark, data, keys, self.n_params, L.Penalty("l2", loss="squared_hinge"), c=self.c)
+        coefs = fit_patterns(spark, weighted, keys, n_params, L.Penalty("l2", loss="squared_hinge"), c)
+        return _predict(rows, coefs, keys).withColumnRenamed("margin", "score")
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        return _predict(rows, self.coefs, self.keys).withColumnRenamed("margin", "score")
+    return score
+
+
+def tree_scores(n_features: int, model):
+    """First result of a tree model (see ``carelens.operators.trees``)."""
+
+    def score(train: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+        return TR.score_patterns(train, rows, keys, n_features, model).withColumn("score", F.col("scores")[0])
+
+    return score
+
+
+def boosted_scores(n_features: int, params: TR.TreeParams = TR.TreeParams()):
+    return tree_scores(n_features, lambda active, pos, neg: TR.boosted_margins(active, pos, neg, [params]))
+
+
+def holdout_predictions(design: DataFrame, counts: DataFrame, probabilities: DataFrame) -> DataFrame:
+    """Calibrated probability and prediction of every held-out row."""
+    whole = probabilities.where(F.col("outer") == P.WHOLE).drop("outer")
+    pred = design.where("split = 'test'").join(whole, ["stratum", "active_idx"], "left")
+    return with_training_rate(pred, counts).select(
+        "stratum", "episode_id", "label", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction")
+    )
 
 
 def fit_class_weighted_svm_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balanced linear SVM per stratum on the Charlson design; its
     margins are calibrated by a sigmoid over five folds, and the held-out
     year gets the averaged calibrated probability of death."""
-    from carelens.plans.experiments import calibrated_predictions
-
     design, space = design_with_folds(spark, data_dir, "charlson")
-    pred, _ = calibrated_predictions(spark, design, HingeScorer(spark, len(space.names) + 1))
-    return pred
-
-
-# Strata with at most this many distinct patterns grow their tree in one task.
-MAX_TREE_PATTERNS = 250_000
-
-
-def _grow_gini_tree(active: list, pw, nw, n_features: int):
-    """Class-weighted gini tree on binary inputs, grown until nodes are pure
-    or no split lowers impurity.  Returns nested tuples: (feature, off, on) or
-    a leaf probability."""
-    import numpy as np
-
-    X = np.zeros((len(active), max(n_features, 1)), dtype=bool)
-    for r, a in enumerate(active):
-        X[r, list(a)] = True
-
-    def impurity(p, n):
-        t = p + n
-        return 0.0 if t <= 0 else 1.0 - (p / t) ** 2 - (n / t) ** 2
-
-    def grow(mask, used):
-        p, n = pw[mask].sum(), nw[mask].sum()
-        total = p + n
-        leaf = float(p / total) if total > 0 else 0.0
-        if total <= 0 or p == 0 or n == 0:
-            return leaf
-        p1 = (pw[mask, None] * X[mask]).sum(axis=0)
-        n1 = (nw[mask, None] * X[mask]).sum(axis=0)
-        p0, n0 = p - p1, n - n1
-        t1, t0 = p1 + n1, p0 + n0
-        with np.errstate(divide="ignore", invalid="ignore"):
-            g1 = np.where(t1 > 0, 1 - (p1 / t1) ** 2 - (n1 / t1) ** 2, 0.0)
-            g0 = np.where(t0 > 0, 1 - (p0 / t0) ** 2 - (n0 / t0) ** 2, 0.0)
-        gain = impurity(p, n) - (t1 * g1 + t0 * g0) / total
-        counts1 = X[mask].sum(axis=0)
-        valid = (counts1 > 0) & (counts1 < mask.sum()) & ~used
-        gain = np.where(valid, gain, -np.inf)
-        f = int(np.argmax(gain))
-        if not np.isfinite(gain[f]) or gain[f] <= 1e-15:
-            return leaf
-        used2 = used.copy()
-        used2[f] = True
-        return (f, grow(mask & ~X[:, f], used2), grow(mask & X[:, f], used2))
-
-    return grow(np.ones(len(active), dtype=bool), np.zeros(max(n_features, 1), dtype=bool))
-
-
-def _tree_predict(tree, active) -> float:
-    s = set(active)
-    while isinstance(tree, tuple):
-        f, off, on = tree
-        tree = on if f in s else off
-    return tree
-
-
-def gini_tree_on_spark(spark: SparkSession, work: DataFrame, keys: list[str]) -> DataFrame:
-    """Level-wise class-weighted gini trees for every group of ``work``.
-
-    ``work`` has ``keys``, ``active_idx``, weights ``pw``/``nw`` (zero for
-    rows only to be scored) and ``role``.  Node ids are heap indices; a level
-    aggregates weighted class sums per (group, node, feature), picks each
-    node's best impurity decrease by window, and moves rows to children.
-    A feature is used at most once per path, so depth never exceeds the
-    number of features.  Returns ``keys``, ``active_idx``, ``probability``
-    for the rows to score.
-    """
-    ws = workspace(spark, "gini-tree")
-    table = work.withColumn("node", F.lit(0).cast("bigint")).withColumn("open", F.lit(True))
-    table.write.mode("overwrite").parquet(f"{ws}/level-0")
-    table = spark.read.parquet(f"{ws}/level-0")
-    level = 0
-    while True:
-        live = table.where(F.col("open"))
-        totals = live.where(F.col("role") == "train").groupBy(*keys, "node").agg(
-            F.sum("pw").alias("P"), F.sum("nw").alias("N"), F.count(F.lit(1)).alias("rows")
-        )
-        hist = (
-            live.where(F.col("role") == "train")
-            .select(*keys, "node", F.explode("active_idx").alias("feature"), "pw", "nw")
-            .groupBy(*keys, "node", "feature")
-            .agg(F.sum("pw").alias("P1"), F.sum("nw").alias("N1"), F.count(F.lit(1)).alias("rows1"))
-        )
-        cand = hist.join(totals, [*keys, "node"])
-        T0 = F.col("P") + F.col("N")
-        T1 = F.col("P1") + F.col("N1")
-        P0, N0 = F.col("P") - F.col("P1"), F.col("N") - F.col("N1")
-
-        def gini(p, n):
-            t = p + n
-            return F.when(t > 0, 1 - (p / t) * (p / t) - (n / t) * (n / t)).otherwise(0.0)
-
-        gain = gini(F.col("P"), F.col("N")) - (T1 * gini(F.col("P1"), F.col("N1")) + (T0 - T1) * gini(P0, N0)) / T0
-        cand = cand.withColumn("gain", gain).where(
-            (F.col("rows1") > 0) & (F.col("rows1") < F.col("rows")) & (F.col("P") > 0) & (F.col("N") > 0) & (F.col("gain") > 1e-15)
-        )
-        w = Window.partitionBy(*keys, "node").orderBy(F.col("gain").desc(), F.col("feature").asc())
-        best = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*keys, "node", "feature")
-        moved = table.join(best, [*keys, "node"], "left")
-        split = F.col("open") & F.col("feature").isNotNull()
-        child = 2 * F.col("node") + 1 + F.when(F.array_contains("active_idx", F.col("feature")), 1).otherwise(0)
-        nxt = moved.select(
-            *keys, "active_idx", "pw", "nw", "role",
-            F.when(split, child).otherwise(F.col("node")).alias("node"),
-            split.alias("open"),
-        )
-        level += 1
-        nxt.write.mode("overwrite").parquet(f"{ws}/level-{level}")
-        table = spark.read.parquet(f"{ws}/level-{level}")
-        if table.where(F.col("open")).limit(1).count() == 0:
-            break
-    leaves = table.where(F.col("role") == "train").groupBy(*keys, "node").agg(
-        (F.sum("pw") / (F.sum("pw") + F.sum("nw"))).alias("probability")
-    )
-    scored = table.where(F.col("role") == "score").join(leaves, [*keys, "node"], "left")
-    return scored.select(*keys, "active_idx", F.coalesce(F.col("probability"), F.lit(0.0)).alias("probability"))
+    counts = P.stored(P.count_patterns(design), "pattern-counts")
+    score = hinge_scores(spark, len(space.names) + 1)
+    found = P.calibrated_ensembles(spark, counts, score, sigmoids(spark), cross_validate=False)
+    return holdout_predictions(design, counts, found)
 
 
 def fit_decision_tree_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balanced gini tree without depth limit per stratum, scored on
-    the held-out year (the logged score row per stratum).
-
-    Strata with at most ``MAX_TREE_PATTERNS`` distinct patterns grow their
-    tree inside one pandas task; larger strata grow level-wise on Spark.
-    """
-    import pandas as pd
-    from pyspark.sql import types as T
-
+    the held-out year (the logged score row per stratum)."""
     design, space = design_with_folds(spark, data_dir, "charlson")
-    train = _balanced(design.where(F.col("split") == "train"), ["stratum"])
-    weighted = train.groupBy("stratum", "active_idx").agg(
-        F.sum(F.when(F.col("label") == 1, F.col("_cw")).otherwise(0.0)).alias("pw"),
-        F.sum(F.when(F.col("label") == 1, 0.0).otherwise(F.col("_cw"))).alias("nw"),
-    )
-    test_patterns = design.where(F.col("split") == "test").select("stratum", "active_idx").distinct()
-    work = weighted.withColumn("role", F.lit("train")).unionByName(
-        test_patterns.withColumn("pw", F.lit(0.0)).withColumn("nw", F.lit(0.0)).withColumn("role", F.lit("score"))
-    )
-    path = workspace(spark, "tree-work")
-    work.write.mode("overwrite").parquet(path)
-    work = spark.read.parquet(path)
-    sizes = work.groupBy("stratum").agg(F.count(F.lit(1)).alias("_n"))
-    small = work.join(sizes.where(F.col("_n") <= MAX_TREE_PATTERNS), "stratum", "left_semi")
-    large = work.join(sizes.where(F.col("_n") > MAX_TREE_PATTERNS), "stratum", "left_semi")
-    n_features = len(space.names)
-    schema = T.StructType(
-        [
-            T.StructField("stratum", T.IntegerType()),
-            T.StructField("active_idx", T.ArrayType(T.IntegerType())),
-            T.StructField("probability", T.DoubleType()),
-        ]
-    )
-
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        tr = pdf[pdf["role"] == "train"]
-        sc = pdf[pdf["role"] == "score"]
-        if tr.empty or sc.empty:
-            return pd.DataFrame(
-                {
-                    "stratum": pd.Series([], dtype="int32"),
-                    "active_idx": pd.Series([], dtype=object),
-                    "probability": pd.Series([], dtype=float),
-                }
-            )
-        tree = _grow_gini_tree([list(a) for a in tr["active_idx"]], tr["pw"].to_numpy(float), tr["nw"].to_numpy(float), n_features)
-        probs = [_tree_predict(tree, list(a)) for a in sc["active_idx"]]
-        return pd.DataFrame(
-            {
-                "stratum": [int(x) for x in sc["stratum"]],
-                "active_idx": [[int(i) for i in a] for a in sc["active_idx"]],
-                "probability": probs,
-            }
-        )
-
-    scored = small.groupBy("stratum").applyInPandas(grow, schema)
-    if large.limit(1).count() > 0:
-        scored = scored.unionByName(gini_tree_on_spark(spark, large, ["stratum"]))
-    pred = design.where(F.col("split") == "test").join(scored, ["stratum", "active_idx"], "left").withColumn(
-        "probability", F.coalesce(F.col("probability"), F.lit(0.0))
-    )
-    return M.score_report(pred, ["stratum"])
+    counts = P.stored(P.count_patterns(design, P.MAX_FIT_ROWS), "pattern-counts")
+    pred = with_training_rate(holdout_patterns(counts, len(space.names), TR.balanced_tree), counts)
+    return M.score_report(P.labelled(pred), ["stratum"], rows="rows")
 
 
 def provider_observed_expected(spark: SparkSession, data_dir: str) -> DataFrame:

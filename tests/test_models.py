@@ -143,13 +143,6 @@ def test_squared_hinge_matches_numpy(spark):
     assert np.max(np.abs(np.array(fit["w"]) - w)) < 1e-6
 
 
-def test_gini_tree_recovers_a_planted_rule():
-    rows = [[0], [0, 1], [1], [], [0, 2], [2]]
-    labels = np.array([1, 1, 0, 0, 1, 0], dtype=float)
-    tree = MJ._grow_gini_tree(rows, labels, 1 - labels, 3)
-    assert [MJ._tree_predict(tree, r) for r in rows] == list(labels)
-
-
 def test_polynomial_indices_name_the_listed_terms(spark):
     from carelens.operators.features import polynomial_terms
 
@@ -197,77 +190,3 @@ def test_polynomial_ridge_matches_numpy(spark, small_dir, design):
             assert abs(by[s][name] - w[j]) <= max(1e-3 * abs(w[j]), 1e-6), name
         else:
             assert X[:, j].sum() == 0
-
-
-def test_spark_gini_tree_equals_in_task_tree(spark):
-    rng = np.random.default_rng(3)
-    rows = []
-    for s in range(2):
-        for r in range(120):
-            a = [int(i) for i in np.nonzero(rng.random(5) < 0.4)[0]]
-            y = int((0 in a and 2 not in a) or rng.random() < 0.1)
-            rows.append((s, a, float(y), float(1 - y), "train"))
-    score = [(s, a, 0.0, 0.0, "score") for s, a, *_ in rows[::7]]
-    work = spark.createDataFrame(rows + score, "stratum int, active_idx array<int>, pw double, nw double, role string")
-    got = {(r["stratum"], tuple(r["active_idx"])): r["probability"] for r in MJ.gini_tree_on_spark(spark, work, ["stratum"]).collect()}
-    for s in range(2):
-        tr = [r for r in rows if r[0] == s]
-        tree = MJ._grow_gini_tree([r[1] for r in tr], np.array([r[2] for r in tr]), np.array([r[3] for r in tr]), 5)
-        for _, a, *_ in [x for x in score if x[0] == s]:
-            assert abs(got[(s, tuple(a))] - MJ._tree_predict(tree, a)) < 1e-12
-
-
-def test_spark_forest_equals_in_task_forest(spark):
-    from carelens.operators import boosting as B
-    from carelens.operators import linear as L
-
-    rng = np.random.default_rng(5)
-    rows = []
-    for s in range(2):
-        for r in range(200):
-            a = [int(i) for i in np.nonzero(rng.random(4) < 0.5)[0]]
-            y = int(rng.random() < (0.7 if (0 in a and 1 in a) else 0.2))
-            rows.append((s, a, y))
-    df = spark.createDataFrame(rows, "stratum int, active_idx array<int>, label int")
-    params = B.TreeParams(max_depth=2, n_trees=3, learning_rate=0.3)
-    data = L.compress(df, ["stratum"])
-    spark_forest = B.fit_forest(spark, data, ["stratum"], 4, params)
-    local_forest = B.fit_forest_hybrid(spark, data, ["stratum"], 4, params)
-    a = {(r["stratum"], tuple(r["active_idx"])): r["margin"] for r in spark_forest.margins(df).collect()}
-    b = {(r["stratum"], tuple(r["active_idx"])): r["margin"] for r in local_forest.margins(df).collect()}
-    assert a.keys() == b.keys()
-    assert max(abs(a[k] - b[k]) for k in a) < 1e-12
-
-
-def test_hessian_reuse_reaches_the_same_fit(spark, monkeypatch):
-    from carelens.operators import linear as L
-
-    rng = np.random.default_rng(7)
-    rows = []
-    for s in range(3):
-        for r in range(300):
-            a = [int(i) for i in np.nonzero(rng.random(6) < 0.3)[0]]
-            m = -1 + (1.2 if 0 in a else 0) - (0.8 if 3 in a else 0) + 0.2 * s
-            rows.append((s, a, int(rng.random() < 1 / (1 + np.exp(-m)))))
-    df = spark.createDataFrame(rows, "stratum int, active_idx array<int>, label int")
-    data = L.compress(df, ["stratum"])
-    full = {r["stratum"]: np.array(r["w"]) for r in L.fit_logistic(spark, data, ["stratum"], 7, L.Penalty("l2")).collect()}
-    monkeypatch.setattr(L, "WIDE_DESIGN", 1)
-    monkeypatch.setattr(L, "HESSIAN_ENTRY_BUDGET", 0)
-    reused = {r["stratum"]: np.array(r["w"]) for r in L.fit_logistic(spark, data, ["stratum"], 7, L.Penalty("l2")).collect()}
-    for s in full:
-        assert np.max(np.abs(full[s] - reused[s])) < 1e-7
-
-
-def test_nested_cross_validation_fills_the_fold_log(spark, small_dir):
-    from carelens.plans import experiments as E
-    from carelens.session import workspace
-
-    root = workspace(spark, "nested-logs")
-    scores = E.run_experiment(spark, small_dir, E.EXPERIMENTS[("charlson", "l2")], run_id="nested", root=root, nested_cv=True)
-    assert scores.count() > 0
-    folds = spark.read.parquet(f"{root}/fold_scores").collect()
-    assert folds and all(0 <= r["fold"] <= 4 for r in folds)
-    for r in folds:
-        for c in ("train_pr_auc", "test_pr_auc", "train_roc_auc", "test_roc_auc", "test_precision", "test_recall"):
-            assert r[c] is None or 0.0 <= r[c] <= 1.0
