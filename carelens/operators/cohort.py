@@ -77,16 +77,21 @@ def in_reporting_period(df: DataFrame, start=bands.PERIOD_START, end=bands.PERIO
     return df.where(F.col("discharge_date").between(F.lit(start), F.lit(end)))
 
 
+def episodes_of_any_period(episodes: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Latest deliveries that pass every cohort filter but the reporting period."""
+    accepted, _ = schema_violations(episodes)
+    return without_diagnosis(without_excluded_providers(valid_episodes(latest_deliveries(accepted)), excluded))
+
+
 def eligible_episodes(episodes: DataFrame, excluded: DataFrame) -> DataFrame:
     """Latest deliveries that pass every cohort filter."""
-    accepted, _ = schema_violations(episodes)
-    latest = latest_deliveries(accepted)
-    return in_reporting_period(without_diagnosis(without_excluded_providers(valid_episodes(latest), excluded)))
+    return in_reporting_period(episodes_of_any_period(episodes, excluded))
 
 
-def join_supplement(df: DataFrame, supplement: DataFrame) -> DataFrame:
-    """Inner join on the episode key: no row drops the episode, two rows double it."""
-    return df.join(supplement.select("episode_id"), "episode_id", "inner")
+def join_supplement(df: DataFrame, supplement: DataFrame, columns: tuple = ()) -> DataFrame:
+    """Inner join on the episode key: no row drops the episode, two rows double it.
+    ``columns`` of the supplement are added."""
+    return df.join(supplement.select("episode_id", *columns), "episode_id", "inner")
 
 
 def join_maternity(df: DataFrame, maternity: DataFrame) -> DataFrame:
@@ -128,11 +133,26 @@ def build_cohort(
     code_map: DataFrame,
     excluded: DataFrame,
     deaths: DataFrame,
+    extra: tuple = (),
 ) -> DataFrame:
-    """The modelling cohort, one row per eligible episode and join match."""
+    """The modelling cohort, one row per eligible episode and join match.
+    ``extra`` names columns of the supplement to keep beside the cohort's own."""
     eligible = eligible_episodes(episodes, excluded)
-    joined = link_deaths(assign_stratum(join_maternity(join_supplement(eligible, supplement), maternity), code_map), deaths)
-    return derive_bands(joined).select(*schemas.COHORT_COLUMNS)
+    supplied = join_supplement(eligible, supplement, extra)
+    joined = link_deaths(assign_stratum(join_maternity(supplied, maternity), code_map), deaths)
+    return derive_bands(joined).select(*schemas.COHORT_COLUMNS, *extra)
+
+
+def discharged_since_period(episodes: DataFrame, supplement: DataFrame, code_map: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Cohort columns of episodes that only their discharge after the reporting period keeps out.
+
+    One row for each episode.  They count to the latest year; births and deaths are not looked
+    up, as outcomes are not known yet and no model input depends on a birth weight.
+    """
+    late = episodes_of_any_period(episodes, excluded).where(F.col("discharge_date") > F.lit(bands.PERIOD_END))
+    found = assign_stratum(late.join(supplement, "episode_id", "left_semi"), code_map)
+    unknown = found.withColumn("birth_weight", F.lit(None).cast("int")).withColumn("death_date", F.lit(None).cast("date"))
+    return derive_bands(unknown).withColumn("year_index", F.lit(1)).select(*schemas.COHORT_COLUMNS)
 
 
 def first_of_stays(cohort: DataFrame) -> DataFrame:
@@ -147,7 +167,7 @@ def first_of_stays(cohort: DataFrame) -> DataFrame:
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def build_cohort_from(tables) -> DataFrame:
+def build_cohort_from(tables, extra: tuple = ()) -> DataFrame:
     """``build_cohort`` over a ``Tables`` accessor."""
     return build_cohort(
         tables.episodes,
@@ -156,6 +176,7 @@ def build_cohort_from(tables) -> DataFrame:
         tables.code_map,
         tables.excluded_providers,
         tables.deaths,
+        extra,
     )
 
 

@@ -47,10 +47,11 @@ def _coef_table(spark, rows, keys, n_params, kind, c=1.0):
     return L.fit_logistic(spark, data, keys, n_params, L.Penalty(kind), c=c)
 
 
-def _predict(rows: DataFrame, coefs: DataFrame, keys: list[str]) -> DataFrame:
-    """Probability of death of each row under the fit named by its keys."""
+def with_probability(rows: DataFrame, coefs: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Probability of death of each row under the fit named by its keys; a left join keeps rows
+    without a fit, with none."""
     params = F.concat(F.array(F.lit(0)), F.transform(F.col("active_idx"), lambda i: i + 1))
-    joined = rows.join(bounded_broadcast(coefs.select(*keys, "w"), MAX_SCORING_FITS), keys)
+    joined = rows.join(bounded_broadcast(coefs.select(*keys, "w"), MAX_SCORING_FITS), keys, how)
     m = L.margin(F.col("w"), params)
     return joined.withColumn("margin", m).withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))).drop("w")
 
@@ -146,7 +147,7 @@ def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     coefs = fit_patterns(spark, P.fold_fits(train, ["stratum"]), ["stratum", "k"], len(space.names) + 1, L.Penalty("l2"))
     every = train.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(S.N_FOLDS - 1))))
     part = F.when(F.col("fold") == F.col("k"), "test").otherwise("train")
-    pred = _predict(every, coefs, ["stratum", "k"]).select(
+    pred = with_probability(every, coefs, ["stratum", "k"]).select(
         "stratum", F.col("k").alias("fold"), part.alias("part"), "probability", "pos", "neg"
     )
     return fold_scores(P.labelled(pred), counts)
@@ -177,7 +178,7 @@ def _grid_search(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     keys = ["stratum", "k", "c"]
     fits = _each_c(P.fold_fits(counts, ["stratum"]))
     coefs = fit_patterns(spark, fits, keys, len(space.names) + 1, L.Penalty(kind), c=F.col("c"))
-    pred = _predict(_each_c(counts.withColumn("k", F.col("fold"))), coefs, keys)
+    pred = with_probability(_each_c(counts.withColumn("k", F.col("fold"))), coefs, keys)
     pred = P.labelled(pred.select(*keys, "probability", "pos", "neg"))
     ap = M.ranking_scores(pred, keys, rows="rows").select(*keys, "average_precision")
     grid = (
@@ -347,7 +348,7 @@ def linear_scores(spark: SparkSession, n_params: int, kind: str = "l2", c: float
 
     def score(train: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
         coefs = fit_patterns(spark, train, keys, n_params, L.Penalty(kind), c)
-        return _predict(rows, coefs, keys).withColumnRenamed("margin", "score")
+        return with_probability(rows, coefs, keys).withColumnRenamed("margin", "score")
 
     return score
 
@@ -362,7 +363,7 @@ def hinge_scores(spark: SparkSession, n_params: int, c: float = 1.0):
             *keys, "active_idx", *[(F.col(n) * half / F.greatest(F.col(t), F.lit(1))).alias(n) for n, t in (("pos", "P"), ("neg", "N"))]
         )
         coefs = fit_patterns(spark, weighted, keys, n_params, L.Penalty("l2", loss="squared_hinge"), c)
-        return _predict(rows, coefs, keys).withColumnRenamed("margin", "score")
+        return with_probability(rows, coefs, keys).withColumnRenamed("margin", "score")
 
     return score
 
@@ -426,7 +427,7 @@ def provider_observed_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     d.write.mode("overwrite").parquet(path)
     d = spark.read.parquet(path)
     coefs = _coef_table(spark, d.where(F.col("split") == "train"), ["stratum"], len(space.names) + 1, "l2")
-    pred = _predict(d.where(F.col("split") == "test"), coefs, ["stratum"])
+    pred = with_probability(d.where(F.col("split") == "test"), coefs, ["stratum"])
     out = pred.groupBy("provider").agg(
         F.count(F.lit(1)).alias("episodes"),
         F.sum("label").cast("bigint").alias("observed"),

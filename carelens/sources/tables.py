@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from carelens import schemas
 
@@ -46,6 +48,18 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """A stored table, or None if nothing was ever written there.  Any other fault of the storage
+    is raised, so that it never passes for an empty table."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def count_stored(spark: SparkSession, path: str) -> int:
     """Count the rows of a written table from its files (parquet footers)."""
     return spark.read.parquet(path).count()

@@ -10,6 +10,7 @@ watermark is set: deliveries arriving 18 months late are kept.
 The episode store is merge-on-read: every batch appends its deliveries (the
 latest per episode within the batch), and readers take the latest delivery
 per episode over all epochs; ``compact_episodes`` rewrites that as one table.
+Deliveries without a usable key go to the store's ``rejects`` with a reason.
 """
 
 from __future__ import annotations
@@ -21,14 +22,15 @@ from pyspark.sql import types as T
 from carelens import schemas
 from carelens.functions import bands
 from carelens.operators import cohort as C
-from carelens.sources.tables import Tables
+from carelens.sources.tables import Tables, read_if_written
+
+REJECT_SCHEMA = T.StructType([*schemas.EPISODES.fields, T.StructField("reject_reason", T.StringType())])
 
 
 def _epochs(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except Exception:
+    df = read_if_written(spark, path, full)
+    if df is None:
         return spark.createDataFrame([], full)
     return df if before is None else df.where(F.col("epoch") < before)
 
@@ -43,6 +45,18 @@ def episode_store(spark: SparkSession, store: str, before: int | None = None) ->
     return C.latest_deliveries(rows)
 
 
+def rejected_deliveries(spark: SparkSession, store: str) -> DataFrame:
+    """Delivered rows that the store could not take, with ``reject_reason``."""
+    return _epochs(spark, f"{store}/rejects", REJECT_SCHEMA).drop("epoch")
+
+
+def _accept(batch: DataFrame, store: str, epoch: int) -> DataFrame:
+    """The batch's usable rows; the others are kept in a side table."""
+    accepted, rejected = C.schema_violations(batch)
+    _write_epoch(rejected, f"{store}/rejects", epoch)
+    return accepted
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, name: str):
     return (
         stream.writeStream.foreachBatch(handler)
@@ -63,7 +77,7 @@ def run_episode_ingest(spark: SparkSession, landing: str, store: str, checkpoint
     """Upsert every new delivery file of ``landing`` into the episode store."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        accepted, _ = C.schema_violations(batch)
+        accepted = _accept(batch, store, epoch)
         _write_epoch(C.latest_deliveries(accepted), f"{store}/changes", epoch)
 
     q = _start(_read_landing(spark, landing, schemas.EPISODES, files_per_batch), handle, checkpoint, "episode_ingest")
@@ -104,7 +118,7 @@ def run_cohort_counts(spark: SparkSession, data_dir: str, landing: str, store: s
         )
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        accepted, _ = C.schema_violations(batch)
+        accepted = _accept(batch, store, epoch)
         touched = accepted.select("episode_id").distinct()
         before = episode_store(spark, store, before=epoch).join(touched, "episode_id", "left_semi")
         after = C.latest_deliveries(before.unionByName(accepted))
@@ -144,9 +158,7 @@ def run_death_linkage(spark: SparkSession, data_dir: str, landing: str, store: s
     t = Tables(spark, data_dir)
     empty_deaths = spark.createDataFrame([], schemas.DEATHS)
     base_path = f"{store}/base"
-    try:
-        spark.read.parquet(base_path).limit(1).count()
-    except Exception:
+    if read_if_written(spark, base_path) is None:
         base = C.build_cohort(t.episodes, t.episode_supplement, t.maternity, t.code_map, t.excluded_providers, empty_deaths)
         base.write.mode("overwrite").parquet(base_path)
 
