@@ -1,12 +1,14 @@
 """Score documents by cross-entropy difference.
 
 Two word-pair models, one of a target corpus and one of the whole corpus, are counted over all
-texts. They share one vocabulary, one list of pairs and one way of smoothing, so a document's
-mean loss under the one less that under the other tells how much it reads like the target,
-and not how rare its words are.
-
-A word belongs to the vocabulary, and a pair to the models, if it makes up a least share of
-all words of the corpus. That bounds both by the inverse of the share, at any corpus size.
+texts. Every word and every pair of words that occurs is kept. Both models rest on one smoothed
+model of all texts, so a document's mean loss under the one less that under the other tells how
+much it reads like the target, and not how rare its words are. A document's own words are taken
+out of the counts before it is scored; else it would be the only evidence of its rare pairs.
+
+No task sees all counts. Texts are dealt into chunks, and the range of hashes into buckets. Each
+chunk sends the counts of its distinct words and pairs to their buckets, gets the corpus-wide
+counts of the same ones back, and scores its texts with them.
 """
 
 from __future__ import annotations
@@ -16,60 +18,107 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.text import ASCII_SIGNS, pieces, stored, text_of, words_of
+from carelens.llm.text import ASCII_SIGNS, pieces, runs_of, stored, text_of, words_of
 from carelens.operators.joins import bounded_broadcast
 
-#: Least share of all words, for words (100,000 at most) and for pairs (500,000 at most).
-WORD_SHARE, PAIR_SHARE = 1e-5, 2e-6
+#: Bytes of text in a chunk, about.
+CHUNK_BYTES = 6 << 20
+
+#: Weight of pairs against single words, and of a model's own counts against the shared model.
+SEEN_WEIGHT = 0.6
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes first, then their second ones: small or sorted numbers compress well."""
+    return numbers.astype("<i8").view("u1").reshape(-1, 8).T.tobytes()
 
-#: Weight of the pair model; the rest goes to single words.
-PAIR_WEIGHT = 0.6
 
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(x, "u1").reshape(8, -1).T.copy().view("<i8").ravel() for x in column.to_pylist()]
 
-def _counted(batches, keys_of, width: int):
-    """Sum up a task's keys with their target marks; all in ``width`` columns of a sorted table."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def merge():
-        keys, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+def _keys(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words (even) and then of all pairs (odd), the words of each text, and where each pair's second word stands."""
+    words, pairs, counts, second, done = [], [], [], [], 0
+    for batch in pieces(texts.select(["text"]).to_batches()):
+        found = words_of(batch.column("text"), ASCII_SIGNS, lower=True)
+        hashes = found.hashes()
+        runs, first = runs_of(hashes, found.first, 2)
+        words.append(hashes & ~np.uint64(1))
+        pairs.append(runs | np.uint64(1))
+        counts.append(found.counts)
+        second.append(first + done + 1)
+        done += len(hashes)
+    return np.concatenate(words + pairs), np.concatenate(counts), np.concatenate(second)
+
+
+def _count(bits: int):
+    """Counts of a chunk's distinct keys, a row for each bucket of keys with equal first ``bits``."""
+
+    def count(texts: pa.Table) -> pa.Table:
+        keys, n, second = _keys(texts)
+        target = np.repeat(texts.column("target").to_numpy(), n)
         found, place = np.unique(keys, return_inverse=True)
-        held[:] = [(found, np.stack([np.bincount(place, counts[:, k], len(found)) for k in range(width)], 1))]
-
-    for batch in pieces(batches):
-        keys, target = keys_of(batch)
-        held.append((keys, np.stack((np.ones(len(keys)), target), 1)))
-        if len(held) > 8:
-            merge()
-    if held:
-        merge()
-        keys, counts = held[0]
-        for start in range(0, len(keys), 1 << 18):
-            part = slice(start, start + (1 << 18))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[part].view(np.int64)), *(pa.array(counts[part, k].astype(np.int64)) for k in range(width))],
-                ["key", "everywhere", "target"],
-            )
-
-
-def _ids(batch: pa.RecordBatch, vocabulary: np.ndarray):
-    """Numbers of a batch's words, the last for all words outside the vocabulary, and of their texts."""
-    words = words_of(batch.column("text"), ASCII_SIGNS, lower=True)
-    hashes = words.hashes()
-    place = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
-    known = vocabulary[place] == hashes if len(vocabulary) else np.zeros(len(hashes), bool)
-    return np.where(known, place, len(vocabulary)).astype(np.uint64), np.repeat(np.arange(batch.num_rows), words.counts), words
-
-
-def _pairs(ids: np.ndarray, text: np.ndarray):
-    """Keys of consecutive words of one text, and where each pair's second word stands."""
-    second = np.flatnonzero(text[1:] == text[:-1]) + 1
-    return (ids[second - 1] << np.uint64(32)) | ids[second], second
-
-
-def score_against(
-    docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-    word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE,
-) -> DataFrame:
+        counts = np.bincount(place, minlength=len(found)), np.bincount(place, np.concatenate((target, target[second])), len(found))
+        edges = [*np.searchsorted(found, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)), len(found)]
+        chunk = texts.column("chunk")[0].as_py()
+        rows = [(chunk, k, *(_packed(x[a:b]) for x in (found.view(np.int64), *counts))) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+        columns = zip(*rows) if rows else [[]] * 5
+        kinds = pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()
+        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], ["chunk", "bucket", "keys", "everywhere", "target"])
+
+    return count
+
+
+def _total(counts: pa.Table) -> pa.Table:
+    """Sums over all chunks for the keys of each row, in their order; the first row also has the bucket's words."""
+    keys = _unpacked(counts.column("keys"))
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = [np.bincount(place, np.concatenate(_unpacked(counts.column(c)))).astype(np.int64) for c in ("everywhere", "target")]
+    word = found & 1 == 0
+    ends = np.cumsum([len(k) for k in keys])
+    answers = [pa.array([_packed(x[part]) for part in np.split(place, ends[:-1])], pa.binary()) for x in sums]
+    rest = [0] * (len(keys) - 1)
+    words = [pa.array([int(x), *rest], pa.int64()) for x in (word.sum(), *(s[word].sum() for s in sums))]
+    return pa.table([counts.column("chunk"), counts.column("bucket"), *answers, *words], ["chunk", "bucket", "everywhere", "target", "distinct", "words", "target_words"])
+
+
+def _score(distinct: int, total: int, total_target: int):
+    """Losses of a chunk's texts by the sums for its keys."""
+
+    def score(texts: pa.Table, sums: pa.Table) -> pa.Table:
+        keys, n, second = _keys(texts)
+        sums = sums.sort_by("bucket")  # buckets are ranges of keys: the sums now stand in the order of the keys
+        text = np.repeat(np.arange(len(n)), n)
+        marked = texts.column("target").to_numpy()
+        place = np.unique(keys, return_inverse=True)[1]
+        _, same, times = np.unique((np.concatenate((text, text[second])) << 32) | place, return_inverse=True, return_counts=True)
+        own = times[same]  # how often the text itself has the word or pair
+        shared, losses = None, []
+        for column, whole, held in (("everywhere", total, np.ones_like(marked)), ("target", total_target, marked)):
+            counted = np.concatenate([np.zeros(0, np.int64), *_unpacked(sums.column(column))])[place]
+            counted[: len(text)] -= own[: len(text)] * held[text]
+            counted[len(text) :] -= own[len(text) :] * held[text[second]]
+            single, pair = counted[: len(text)], counted[len(text) :]
+            others = (whole - n * held)[text]
+            seen = single / np.maximum(others, 1)
+            follows = SEEN_WEIGHT * pair / np.maximum(single[second - 1], 1)
+            if shared is None:  # of all texts, with one more of each word
+                shared = (single + 1) / (others + distinct)
+                shared[second] = follows + (1 - SEEN_WEIGHT) * shared[second]
+            seen[second] = follows + (1 - SEEN_WEIGHT) * seen[second]
+            loss = -np.log2(SEEN_WEIGHT * seen + (1 - SEEN_WEIGHT) * shared)
+            losses.append(np.bincount(text, loss, len(n)) / np.maximum(n, 1))
+        corpus, target = losses
+        return pa.table(
+            [texts.column("id"), pa.array(n, pa.int64()), *(pa.array(x, mask=n == 0) for x in (target, corpus, target - corpus))],
+            ["id", "n_words", "target_loss", "corpus_loss", "difference"],
+        )
+
+    return score
+
+
+def score_against(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Mean loss a word of every text under a target model and a model of all texts, in bits.
 
     ``target_ids`` has the ids of the target texts. Returns the id, ``n_words``,
@@ -77,68 +126,24 @@ def score_against(
     more like the target). All texts are counted and scored whole.
 
     A null or empty text has no words and null losses. Repeated rows count each time, repeated
-    target ids once. Without any target text both models are smoothed alike. Other columns are
-    not read.
+    target ids once. Without any target text the target model is the shared one alone. Other
+    columns are not read.
     """
-    session = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = size // CHUNK_BYTES + 1
     chosen = stored(target_ids.select(F.col(id_column).alias("id")).where("id is not null").distinct(), "target-ids")
-    marked = texts.join(bounded_broadcast(chosen).withColumn("target", F.lit(1)), "id", "left").select("text", F.coalesce("target", F.lit(0)).alias("target"))
-
-    def words(batches):
-        def keys(batch):
-            found = words_of(batch.column("text"), ASCII_SIGNS, lower=True)
-            return found.hashes(), np.repeat(batch.column("target").to_numpy(), found.counts)
-
-        return _counted(batches, keys, 2)
-
-    columns = "key long, everywhere long, target long"
-    sums = lambda counted: counted.groupBy("key").agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target"))
-    word_counts = stored(sums(marked.mapInArrow(words, columns)), "word-counts")
-    total, total_target = (n or 0 for n in word_counts.agg(F.sum("everywhere"), F.sum("target")).first())
-    common = word_counts.where(F.col("everywhere") >= word_share * total).toArrow()  # 1 / word_share rows at most
-    hashes = common.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    vocabulary = hashes[order]
-    singles = np.stack([common.column(c).to_numpy()[order] for c in ("everywhere", "target")]).astype(float)
-    singles = np.hstack((singles, np.array([[total], [total_target]]) - singles.sum(axis=1, keepdims=True)))
-
-    def pairs(batches):
-        def keys(batch):
-            ids, text, _ = _ids(batch, vocabulary)
-            found, second = _pairs(ids, text)
-            return found, batch.column("target").to_numpy()[text[second]]
-
-        return _counted(batches, keys, 2)
-
-    pair_counts = sums(marked.mapInArrow(pairs, columns)).where(F.col("everywhere") >= pair_share * total)
-    kept = stored(pair_counts, "pair-counts").orderBy("key").toArrow()  # 1 / pair_share rows at most
-    pair_keys = kept.column("key").to_numpy().view(np.uint64)
-    seen = np.stack([kept.column(c).to_numpy() for c in ("everywhere", "target")]).astype(float)
-    # Both models alike: one more of each word, and pairs mixed with single words.
-    single = (singles + 1) / (singles + 1).sum(axis=1, keepdims=True)
-    before, after = (pair_keys >> np.uint64(32)).astype(int), (pair_keys & np.uint64(0xFFFFFFFF)).astype(int)
-    pair = PAIR_WEIGHT * seen / np.maximum(singles[:, before], 1) + (1 - PAIR_WEIGHT) * single[:, after]
-    model = session.sparkContext.broadcast((vocabulary, pair_keys, -np.log2(single).astype("f4"), -np.log2(pair).astype("f4")))
-
-    def score(batches):
-        vocabulary, pair_keys, single, pair = model.value
-        for batch in pieces(batches):
-            ids, text, words = _ids(batch, vocabulary)
-            found, second = _pairs(ids, text)
-            losses = single[:, ids.astype(int)].astype(float)
-            losses[:, second] -= np.log2(1 - PAIR_WEIGHT)  # an unknown pair has the single word's part alone
-            if len(pair_keys):
-                place = np.minimum(np.searchsorted(pair_keys, found), len(pair_keys) - 1)
-                known = pair_keys[place] == found
-                losses[:, second[known]] = pair[:, place[known]]
-            n = words.counts
-            corpus, target = (np.bincount(text, row, batch.num_rows) / np.maximum(n, 1) for row in losses)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n, pa.int64()), *(pa.array(x, mask=n == 0) for x in (target, corpus, target - corpus))],
-                ["id", "n_words", "target_loss", "corpus_loss", "difference"],
-            )
-
+    dealt = texts.join(bounded_broadcast(chosen).withColumn("target", F.lit(1)), "id", "left").select(
+        "id", "text", F.coalesce("target", F.lit(0)).alias("target"), F.pmod(F.xxhash64("id", "text"), F.lit(chunks)).alias("chunk")
+    )
+    counts = dealt.groupBy("chunk").applyInArrow(
+        _count(max(3, chunks.bit_length())), "chunk long, bucket long, keys binary, everywhere binary, target binary"
+    )
+    answers = "chunk long, bucket long, everywhere binary, target binary, distinct long, words long, target_words long"
+    sums = stored(counts.groupBy("bucket").applyInArrow(_total, answers), "word-counts")
+    of_all = (n or 0 for n in sums.agg(F.sum("distinct"), F.sum("words"), F.sum("target_words")).first())
     id_type = texts.schema["id"].dataType.simpleString()
-    scored = texts.mapInArrow(score, f"id {id_type}, n_words long, target_loss double, corpus_loss double, difference double")
+    scored = dealt.groupBy("chunk").cogroup(sums.select("chunk", "bucket", "everywhere", "target").groupBy("chunk")).applyInArrow(
+        _score(*of_all), f"id {id_type}, n_words long, target_loss double, corpus_loss double, difference double"
+    )
     return scored.withColumnRenamed("id", id_column)

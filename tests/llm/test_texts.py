@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from carelens.llm import quality_model
+from carelens.llm import lm_scoring, quality_model
 from carelens.llm.licenses import PASSAGES, license_report, scan_licenses
 from carelens.llm.lm_scoring import score_against
 from carelens.llm.quality_rules import judge_quality, measure
@@ -88,7 +89,37 @@ def test_quality_of_texts_not_seen(spark):
 def test_losses_tell_target_from_rest(spark):
     rows = [(k, prose(k, 100) if k % 2 else prose(k, 100).replace("1", "7")) for k in range(60)]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
-    scored = score_against(docs, docs.where("doc_id % 2 = 1 and doc_id < 40").select("doc_id"), word_share=1e-4, pair_share=1e-3).collect()
+    scored = score_against(docs, docs.where("doc_id % 2 = 1 and doc_id < 40").select("doc_id")).collect()
     assert max(r.difference for r in scored if r.doc_id % 2) < min(r.difference for r in scored if r.doc_id % 2 == 0)
     alike = score_against(docs, docs.select("doc_id")).collect()
     assert all(abs(r.difference) < 1e-9 for r in alike)
+
+
+def test_losses_use_every_word_and_pair(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "CHUNK_BYTES", 20_000)  # several chunks
+    texts = [prose(k, 300) for k in range(60)]
+    # Two words, and a pair of them, that only two texts in the target and two others have.
+    texts[0] += " rareone raretwo"
+    texts[1] += " rareone raretwo"
+    texts[2] += " oddone oddtwo"
+    texts[3] += " oddone oddtwo"
+    target = {k for k in range(60) if k % 3 == 0 or k == 1}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    scored = {r.doc_id: r for r in score_against(docs, docs.where(F.col("doc_id").isin(*target)).select("doc_id")).collect()}
+    words = [re.sub(r"[^a-z0-9 ]", "", t).split() for t in texts]
+    singles, pairs = [Counter(w) for w in words], [Counter(zip(w, w[1:])) for w in words]
+    distinct = len(set().union(*words))
+    for k in (0, 1, 2, 3, 40):
+        total = [0.0, 0.0]
+        others = [[j for j in range(60) if j != k and (j in target or not only)] for only in (True, False)]
+        single = [sum((singles[j] for j in own), Counter()) for own in others]
+        pair = [sum((pairs[j] for j in own), Counter()) for own in others]
+        for before, word in zip([None, *words[k]], words[k]):
+            shared = (single[1][word] + 1) / (single[1].total() + distinct)
+            seen = [s[word] / s.total() for s in single]
+            if before:
+                follows = [p[before, word] / max(s[before], 1) for s, p in zip(single, pair)]
+                seen = [0.6 * f + 0.4 * x for f, x in zip(follows, seen)]
+                shared = 0.6 * follows[1] + 0.4 * shared
+            total = [t - math.log2(0.6 * x + 0.4 * shared) for t, x in zip(total, seen)]
+        assert np.allclose([scored[k].target_loss, scored[k].corpus_loss], np.array(total) / len(words[k]))
