@@ -105,10 +105,15 @@ def mixing_plan(
 
 def mix(
     docs: DataFrame, shares: dict[str | None, int] | None = None,
-    id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
+    id_column: str = "doc_id", source_column: str = "source", text_column: str = "text", slot_column: str | None = None,
 ) -> DataFrame:
-    """``docs`` with the same rows and columns in the order of ``mixing_plan``; written files keep it."""
+    """``docs`` with the same rows and columns in the order of ``mixing_plan``.
+
+    Readers of written files may take them in another order; ``slot_column`` names a column to
+    add that keeps each row's slot.
+    """
     size = F.greatest(F.octet_length(text_of(text_column)), F.lit(1))
     keys = docs.select(F.col(source_column).alias("source"), F.xxhash64(id_column).alias("key"), size.alias("size"), F.struct("*").alias("row"))
     slotted = _slotted(keys, shares, F.col("source"), F.col("key"), F.col("size"))
-    return slotted.orderBy("slot", "key").select("row.*")
+    kept = [F.col("slot").alias(slot_column)] if slot_column else []
+    return slotted.orderBy("slot", "key").select("row.*", *kept)

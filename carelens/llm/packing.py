@@ -33,6 +33,9 @@ WINDOW_TOKENS = 1024
 #: Ends each document.
 END_TOKEN = 0
 
+#: Slots of a mix whose texts are packed together.
+SLOTS_PER_RANGE = 256
+
 #: Rounds of the least-squares fit.
 ROUNDS = 8
 
@@ -169,3 +172,53 @@ def pack(
     before = counts.select("length", "task", F.coalesce(F.sum("n").over(tasks_before), F.lit(0)).alias("before"))
     placed = cut.join(bounded_broadcast(before), ["length", "task"]).withColumn("place", place("length", F.col("before") + F.col("rank")))
     return placed.select(F.col("id").alias(id_column), "start", "length", "ids_crc32", "doc_tokens", "place.*")
+
+
+def _pack_range(window: int):
+    def packed(rows: pa.Table) -> pa.Table:
+        length, slot = rows.column("length").to_numpy(), rows.column("slot").to_numpy()
+        order = np.lexsort((slot, length))
+        values, first = np.unique(length[order], return_index=True)
+        free = dict(zip(values.tolist(), first.tolist()))
+        sequence, offsets, leads, done = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64), [], 0
+        for lengths, n in plan_windows(Counter(length.tolist()), window):
+            offset = 0
+            for x in lengths:
+                own = order[free[x] : free[x] + n]
+                free[x] += n
+                sequence[own], offsets[own] = np.arange(done, done + n), offset
+                offset += x
+                if x == max(lengths):
+                    lead = slot[own]
+            leads.append(lead)
+            done += n
+        number = np.empty(done, np.int64)
+        number[np.argsort(np.concatenate(leads), kind="stable")] = np.arange(done)  # by the slot of the longest piece
+        return rows.drop_columns("slot").append_column("sequence", pa.array(number[sequence])).append_column("offset", pa.array(offsets))
+
+    return packed
+
+
+def pack_mixed(
+    docs: DataFrame, vocabulary: bytes, slot_column: str, window: int = WINDOW_TOKENS, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Like ``pack``, with sequences numbered in the order of a mix.
+
+    ``slot_column`` has each text's slot. Texts of a range of slots are packed together, so
+    every run of sequences has its sources in the proportions of the mix.
+    """
+    texts = docs.select(F.struct(F.col(id_column).alias("id"), F.col(slot_column).cast("long").alias("slot")).alias("id"), text_of(text_column).alias("text"))
+    id_type = docs.schema[id_column].dataType.simpleString()
+    pieces_of = "start long, length long, ids_crc32 long, doc_tokens long"
+    cut = texts.mapInArrow(_cut(vocabulary, window), f"id struct<id: {id_type}, slot: long>, {pieces_of}, rank long, task long")
+    ranged = cut.select("id.*", "start", "length", "ids_crc32", "doc_tokens", F.expr(f"id.slot div {SLOTS_PER_RANGE}").alias("range"))
+    packed = ranged.groupBy("range").applyInArrow(
+        _pack_range(window), f"id {id_type}, {pieces_of}, range long, sequence long, offset long"
+    )
+    packed = stored(packed, "packed-ranges")
+    sizes = packed.groupBy("range").agg((F.max("sequence") + 1).alias("n"))  # a row for each range
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = bounded_broadcast(sizes.select("range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    return packed.join(before, "range").select(
+        F.col("id").alias(id_column), "start", "length", "ids_crc32", "doc_tokens", (F.col("before") + F.col("sequence")).alias("sequence_id"), "offset"
+    )

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in stages.
 
 Each stage takes the documents that the one before kept, as rows with the columns of
-``documents``; the last returns the pieces of the packed sequences.
+``documents``. The source mix adds each document's slot; the last stage returns the pieces of
+the packed sequences.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelens.llm.exact_dedup import find_copies
 from carelens.llm.mixing import mix
-from carelens.llm.packing import pack, read_vocabulary
+from carelens.llm.packing import pack_mixed, read_vocabulary
 from carelens.llm.quality_model import quality_of
 from carelens.llm.queries import QUALITY_THRESHOLD, quality_model
 from carelens.llm.simhash import near_duplicates
@@ -42,13 +43,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, in an order that keeps every source close to its weight."""
-    return mix(docs)
+    """All documents, each with its slot in an order that keeps every source close to its weight."""
+    return mix(docs, slot_column="mixed_slot")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' tokens in sequences of one window at most."""
-    return pack(docs, read_vocabulary())
+    """The documents' tokens in sequences of one window at most, numbered in the order of the mix."""
+    return pack_mixed(docs, read_vocabulary(), "mixed_slot")
 
 
 STAGES = [

@@ -9,6 +9,8 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
+from carelens.llm import mixing, packing
 from carelens.llm.mixing import mixing_plan, schedule
 from carelens.llm.packing import encoding, pack, plan_windows, read_vocabulary
 from carelens.llm.token_ledger import commit_batch, deleted, inserted, revised, token_counts, totals
@@ -107,3 +109,22 @@ def test_totals_follow_changes_once(spark):
     left = docs.where("doc_id % 2 = 1 and doc_id != 3").unionByName(cut)
     tokens = sum(r.tokens for r in counts(left).collect())
     assert [tuple(r) for r in totals(spark, path).collect()] == [("a", "en", "v1", 10, tokens)]
+
+
+def test_packed_sequences_keep_the_source_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(packing, "SLOTS_PER_RANGE", 10)
+    # As much text from long documents as from short ones.
+    rows = [(k, prose(k, 6000), "long") for k in range(40)] + [(k, prose(k, 150), "short") for k in range(40, 1640)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string").repartition(4)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").repartition(3)  # read again in any order
+    packed = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    assert sum(r.length for r in packed) == sum(r.doc_tokens for r in packed if r.start == 0)
+    ends, last = defaultdict(int), max(r.sequence_id for r in packed)
+    for r in packed:
+        ends[r.sequence_id] += r.length
+    assert sorted(ends) == list(range(last + 1)) and max(ends.values()) <= 1024
+    shares = np.zeros((5, 2))
+    for r in packed:
+        shares[r.sequence_id * 5 // (last + 1), int(r.doc_id < 40)] += r.length
+    assert np.all(np.abs(shares[:, 1] / shares.sum(axis=1) - 0.5) < 0.15), shares
