@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.llm.byte_pairs import decoded, with_ids
 from carelens.llm.exact_dedup import find_copies
 from carelens.llm.licenses import license_report, scan_licenses
 from carelens.llm.lm_scoring import score_against
+from carelens.llm.merkle import build_manifest, digest_of, folded
 from carelens.llm.mixing import mixing_plan
 from carelens.llm.packing import pack, read_vocabulary
 from carelens.llm.quality_model import LineModel, fit_on, quality_of
 from carelens.llm.quality_rules import judge_quality
 from carelens.llm.simhash import near_duplicates
 from carelens.llm.warc import read_pages, write_archives
+from carelens.llm.whitening import whitened
 from carelens.session import workspace
 from carelens.sources.tables import read_table
 
@@ -94,3 +97,33 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = workspace(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), path)
     return read_pages(spark, path).drop("payload")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' place in a Merkle manifest, a tree for each language, and whether changed rows are found out.
+
+    Every seventh document, by a checksum of its id, is checked with a wrong length.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    row = lambda length: digest_of(F.col("doc_id"), F.col("source"), F.col("lang"), length, F.col("text"))
+    leaf, wrong = row(F.col("n_chars")), row(F.col("n_chars") + 1)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, wrong).otherwise(leaf)
+    checked = folded(build_manifest(docs, leaf, F.col("lang"), F.col("doc_id"), changed))
+    return checked.withColumnRenamed("id", "doc_id").withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading axes of their spread, at unit variance."""
+    return whitened(read_table(spark, data_dir, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    ranks = read_vocabulary("byte_bpe_multi_50k.tiktoken")
+    ids = with_ids(read_table(spark, data_dir, "documents"), ranks)
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(decoded("ids", ranks), 256).alias("decoded_sha256"),
+    )
