@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from carelens.llm.text import pieces, text_of
 
 #: Texts are encoded in pieces of about this many bytes: the larger, the fewer words repeat.
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 6 << 20
 
 #: Ranks that one bitmap covers.
 BITS = 256
@@ -169,7 +169,8 @@ def words_of(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     offsets, data = _parts(texts)
     letters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     n = len(letters)
-    place = np.concatenate(([0], np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))))  # in the bytes
+    width = sum((letters > limit).view(np.int8) for limit in (0x7F, 0x7FF, 0xFFFF)) + np.int8(1)
+    place = np.concatenate((np.zeros(1, np.int32), np.cumsum(width, dtype=np.int32)))  # in the bytes
     first = np.zeros(n + 4, bool)
     first[np.searchsorted(place, offsets)] = True
     first[n:] = True
@@ -187,7 +188,7 @@ def words_of(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     ends = np.concatenate((quote[short] + 2, quote[long] + 3))
     start[ends[ends < n]] = True
     bounds = place[np.append(np.flatnonzero(start), n)]
-    words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+    words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
     return words, np.searchsorted(bounds, offsets)
 
 
