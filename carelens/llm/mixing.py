@@ -109,11 +109,14 @@ def mix(
 ) -> DataFrame:
     """``docs`` with the same rows and columns in the order of ``mixing_plan``.
 
-    Readers of written files may take them in another order; ``slot_column`` names a column to
-    add that keeps each row's slot.
+    Readers of written files may take them in another order. With ``slot_column`` the rows stay
+    unsorted, and a column of that name has each row's slot; it replaces one that ``docs`` has.
     """
+    if slot_column:
+        docs = docs.drop(slot_column)
     size = F.greatest(F.octet_length(text_of(text_column)), F.lit(1))
     keys = docs.select(F.col(source_column).alias("source"), F.xxhash64(id_column).alias("key"), size.alias("size"), F.struct("*").alias("row"))
     slotted = _slotted(keys, shares, F.col("source"), F.col("key"), F.col("size"))
-    kept = [F.col("slot").alias(slot_column)] if slot_column else []
-    return slotted.orderBy("slot", "key").select("row.*", *kept)
+    if slot_column:
+        return slotted.select("row.*", F.col("slot").alias(slot_column))
+    return slotted.orderBy("slot", "key").select("row.*")

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_right
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from carelens.llm import byte_pairs
 from carelens.llm.text import pieces, stored, text_of
 from carelens.operators.joins import bounded_broadcast
 
@@ -61,6 +64,29 @@ def encoding(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+def token_ids(vocabulary: bytes) -> Callable[[str], np.ndarray]:
+    """A function that gives the token ids of any text.
+
+    The fast tokenizer refuses texts with about a million white-space characters in a row; those
+    are encoded by ``byte_pairs``, which gives the same ids.
+    """
+    fast = encoding(vocabulary)
+
+    def slow(text: str) -> list[int]:
+        if text in SPECIAL_TOKENS:
+            return [SPECIAL_TOKENS[text]]
+        return byte_pairs.encode(pa.array([text]), byte_pairs.vocabulary_of(vocabulary))[0].as_py()
+
+    def ids(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            parts = re.split("(" + "|".join(map(re.escape, SPECIAL_TOKENS)) + ")", text)
+            return np.array([i for part in parts for i in slow(part)], np.uint32)
+
+    return ids
+
+
 def fitted(histogram: dict[int, int], window: int) -> list[tuple[tuple[int, ...], float]]:
     """How often to repeat each pair and triple of lengths that fills a window.
 
@@ -111,11 +137,11 @@ def plan_windows(histogram: dict[int, int], window: int = WINDOW_TOKENS) -> list
 
 def _cut(vocabulary: bytes, window: int):
     def cut(batches):
-        encode, task, ranks = encoding(vocabulary), TaskContext.get().partitionId(), [0] * (window + 1)
+        ids_of, task, ranks = token_ids(vocabulary), TaskContext.get().partitionId(), [0] * (window + 1)
         for batch in pieces(batches):
             rows = []
             for k, text in enumerate(batch.column("text")):
-                ids = np.append(encode.encode_to_numpy(text.as_py(), allowed_special="all"), END_TOKEN).astype("<u4")
+                ids = np.append(ids_of(text.as_py()), END_TOKEN).astype("<u4")
                 for start in range(0, len(ids), window):
                     part = ids[start : start + window]
                     rows.append((k, start, len(part), zlib.crc32(part.tobytes()), len(ids), ranks[len(part)]))

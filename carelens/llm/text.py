@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """Add a key that no two rows share and that stays when ``df`` is read again.
+
+    Rows of Parquet files are known by a hash of their file's path and their place in it; any other table
+    is stored first.
+    """
+    key = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    try:
+        return df.withColumn(name, key)
+    except AnalysisException:  # not the rows of files as they are
+        return stored(df, "rows").withColumn(name, key)
+
+
 def pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that few are over ``limit`` bytes; each keeps one row at least."""
     for batch in batches:

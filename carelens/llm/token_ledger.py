@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.packing import encoding
+from carelens.llm.packing import token_ids
 from carelens.llm.text import pieces, text_of
 
 KEY = ("source", "lang", "tokenizer")
@@ -28,9 +28,9 @@ def token_counts(docs: DataFrame, vocabulary: bytes, tokenizer: str, text_column
     """``source``, ``lang``, ``tokenizer`` and the ``tokens`` of every whole text; null counts as empty."""
 
     def count(batches):
-        encode = encoding(vocabulary).encode_to_numpy
+        ids_of = token_ids(vocabulary)
         for batch in pieces(batches):
-            counts = [len(encode(t.as_py(), allowed_special="all")) for t in batch.column("text")]
+            counts = [len(ids_of(t.as_py())) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(counts, pa.int64())], [*KEY, "tokens"])
 
     texts = docs.select(
