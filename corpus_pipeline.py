@@ -7,6 +7,8 @@ the packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,30 +18,39 @@ from carelens.llm.packing import pack_mixed, read_vocabulary
 from carelens.llm.quality_model import quality_of
 from carelens.llm.queries import QUALITY_THRESHOLD, quality_model
 from carelens.llm.simhash import near_duplicates
-from carelens.llm.text import stored
+from carelens.llm.text import stored, with_row_key
 from carelens.operators.joins import bounded_broadcast
 from carelens.sources.tables import read_table
 
+#: Column that tells the rows of a stage apart.
+ROW_KEY = "corpus row key"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the line model does not take for low quality."""
     return docs.where(quality_of(F.col("text"), quality_model(docs, data_dir)) >= QUALITY_THRESHOLD)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows without id stay."""
-    ids = bounded_broadcast(stored(dropped.select(F.col("doc_id").alias("dropped id")), "dropped-documents"))
-    return docs.join(ids, docs["doc_id"] == ids["dropped id"], "left_anti")
+def _one_of_each(docs: DataFrame, grouped: Callable[[DataFrame, str], DataFrame], stays: str) -> DataFrame:
+    """``docs`` without the rows that ``grouped`` finds to be copies, those whose ``stays`` is another row.
+
+    Rows are told apart by a key of their own, as ids can be missing or repeat: of each group exactly
+    one row stays, also if the same row was delivered twice.
+    """
+    rows = with_row_key(docs, ROW_KEY)
+    dropped = grouped(rows, ROW_KEY).where(F.col(ROW_KEY) != F.col(stays)).select(F.col(ROW_KEY).alias("dropped row"))
+    dropped = bounded_broadcast(stored(dropped, "dropped-documents"))
+    return rows.join(dropped, rows[ROW_KEY] == dropped["dropped row"], "left_anti").drop(ROW_KEY)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group with equal texts."""
-    return _without(docs, find_copies(docs).where("not kept"))
+    """One row of each group with equal texts; rows without text are such a group."""
+    return _one_of_each(docs, find_copies, "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group with linked fingerprints."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """One row of each group with linked fingerprints."""
+    return _one_of_each(docs, near_duplicates, "component_id")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
