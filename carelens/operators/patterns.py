@@ -19,9 +19,6 @@ from carelens.operators.joins import bounded_broadcast
 from carelens.operators.splits import N_FOLDS
 from carelens.session import workspace
 
-# Labelled rows of a stratum that tree models learn from; a hash of the episode chooses them.
-# Linear models learn from all rows, and every model scores all rows.
-MAX_FIT_ROWS = 250_000
 # Ensemble number of the model fitted on all folds; others carry the fold they leave out.
 WHOLE = -1
 
@@ -33,30 +30,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def count_patterns(design: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Deaths (``pos``) and survivors (``neg``) for each stratum, split, fold and pattern.
-
-    ``fit_pos`` and ``fit_neg`` count the rows to learn from: all, or about ``max_rows`` of the
-    training rows of each stratum.
-    """
-    used = F.lit(True)
-    if max_rows is not None:
-        sizes = design.where("split = 'train'").groupBy("stratum").agg((max_rows / F.count(F.lit(1))).alias("share"))
-        design = design.join(bounded_broadcast(sizes), "stratum", "left")
-        used = F.pmod(F.xxhash64("episode_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30)
+def count_patterns(design: DataFrame) -> DataFrame:
+    """Deaths (``pos``) and survivors (``neg``) for each stratum, split, fold and pattern."""
     dead = F.col("label") == 1
     return design.groupBy("stratum", "split", "fold", "inner_folds", "active_idx").agg(
-        F.count_if(dead).alias("pos"), F.count_if(~dead).alias("neg"),
-        F.count_if(dead & used).alias("fit_pos"), F.count_if(~dead & used).alias("fit_neg"),
+        F.count_if(dead).alias("pos"), F.count_if(~dead).alias("neg")
     )
 
 
 def fold_fits(members: DataFrame, keys: list[str], fold: str = "fold") -> DataFrame:
     """Training patterns of every fold's fit ``k``: those of the other folds."""
     others = F.filter(F.sequence(F.lit(0), F.lit(N_FOLDS - 1)), lambda k: k != F.col(fold))
-    return members.select(*keys, F.explode(others).alias("k"), "active_idx", "fit_pos", "fit_neg").groupBy(
+    return members.select(*keys, F.explode(others).alias("k"), "active_idx", "pos", "neg").groupBy(
         *keys, "k", "active_idx"
-    ).agg(F.sum("fit_pos").alias("pos"), F.sum("fit_neg").alias("neg")).where("pos + neg > 0")
+    ).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).where("pos + neg > 0")
 
 
 def calibrated_ensembles(spark: SparkSession, counts: DataFrame, score: Callable, fit_sigmoid: Callable,
@@ -74,9 +61,9 @@ def calibrated_ensembles(spark: SparkSession, counts: DataFrame, score: Callable
         outer += [F.struct(F.lit(o).alias("outer"), F.get("inner_folds", F.lit(o)).alias("inner")) for o in folds]
     keys = ["stratum", "outer", "k"]
     members = counts.where("split = 'train'").select(
-        "stratum", F.explode(F.array(*outer)).alias("in"), "active_idx", "pos", "neg", "fit_pos", "fit_neg"
+        "stratum", F.explode(F.array(*outer)).alias("in"), "active_idx", "pos", "neg"
     ).where("in.inner is not null").groupBy("stratum", "in.outer", F.col("in.inner").alias("k"), "active_idx").agg(
-        *[F.sum(c).alias(c) for c in ("pos", "neg", "fit_pos", "fit_neg")]
+        *[F.sum(c).alias(c) for c in ("pos", "neg")]
     )
     members = stored(members, "ensemble-members")
     fits = stored(fold_fits(members.withColumnRenamed("k", "fold"), ["stratum", "outer"]), "ensemble-fits")

@@ -7,7 +7,6 @@ Newton solver of ``carelens.operators.linear``.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -260,15 +259,8 @@ BOOSTED_GRID = [(d, r, n, c) for d in range(4, 11) for r in (0.1, 0.2, 0.3) for
 POINT_FIELDS = "max_depth int, learning_rate double, n_trees int, colsample double"
 
 
-def _boosted_model(points: list[TR.TreeParams]):
-    def model(active, pos, neg):
-        return 1 / (1 + np.exp(-TR.boosted_margins(active, pos, neg, points)))
-
-    return model
-
-
-def _points(grid) -> list[TR.TreeParams]:
-    return [TR.TreeParams(depth, rate, trees, colsample) for depth, rate, trees, colsample in grid]
+def _point(max_depth, learning_rate, n_trees, colsample) -> TR.TreeParams:
+    return TR.TreeParams(max_depth, learning_rate, n_trees, colsample)
 
 
 def with_training_rate(pred: DataFrame, counts: DataFrame) -> DataFrame:
@@ -283,7 +275,7 @@ def with_training_rate(pred: DataFrame, counts: DataFrame) -> DataFrame:
 def holdout_patterns(counts: DataFrame, n_features: int, model) -> DataFrame:
     """Counted held-out patterns with ``point`` and ``probability`` for each row of the model's result."""
     train = counts.where("split = 'train'").groupBy("stratum", "active_idx").agg(
-        F.sum("fit_pos").alias("pos"), F.sum("fit_neg").alias("neg")
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
     test = counts.where("split = 'test'").select("stratum", "active_idx", "pos", "neg")
     scored = TR.score_patterns(train, test.select("stratum", "active_idx"), ["stratum"], n_features, model)
@@ -296,8 +288,9 @@ def fit_boosted_trees_by_stratum(spark: SparkSession, data_dir: str) -> DataFram
     """Boosted trees per stratum for each named configuration, scored on the
     held-out year: one row per (configuration, stratum)."""
     design, space = design_with_folds(spark, data_dir, "charlson")
-    counts = P.stored(P.count_patterns(design, P.MAX_FIT_ROWS), "pattern-counts")
-    pred = holdout_patterns(counts, len(space.names), _boosted_model(_points(c[1:] for c in BOOSTED_CONFIGS)))
+    counts = P.stored(P.count_patterns(design), "pattern-counts")
+    pred = holdout_patterns(counts, len(space.names), TR.BoostedTrees(tuple(_point(*c[1:]) for c in BOOSTED_CONFIGS)))
+    pred = pred.withColumn("probability", 1 / (1 + F.exp(-F.col("probability"))))
     # A stratum without training rows has no model; every configuration gives it the overall rate.
     every = F.array(*[F.lit(i) for i in range(len(BOOSTED_CONFIGS))])
     pred = pred.withColumn("point", F.explode(F.when(F.col("point").isNull(), every).otherwise(F.array("point"))))
@@ -308,35 +301,40 @@ def fit_boosted_trees_by_stratum(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def grid_search_boosted(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
+def search_boosted(spark: SparkSession, data_dir: str, scheme: str, points: list[TR.TreeParams], fields: list[str]) -> DataFrame:
     """Five-fold mean average precision of boosted-tree parameter points per
-    stratum, ranked; null when a fold lacks a death."""
-    grid = grid or BOOSTED_GRID
-    design, space = design_with_folds(spark, data_dir, "charlson")
-    counts = P.stored(P.count_patterns(design, P.MAX_FIT_ROWS).where("split = 'train'"), "pattern-counts")
+    stratum, ranked; null when a fold lacks a death.  ``fields`` names the parameters to return."""
+    design, space = design_with_folds(spark, data_dir, scheme)
+    counts = P.stored(P.count_patterns(design).where("split = 'train'"), "pattern-counts")
     held = counts.withColumn("k", F.col("fold")).groupBy("stratum", "k", "active_idx").agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
     keys = ["stratum", "k"]
     scored = TR.score_patterns(
-        P.fold_fits(counts, ["stratum"]), held.select(*keys, "active_idx"), keys, len(space.names), _boosted_model(_points(grid))
+        P.fold_fits(counts, ["stratum"]), held.select(*keys, "active_idx"), keys, len(space.names), TR.BoostedTrees(tuple(points))
     )
     scored = P.stored(scored, "grid-scores")
-    pred = held.join(scored, [*keys, "active_idx"]).select(*keys, "pos", "neg", F.posexplode("scores").alias("point", "probability"))
+    pred = held.join(scored, [*keys, "active_idx"]).select(*keys, "pos", "neg", F.posexplode("scores").alias("point", "margin"))
+    pred = pred.withColumn("probability", 1 / (1 + F.exp(-F.col("margin")))).drop("margin")
     ap = M.ranking_scores(P.labelled(pred), [*keys, "point"], rows="rows").groupBy("stratum", "point").agg(
         F.count("average_precision").alias("_folds"), F.avg("average_precision").alias("_mean")
     )
-    names = spark.createDataFrame([(i, *p) for i, p in enumerate(grid)], f"point int, {POINT_FIELDS}")
-    every = counts.select("stratum").distinct().withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(len(grid) - 1))))
+    names = spark.createDataFrame([(i, *(getattr(p, f) for f in fields)) for i, p in enumerate(points)], ["point", *fields])
+    every = counts.select("stratum").distinct().withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(len(points) - 1))))
     full = every.join(ap, ["stratum", "point"], "left").join(F.broadcast(names), "point").select(
-        "stratum", "point", "max_depth", "learning_rate", "n_trees", "colsample",
-        F.when(F.col("_folds") == S.N_FOLDS, F.col("_mean")).alias("mean_average_precision"),
+        "stratum", "point", *fields, F.when(F.col("_folds") == S.N_FOLDS, F.col("_mean")).alias("mean_average_precision"),
     )
     w = Window.partitionBy("stratum").orderBy(F.col("mean_average_precision").desc_nulls_last())
     ranked = full.withColumn("rank", F.dense_rank().over(w).cast("int"))
     return ranked.withColumn("best", F.col("rank") == 1)
 
 
+def grid_search_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search depth, learning rate, tree count and column sample of boosted trees per stratum."""
+    found = search_boosted(spark, data_dir, "charlson", [_point(*p) for p in BOOSTED_GRID], ["max_depth", "learning_rate", "n_trees", "colsample"])
+    return found.withColumns({c: F.col(c).cast("int") for c in ("max_depth", "n_trees")})
+
+
 # ---------------------------------------------------------------- models of calibrated ensembles
 #
 # Each function returns ``score(train, rows, keys)``: it fits a model for each of ``keys`` to counted
@@ -378,7 +376,7 @@ def tree_scores(n_features: int, model):
 
 
 def boosted_scores(n_features: int, params: TR.TreeParams = TR.TreeParams()):
-    return tree_scores(n_features, lambda active, pos, neg: TR.boosted_margins(active, pos, neg, [params]))
+    return tree_scores(n_features, TR.BoostedTrees((params,)))
 
 
 def holdout_predictions(design: DataFrame, counts: DataFrame, probabilities: DataFrame) -> DataFrame:
@@ -405,8 +403,8 @@ def fit_decision_tree_by_stratum(spark: SparkSession, data_dir: str) -> DataFram
     """Class-balanced gini tree without depth limit per stratum, scored on
     the held-out year (the logged score row per stratum)."""
     design, space = design_with_folds(spark, data_dir, "charlson")
-    counts = P.stored(P.count_patterns(design, P.MAX_FIT_ROWS), "pattern-counts")
-    pred = with_training_rate(holdout_patterns(counts, len(space.names), TR.balanced_tree), counts)
+    counts = P.stored(P.count_patterns(design), "pattern-counts")
+    pred = with_training_rate(holdout_patterns(counts, len(space.names), TR.BalancedTree()), counts)
     return M.score_report(P.labelled(pred), ["stratum"], rows="rows")
 
 

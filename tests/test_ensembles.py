@@ -148,21 +148,32 @@ def test_balanced_tree_separates_what_features_separate():
     assert TR.balanced_tree(X, either, 1 - either).tolist() == either.tolist()
 
 
-def test_bounded_fit_scores_every_row_alike_in_all_blocks(spark, design):
-    counts = P.count_patterns(design, max_rows=40)
-    fitted = counts.where("stratum = 7").agg(F.sum(F.col("fit_pos") + F.col("fit_neg"))).first()[0]
-    train = counts.where("split = 'train'").groupBy("stratum", "active_idx").agg(F.sum("fit_pos").alias("pos"), F.sum("fit_neg").alias("neg"))
+def _scores(spark, design, model, **options):
+    """Scores of every pattern of the stratum with deaths and survivors."""
+    counts = P.count_patterns(design)
+    train = counts.where("split = 'train'").groupBy("stratum", "active_idx").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     rows = counts.where("stratum = 7").select("stratum", "active_idx").distinct()
-    assert 0 < fitted < 90
+    found = {tuple(r["active_idx"]): r["scores"] for r in TR.score_patterns(train, rows, ["stratum"], FEATURES, model, **options).collect()}
+    assert len(found) == rows.count()
+    return found
 
-    def model(active, pos, neg):
-        return TR.boosted_margins(active, pos, neg, [TR.TreeParams(max_depth=48, n_trees=5)])
 
-    one, many = (
-        {tuple(r["active_idx"]): r["scores"][0] for r in TR.score_patterns(train, rows, ["stratum"], FEATURES, model, block=b).collect()}
-        for b in (1000, 25)
-    )
-    assert one == many and len(one) == rows.count()
+def test_all_blocks_of_a_fit_score_alike(spark, design):
+    model = TR.BoostedTrees((TR.TreeParams(max_depth=48, n_trees=5),))
+    assert _scores(spark, design, model, block=1000) == _scores(spark, design, model, block=25)
+
+
+def test_large_fits_have_the_trees_of_small_ones(spark, design, people, monkeypatch):
+    X, y, held = people
+    points = (TR.TreeParams(2, 0.3, 1), TR.TreeParams(2, 0.3, 2), TR.TreeParams(3, 0.1, 1, colsample=0.5, max_delta_step=0.2))
+    models = TR.BoostedTrees(points), TR.BalancedTree()
+    small = [_scores(spark, design, m) for m in models]
+    monkeypatch.setattr(TR, "LOCAL_PATTERNS", 20)  # stratum 7 alone is larger
+    large = [_scores(spark, design, m) for m in models]
+    for one, other in zip(small, large):
+        assert all(np.allclose(one[x], other[x], atol=1e-9) for x in one)
+    for x, margin in zip(X[~held], _plain_boost(X[~held], y[~held], 2, 0.3, 2)):
+        assert abs(large[0][tuple(np.flatnonzero(x))][1] - margin) < 1e-9
 
 
 @pytest.mark.parametrize("kind", ["l2", "l1", "boosted", "tree", "chance"])
