@@ -27,7 +27,7 @@ def schema_violations(episodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rejected rows carry a ``reject_reason``.
     """
     fy = F.col("fiscal_year")
-    fy_ok = fy.rlike("^[0-9]{4}$") & (
+    fy_ok = fy.rlike(r"^[0-9]{4}\z") & (
         ((F.substring(fy, 1, 2).cast("int") + 1) % 100) == F.substring(fy, 3, 2).cast("int")
     )
     reason = (
@@ -193,8 +193,11 @@ def stage_counts(
     the filters it passes, and the joins are replaced by per-key match
     counts (supplement and maternity per episode, deaths per patient), so
     the row multiplication of each join is a product of counts.  The code
-    map has unique codes, so its left join never changes the count.
+    map has unique codes, so its left join never changes the count.  Rows that
+    the schema rejects were delivered, but go no further; all rows are counted from
+    the file footers.
     """
+    delivered = episodes.count()
     accepted, _ = schema_violations(episodes)
     w = Window.partitionBy("episode_id").orderBy(F.col("extract_ts").desc())
     ranked = accepted.withColumn("_rank", F.row_number().over(w))
@@ -219,7 +222,7 @@ def stage_counts(
         F.coalesce(F.col("_n_death"), F.lit(0)), F.lit(1)
     )
     totals = tagged.agg(
-        F.count(F.lit(1)).alias("delivered"),
+        F.lit(delivered).cast("bigint").alias("delivered"),
         F.count_if(latest).alias("latest"),
         F.count_if(valid).alias("valid"),
         F.count_if(providers).alias("providers"),

@@ -252,7 +252,7 @@ final AS (
   LEFT JOIN code_map c ON c.code = p.primary_code
   LEFT JOIN deaths d ON d.patient_id = p.patient_id
 )
-SELECT 'delivered' AS stage, (SELECT count(*) FROM ok) AS rows
+SELECT 'delivered' AS stage, (SELECT count(*) FROM episodes) AS rows
 UNION ALL SELECT 'latest', (SELECT count(*) FROM latest)
 UNION ALL SELECT 'valid', (SELECT count(*) FROM valid)
 UNION ALL SELECT 'providers', (SELECT count(*) FROM providers)

@@ -95,8 +95,9 @@ def apply_late_deaths(spark: SparkSession, data_dir: str, path: str, registered_
     t = Tables(spark, data_dir)
     late = t.deaths.where(F.col("registered_date") > F.lit(registered_after))
     patients = late.select("patient_id").distinct()
-    # The latest delivery may name another patient than earlier ones, so it is chosen first.
-    episodes = C.latest_deliveries(t.episodes).join(patients, "patient_id", "left_semi")
+    # The latest usable delivery may name another patient than earlier ones, so it is chosen first.
+    accepted, _ = C.schema_violations(t.episodes)
+    episodes = C.latest_deliveries(accepted).join(patients, "patient_id", "left_semi")
     fresh = _cohort_of(t, episodes, t.deaths.join(patients, "patient_id", "left_semi"))
     fresh = fresh.withColumn("patient_bucket", patient_bucket(F.col("patient_id")))
     stored = _read_stored(spark, path)

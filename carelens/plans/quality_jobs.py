@@ -12,7 +12,7 @@ from carelens.plans.cohort_jobs import LATEST_EPISODES_SQL
 from carelens.sources.tables import Tables
 
 # A well-formed diagnosis code: letter, two digits, then a digit or X.
-WELL_FORMED_CODE = r"^[A-Z][0-9]{2}[0-9X]$"
+WELL_FORMED_CODE = r"^[A-Z][0-9]{2}[0-9X]\z"
 
 
 def latest_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

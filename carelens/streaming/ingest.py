@@ -128,7 +128,9 @@ def run_cohort_counts(spark: SparkSession, data_dir: str, landing: str, store: s
         total = prior.unionByName(old).unionByName(new).groupBy("stratum", "year_index").agg(
             F.sum("episodes").cast("bigint").alias("episodes"), F.sum("deaths").cast("bigint").alias("deaths")
         ).where(F.col("episodes") > 0)
-        _write_epoch(total, f"{store}/counts", epoch)
+        # A marker without episodes tells a batch that left no counts from one that never ran.
+        marker = spark.createDataFrame([(None, None, 0, 0)], COUNT_SCHEMA)
+        _write_epoch(total.unionByName(marker), f"{store}/counts", epoch)
         _write_epoch(C.latest_deliveries(accepted), f"{store}/changes", epoch)
 
     q = _start(_read_landing(spark, landing, schemas.EPISODES, files_per_batch), handle, checkpoint, "cohort_counts")
@@ -139,7 +141,7 @@ def current_counts(spark: SparkSession, store: str) -> DataFrame:
     """Counts of the latest epoch, with mortality."""
     counts = _epochs(spark, f"{store}/counts", COUNT_SCHEMA)
     last = counts.agg(F.max("epoch").alias("epoch"))
-    latest = counts.join(last, "epoch").drop("epoch")
+    latest = counts.join(last, "epoch").drop("epoch").where(F.col("episodes") > 0)
     return latest.withColumn("mortality", F.col("deaths") / F.col("episodes"))
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.plans.cohort_jobs import cohort_frame
 from carelens.session import workspace
 from carelens.sources.tables import Tables
 from carelens.streaming import ingest as S
@@ -20,6 +21,18 @@ def test_rows_without_usable_key_are_kept_aside(spark, small_dir):
     assert S.episode_store(spark, store).count() == good.select("episode_id").distinct().count()
 
 
+def test_counts_are_gone_with_their_last_episode(spark, small_dir):
+    store, landing, progress = (workspace(spark, f"last-{n}") for n in ("store", "landing", "stream"))
+    chosen = cohort_frame(spark, small_dir).select("episode_id").first()[0]
+    first = Tables(spark, small_dir).episodes.where(F.col("episode_id") == chosen).orderBy(F.desc("extract_ts")).limit(1)
+    # Made up for the test: the episode comes again with a code that excludes it.
+    again = first.withColumns({"codes": F.lit("U071"), "extract_ts": F.expr("extract_ts + interval 9 days")})
+    for number, (delivery, left) in enumerate(((first, True), (again, False), (again, False))):
+        delivery.write.parquet(f"{landing}/part={number}")
+        S.run_cohort_counts(spark, small_dir, landing, store, progress)
+        assert (S.current_counts(spark, store).count() > 0) == left
+
+
 def test_unreadable_store_is_no_empty_store(spark):
     assert S.episode_store(spark, workspace(spark, "never-written")).count() == 0
     with pytest.raises(Exception, match="nosuchstore"):
