@@ -3,56 +3,76 @@
 A condition (Charlson, Elixhauser) is present when one of its prefixes occurs
 anywhere in the episode's code string; a CCS category is present when one of
 its four-character codes does.  Both are substring tests against a lookup of
-fixed size, so they are computed as an equi-join: every substring of the
-needed lengths is probed against the broadcast lookup.  The work is done once
-per distinct code string and joined back, keeping the
-row multiplicity of the cohort.
+fixed size.  The lookup is laid out as a table addressed by the characters
+themselves, so every place of a code string is looked up in one step, in the same
+pass that builds the cohort: no join, no shuffle, and no second scan.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens import schemas
-from carelens.operators.joins import bounded_broadcast
 
 SCHEMES = ("charlson", "elixhauser", "ccs")
 BASE_FEATURES = ["age_band", "birthweight_band", "admission_month", "year_index"]
 ONE_HOT = {"admission_class": [1, 2, 3], "gender": [1, 2, 3]}
 
 
-def matches_by_codes(cohort: DataFrame, lookup: DataFrame, key: str, value: Column) -> DataFrame:
-    """For each distinct code string, the sorted distinct ``value`` of lookup
-    entries whose ``key`` occurs in it as a substring.
+#: Characters that codes and prefixes are made of.
+CODE_CHARACTERS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-    ``lookup`` holds ``key`` (the text to find) and the columns ``value``
-    refers to.  It is a fixed-size dimension: broadcast after a size check.
+
+def _numbers(values: np.ndarray) -> Column:
+    """A constant array of integers, sent to Spark as one text, which the optimizer turns into numbers once."""
+    return F.split(F.lit(",".join(map(str, values.tolist()))), ",").cast("array<int>")
+
+
+def with_matches(df: DataFrame, values: dict[str, set[int]], name: str, codes: str = "codes") -> DataFrame:
+    """Add ``name``: the sorted distinct values of the keys of ``values`` that occur in the code string.
+
+    Keys have three or four of ``CODE_CHARACTERS``.  Three characters address a cell of a table; the
+    cell leads to a row of fourth characters if longer keys start with them.  Null codes match nothing.
     """
-    lengths = [r[0] for r in lookup.select(F.length(key)).distinct().collect() if r[0]]
-    dim = bounded_broadcast(lookup.withColumnRenamed(key, "_window"))
-    strings = cohort.select("codes").where(F.col("codes").isNotNull()).distinct()
-    windows = strings.select(
-        "codes", F.explode(F.sequence(F.lit(1), F.greatest(F.length("codes"), F.lit(1)))).alias("_pos")
-    ).select(
-        "codes",
-        F.explode(F.array(*[F.substring(F.col("codes"), F.col("_pos"), F.lit(n)) for n in sorted(lengths)])).alias(
-            "_window"
-        ),
-    )
-    hits = windows.join(dim, "_window", "inner")
-    return hits.groupBy("codes").agg(F.array_sort(F.collect_set(value)).alias("_found"))
+    if faulty := [k for k in values if len(k) not in (3, 4) or set(k) - set(CODE_CHARACTERS)]:
+        raise ValueError(f"codes must have three or four capital letters or digits: {sorted(faulty)[:5]}")
+    base = len(CODE_CHARACTERS)
+    cell = {k: sum(CODE_CHARACTERS.index(c) * base ** (2 - i) for i, c in enumerate(k[:3])) for k in values}
+    sets = sorted({tuple(sorted(v)) for v in values.values()})
+    number = {v: i + 1 for i, v in enumerate(sets)}  # 0 stands for no match
+    rows = {c: i + 1 for i, c in enumerate(sorted({cell[k] for k in values if len(k) == 4}))}
+    short, row_of, fourth = np.zeros(base**3, np.int32), np.zeros(base**3, np.int32), np.zeros((len(rows) + 1) * base, np.int32)
+    row_of[list(rows)] = list(rows.values())
+    for key, found in values.items():
+        if len(key) == 3:
+            short[cell[key]] = number[tuple(sorted(found))]
+        else:
+            fourth[rows[cell[key]] * base + CODE_CHARACTERS.index(key[3])] = number[tuple(sorted(found))]
 
+    def character(c):
+        ascii_code = F.ascii(c)
+        letter = F.when(ascii_code.between(65, 90), ascii_code - 55)
+        return F.when(ascii_code.between(48, 57), ascii_code - 48).otherwise(letter)
 
-def condition_lookup(code_sets: DataFrame, scheme: str) -> DataFrame:
-    """Prefix lookup of one scheme: prefix, position, condition."""
-    return (
-        code_sets.where(F.col("scheme") == scheme)
-        .select("prefix", "position", "condition")
-        .distinct()
-    )
+    places = F.transform(F.split(F.col(codes), ""), character)
+    later = [F.slice("_places", k, F.greatest(F.size("_places"), F.lit(1))) for k in (2, 3, 4)]
+    runs = F.arrays_zip(F.col("_places").alias("a"), *[x.alias(n) for x, n in zip(later, "bcd")])
+
+    def hits(run):
+        known = (run["a"] >= 0) & (run["b"] >= 0) & (run["c"] >= 0)
+        at = F.when(known, run["a"] * base**2 + run["b"] * base + run["c"])
+        next_to = F.get(_numbers(row_of), at) * base + F.when(run["d"] >= 0, run["d"])
+        return F.array(F.get(_numbers(short), at), F.get(_numbers(fourth), next_to))
+
+    found = F.filter(F.array_distinct(F.flatten(F.transform(runs, hits))), lambda n: n > 0)
+    listed = F.array(*[F.array(*map(F.lit, v)) for v in sets])
+    matched = F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda n: F.get(listed, n - 1)))))
+    df = df.withColumn("_places", places).withColumn(name, F.coalesce(matched, F.array().cast("array<int>")))
+    return df.drop("_places")
 
 
 def condition_names(code_sets: DataFrame, scheme: str) -> list[str]:
@@ -77,31 +97,29 @@ def _feature_base(cohort: DataFrame) -> DataFrame:
     return cohort.withColumn("year_index", F.coalesce(F.col("year_index"), F.lit(0)))
 
 
+def _grouped(rows) -> dict[str, set[int]]:
+    values: dict[str, set[int]] = {}
+    for key, value in rows:
+        values.setdefault(key, set()).add(value)
+    return values
+
+
 def with_conditions(cohort: DataFrame, code_sets: DataFrame, scheme: str, extra: tuple = ()) -> DataFrame:
     """Feature table of a comorbidity scheme: the cohort's model columns and
     ``conditions``, the present conditions once each in position order."""
-    lookup = condition_lookup(code_sets, scheme)
-    found = matches_by_codes(cohort, lookup, "prefix", F.struct("position", "condition"))
-    found = found.select("codes", F.transform("_found", lambda s: s["condition"]).alias("_names"))
-    found = found.select("codes", F.array_distinct("_names").alias("conditions"))
-    joined = _feature_base(cohort).join(found, "codes", "left")
-    return joined.select(
-        *schemas.FEATURE_BASE_COLUMNS,
-        F.coalesce(F.col("conditions"), F.array().cast("array<string>")).alias("conditions"),
-        *extra,
-    )
+    names = condition_names(code_sets, scheme)
+    prefixes = code_sets.where(F.col("scheme") == scheme).select("prefix", "condition").distinct().collect()  # a small lookup
+    values = _grouped((r["prefix"], names.index(r["condition"])) for r in prefixes)
+    conditions = F.transform("conditions", lambda k: F.get(F.lit(names), k))
+    found = with_matches(_feature_base(cohort), values, "conditions").withColumn("conditions", conditions)
+    return found.select(*schemas.FEATURE_BASE_COLUMNS, "conditions", *extra)
 
 
 def with_categories(cohort: DataFrame, code_map: DataFrame) -> DataFrame:
     """CCS feature table: the cohort's model columns and ``categories``, the
     categories with a code present in the code string, ascending."""
-    lookup = code_map.select("code", "category")
-    found = matches_by_codes(cohort, lookup, "code", F.col("category"))
-    joined = _feature_base(cohort).join(found.withColumnRenamed("_found", "categories"), "codes", "left")
-    return joined.select(
-        *schemas.FEATURE_BASE_COLUMNS,
-        F.coalesce(F.col("categories"), F.array().cast("array<int>")).alias("categories"),
-    )
+    values = _grouped(code_map.select("code", "category").distinct().collect())  # a dimension of fixed size
+    return with_matches(_feature_base(cohort), values, "categories").select(*schemas.FEATURE_BASE_COLUMNS, "categories")
 
 
 @dataclass(frozen=True)

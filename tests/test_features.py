@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from carelens.operators.features import with_matches
 from carelens.plans import feature_jobs as J
 from support import assert_same, duck
 
@@ -40,3 +41,17 @@ def test_design_rows_start_with_base_features(spark, small_dir):
         F.col("n_terms") != 2 * a + a * (a - 1) / 2
     )
     assert joined.count() == 0
+
+
+def test_matches_are_those_of_substrings(spark):
+    values = {"A00": {3}, "A001": {1, 2}, "B12X": {5}, "12X": {4}}
+    texts = ["A001,B120", "a001", "A00", " A00.1", "B12X", "A0", "", None, "XA00", "éB12Xé", "A00,1", "B1,2X"]
+    df = with_matches(spark.createDataFrame([(t,) for t in texts], "codes string"), values, "found")
+    for row in df.collect():
+        assert row.found == sorted({v for k, found in values.items() if k in (row.codes or "") for v in found}), row.codes
+
+
+def test_features_are_built_in_one_scan(spark, small_dir):
+    for scheme in ("charlson", "ccs"):
+        plan = J.feature_frame(spark, small_dir, scheme)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("/episodes.parquet") == 1 and "hashpartitioning(codes" not in plan
