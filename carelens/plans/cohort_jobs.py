@@ -1,9 +1,9 @@
 """Jobs over episodes and the cohort: loading, publishing, building, counting.
 
 Each job takes ``(spark, data_dir)``, reads the input tables of that folder
-and returns a DataFrame.  Jobs that publish a table write it below the
-session's checkpoint root (``carelens.session.workspace``) and return the
-stored table.
+and returns a DataFrame.  Jobs that publish a table make it the current
+version of a table below the session's checkpoint root and return the stored
+rows; ``published_table`` finds it again by name.
 """
 
 from __future__ import annotations
@@ -18,16 +18,20 @@ from carelens import schemas
 from carelens.operators import cohort as C
 from carelens.operators import dimensions
 from carelens.session import workspace
-from carelens.sources.tables import Tables, overwrite_parquet
+from carelens.sources.tables import Tables, publish, read_published
 
 log = logging.getLogger(__name__)
 
 
-def table_location(spark: SparkSession, name: str, data_dir: str, fresh: bool = True) -> str:
-    """Location of a published table of ``data_dir``: a new version folder
-    per run by default, so a run never replaces what an earlier run wrote."""
+def table_location(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Location of the published table ``name`` of ``data_dir``, the same in every run."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    return workspace(spark, f"{name}-{tag}", fresh=fresh)
+    return workspace(spark, f"{name}-{tag}", fresh=False)
+
+
+def published_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """What the latest finished run of a job published: ``episodes``, ``cohort``, ``features_ccs``..."""
+    return read_published(spark, table_location(spark, name, data_dir))
 
 
 # ---------------------------------------------------------------- loading
@@ -41,10 +45,9 @@ def load_episode_years(spark: SparkSession, data_dir: str, target: str | None =
     """
     target = target or table_location(spark, "episodes", data_dir)
     accepted, rejected = C.schema_violations(Tables(spark, data_dir).episodes)
-    overwrite_parquet(rejected, f"{target}/rejects")
-    overwrite_parquet(C.latest_deliveries(accepted), f"{target}/latest", partition_by=["fiscal_year"])
+    publish(rejected, f"{target}-rejects")
     # The declared schema keeps partition values as text: year 0910 is not the number 910.
-    return spark.read.schema(schemas.EPISODES).parquet(f"{target}/latest").select(*schemas.EPISODES.fieldNames())
+    return publish(C.latest_deliveries(accepted), target, ["fiscal_year"], schemas.EPISODES)
 
 
 def publish_code_map(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -52,8 +55,7 @@ def publish_code_map(spark: SparkSession, data_dir: str, target: str | None = No
     code_map = Tables(spark, data_dir).code_map
     dimensions.validate_code_map(code_map)
     target = target or table_location(spark, "code_map", data_dir)
-    overwrite_parquet(code_map.select("code", "category", "stratum"), target)
-    return spark.read.parquet(target)
+    return publish(code_map.select("code", "category", "stratum"), target)
 
 
 def publish_code_sets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -61,8 +63,7 @@ def publish_code_sets(spark: SparkSession, data_dir: str, target: str | None = N
     code_sets = Tables(spark, data_dir).code_sets
     dimensions.validate_code_sets(code_sets)
     target = target or table_location(spark, "code_sets", data_dir)
-    overwrite_parquet(code_sets.select("scheme", "condition", "position", "prefix").distinct(), target)
-    return spark.read.parquet(target)
+    return publish(code_sets.select("scheme", "condition", "position", "prefix").distinct(), target)
 
 
 # ---------------------------------------------------------------- cohort
@@ -80,8 +81,7 @@ def build_cohort(spark: SparkSession, data_dir: str, target: str | None = None)
     what was written rather than re-running the build.
     """
     target = target or table_location(spark, "cohort", data_dir)
-    overwrite_parquet(cohort_frame(spark, data_dir), target)
-    stored = spark.read.schema(schemas.COHORT).parquet(target)
+    stored = publish(cohort_frame(spark, data_dir), target, schema=schemas.COHORT)
     written = stored.count()
     log.info("cohort rows written to %s: %d", target, written)
     return stored
@@ -90,8 +90,7 @@ def build_cohort(spark: SparkSession, data_dir: str, target: str | None = None)
 def build_spell_cohort(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the cohort with one row for each hospital stay and return the stored rows."""
     target = target or table_location(spark, "spell_cohort", data_dir)
-    overwrite_parquet(C.first_of_stays(cohort_frame(spark, data_dir)), target)
-    return spark.read.schema(schemas.COHORT).parquet(target)
+    return publish(C.first_of_stays(cohort_frame(spark, data_dir)), target, schema=schemas.COHORT)
 
 
 def cohort_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carelens.operators import features as FE
 from carelens.operators.metrics import null_safe_join
 from carelens.plans.cohort_jobs import COHORT_CTE, cohort_frame, table_location
-from carelens.sources.tables import Tables, count_stored, overwrite_parquet
+from carelens.sources.tables import Tables, publish
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +27,9 @@ def feature_frame(spark: SparkSession, data_dir: str, scheme: str) -> DataFrame:
 def _build(spark: SparkSession, data_dir: str, scheme: str, target: str | None) -> DataFrame:
     target = target or table_location(spark, f"features_{scheme}", data_dir)
     frame = feature_frame(spark, data_dir, scheme)
-    overwrite_parquet(frame, target)
-    log.info("%s feature rows written to %s: %d", scheme, target, count_stored(spark, target))
-    return spark.read.parquet(target).select(*frame.columns)
+    stored = publish(frame, target)
+    log.info("%s feature rows written to %s: %d", scheme, target, stored.count())
+    return stored
 
 
 def build_charlson_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

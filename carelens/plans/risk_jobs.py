@@ -14,7 +14,7 @@ from carelens.operators import patterns as P
 from carelens.plans import model_jobs as MJ
 from carelens.plans.cohort_jobs import table_location
 from carelens.plans.feature_jobs import feature_frame
-from carelens.sources.tables import Tables, overwrite_parquet
+from carelens.sources.tables import Tables, publish, read_published
 
 DECILES = 10
 
@@ -31,7 +31,7 @@ def keep_risk_models(spark: SparkSession, data_dir: str, target: str | None = No
     data = L.compress(rows, ["stratum"])
     fits = L.fit_logistic(spark, data, ["stratum"], len(space.names) + 1, L.Penalty("l2"))
     target = target or table_location(spark, "risk_models", data_dir)
-    overwrite_parquet(fits.select("stratum", F.lit(space.names).alias("inputs"), "w"), target)
+    publish(fits.select("stratum", F.lit(space.names).alias("inputs"), "w"), target)
     return target
 
 
@@ -43,7 +43,7 @@ def score_recent_discharges(spark: SparkSession, data_dir: str, models: str | No
     """
     t = Tables(spark, data_dir)
     space = FE.feature_space("charlson", t.code_sets, t.code_map)
-    kept = spark.read.parquet(models or keep_risk_models(spark, data_dir))
+    kept = read_published(spark, models or keep_risk_models(spark, data_dir))
     if kept.where(F.col("inputs") != F.lit(space.names)).limit(1).count():
         raise ValueError("the kept models were fitted on other conditions than the code sets hold now; fit them again")
     recent = C.discharged_since_period(t.episodes, t.episode_supplement, t.code_map, t.excluded_providers)

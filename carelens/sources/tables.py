@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens import schemas
@@ -48,6 +51,34 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
 
 
+VERSIONS = "number long, folder string"
+
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None, schema: T.StructType | None = None) -> DataFrame:
+    """Make the rows of ``df`` the current version of the table at ``path`` and return the stored rows.
+
+    Each version has a folder of its own, and enters the list of versions only when it is written
+    whole.  A failed write therefore changes nothing, readers of an earlier version keep its files, and no
+    file is ever deleted.
+    """
+    spark = df.sparkSession
+    folder = f"{path}/data/{uuid.uuid4().hex}"
+    overwrite_parquet(df, folder, partition_by)
+    known = read_if_written(spark, f"{path}/versions")
+    last = 0 if known is None else known.agg(F.max("number")).first()[0]
+    spark.createDataFrame([(last + 1, folder)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    return read_published(spark, path, schema or df.schema)
+
+
+def read_published(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The current version of a published table."""
+    versions = spark.read.schema(VERSIONS).parquet(f"{path}/versions")
+    folder = versions.orderBy(F.desc("number"), "folder").first()["folder"]
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    stored = reader.parquet(folder)
+    return stored if schema is None else stored.select(*schema.fieldNames())
+
+
 def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """A stored table, or None if nothing was ever written there.  Any other fault of the storage
     is raised, so that it never passes for an empty table."""
@@ -60,21 +91,7 @@ def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None
         return None
 
 
-def count_stored(spark: SparkSession, path: str) -> int:
-    """Count the rows of a written table from its files (parquet footers)."""
-    return spark.read.parquet(path).count()
-
-
-def union_years(frames: list[DataFrame]) -> DataFrame:
-    """Union yearly episode extracts by column name; duplicate rows stay."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
 def read_fiscal_year(spark: SparkSession, episode_table: str, fiscal_year: str) -> DataFrame:
-    """One fiscal year of an episode table written partitioned by
-    ``fiscal_year``; the filter prunes the other years' folders."""
-    stored = spark.read.schema(schemas.EPISODES).parquet(episode_table)
-    return stored.where(stored["fiscal_year"] == fiscal_year)
+    """One fiscal year of a published episode table; the filter prunes the other years' folders."""
+    episodes = read_published(spark, episode_table, schemas.EPISODES)
+    return episodes.where(F.col("fiscal_year") == fiscal_year)

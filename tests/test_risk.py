@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from carelens.plans import risk_jobs as R
 from carelens.session import workspace
+from carelens.sources.tables import publish, read_published
 from support import assert_same, duck
 from test_models import _newton
 
@@ -45,11 +46,11 @@ def test_recent_discharges_keep_their_models(spark, small_dir):
     assert_same(first.drop("probability"), duck(small_dir), R.RECENT_DISCHARGES_SQL)
     rows = sorted(first.collect())
     assert rows == sorted(R.score_recent_discharges(spark, small_dir, models).collect())
-    known = {r["stratum"] for r in spark.read.parquet(models).collect()}
+    known = {r["stratum"] for r in read_published(spark, models).collect()}
     assert all((r["probability"] is not None) == (r["stratum"] in known) for r in rows)
     assert all(0 < r["probability"] < 1 for r in rows if r["probability"] is not None)
 
     other = workspace(spark, "other-models")
-    spark.read.parquet(models).withColumn("inputs", F.slice("inputs", 1, 3)).write.parquet(other)
+    publish(read_published(spark, models).withColumn("inputs", F.slice("inputs", 1, 3)), other)
     with pytest.raises(ValueError, match="fit them again"):
         R.score_recent_discharges(spark, small_dir, other)
