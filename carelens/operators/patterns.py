@@ -83,6 +83,22 @@ def calibrated_ensembles(spark: SparkSession, counts: DataFrame, score: Callable
     )
 
 
+def plain_models(counts: DataFrame, score: Callable, logit: bool = True) -> DataFrame:
+    """Like ``calibrated_ensembles``, of one model each without calibration.
+
+    Scores are log-odds, or probabilities if not ``logit``.
+    """
+    outer = F.filter(F.sequence(F.lit(WHOLE), F.lit(N_FOLDS - 1)), lambda o: o != F.col("fold"))
+    keys = ["stratum", "outer"]
+    fits = counts.where("split = 'train'").select("stratum", F.explode(outer).alias("outer"), "active_idx", "pos", "neg")
+    fits = stored(fits.groupBy(*keys, "active_idx").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")), "plain-fits")
+    patterns = counts.groupBy("stratum", "active_idx").agg(F.max(F.col("split") == "train").alias("trains"))
+    rows = patterns.join(bounded_broadcast(stored(fits.select(*keys).distinct(), "plain-keys")), "stratum").where(F.col("trains") | (F.col("outer") == WHOLE))
+    scored = score(fits, rows.select(*keys, "active_idx"), keys)
+    probability = 1 / (1 + F.exp(-F.col("score"))) if logit else F.col("score")
+    return stored(scored.select(*keys, "active_idx", probability.alias("probability")), "plain-probabilities")
+
+
 def labelled(counts: DataFrame) -> DataFrame:
     """Counted patterns as one row for each label, with its number of ``rows``."""
     classes = F.array(

@@ -16,6 +16,7 @@ from carelens.operators import metrics as M
 from carelens.operators import patterns as P
 from carelens.operators import splits as S
 from carelens.operators import trees as TR
+from carelens.operators import wide as W
 from carelens.operators.joins import bounded_broadcast
 from carelens.plans.feature_jobs import feature_frame
 from carelens.session import workspace
@@ -72,24 +73,6 @@ def fit_lasso_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.join(objective, "stratum")
 
 
-def polynomial_indices(active: str, d: int):
-    """Indices of the degree-two terms of active features (0-based, ascending
-    feature order): for each active a, term a, then a^2, then a*b for each
-    later active b; term blocks follow the feature order."""
-    def offset(a):
-        return a * 2 + a * (d - 1) - (a * (a - 1)) / 2
-
-    idx = F.col(active)
-    n = F.size(idx)
-
-    def block(a, k):
-        later = F.slice(idx, k + 2, F.greatest(n - k - 1, F.lit(0)))
-        base = offset(a).cast("int")
-        return F.concat(F.array(base, base + 1), F.transform(later, lambda b: base + 2 + (b - a - 1)))
-
-    return F.flatten(F.transform(idx, block))
-
-
 def polynomial_term_names(names: list[str]) -> list[str]:
     out = []
     for a, f in enumerate(names):
@@ -97,20 +80,17 @@ def polynomial_term_names(names: list[str]) -> list[str]:
     return out
 
 
-def fit_polynomial_ridge_by_stratum(spark: SparkSession, data_dir: str, c: float = 10.0) -> DataFrame:
-    """L2 logistic regression (C = 10) per stratum on degree-two terms."""
-    design, space = design_with_folds(spark, data_dir, "charlson")
-    d = len(space.names)
-    terms = polynomial_term_names(space.names)
-    rows = design.where(F.col("split") == "train").withColumn("active_idx", polynomial_indices("active_idx", d))
-    coefs = _coef_table(spark, rows, ["stratum"], len(terms) + 1, "l2", c=c)
-    present = (
-        rows.select("stratum", F.explode("active_idx").alias("t")).distinct().select("stratum", (F.col("t") + 1).alias("param"))
-    )
-    labels = F.array(*[F.lit(x) for x in ["(intercept)", *terms]])
-    long = coefs.select("stratum", F.posexplode("w").alias("param", "coef"))
-    kept = long.join(present, ["stratum", "param"], "left_semi").unionByName(long.where(F.col("param") == 0))
-    return kept.select("stratum", F.element_at(labels, F.col("param") + 1).alias("term"), "coef")
+def fit_polynomial_ridge_by_stratum(spark: SparkSession, data_dir: str, c: float = 10.0, scheme: str = "charlson") -> DataFrame:
+    """L2 logistic regression (C = 10) per stratum on degree-two terms, of any diagnosis encoding."""
+    t = Tables(spark, data_dir)
+    space = FE.feature_space(scheme, t.code_sets, t.code_map)
+    train = FE.design(feature_frame(spark, data_dir, scheme), space).where("stratum is not null and split = 'train'")
+    dead = F.col("label") == 1
+    counts = train.groupBy("stratum", "active_idx").agg(F.count_if(dead).alias("pos"), F.count_if(~dead).alias("neg"))
+    fits = W.fit_wide(counts, ["stratum"], W.degree_two_terms(len(space.names)), c)
+    names = spark.createDataFrame(list(enumerate(["(intercept)", *polynomial_term_names(space.names)])), "input long, term string")
+    weights = fits.select("stratum", F.explode(F.arrays_zip(F.col("inputs").alias("input"), F.col("w").alias("coef"))).alias("term"))
+    return weights.select("stratum", "term.*").join(bounded_broadcast(names), "input").select("stratum", "term", "coef")
 
 
 def fit_patterns(spark: SparkSession, train: DataFrame, keys: list[str], n_params: int, penalty: L.Penalty, c=1.0) -> DataFrame:
@@ -351,6 +331,16 @@ def linear_scores(spark: SparkSession, n_params: int, kind: str = "l2", c: float
     return score
 
 
+def wide_scores(n_features: int, c: float = 1.0, degree: int = 1):
+    """Log-odds of ridge regression on the features, or on their degree-two terms."""
+    terms = W.degree_two_terms(n_features) if degree == 2 else W.linear_terms
+
+    def score(train: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+        return W.wide_margins(rows, P.stored(W.fit_wide(train, keys, terms, c), "wide-fits"), keys, terms)
+
+    return score
+
+
 def hinge_scores(spark: SparkSession, n_params: int, c: float = 1.0):
     """Margins of a class-balanced linear support vector machine (squared hinge)."""
 

@@ -187,3 +187,20 @@ def test_each_kind_of_experiment_fills_its_logs(spark, design, monkeypatch, kind
     assert sorted(r["fold"] for r in folds) == [0, 1, 2, 3, 4]
     assert all(0 <= r[c] <= 1 for r in folds for c in ("train_pr_auc", "test_pr_auc", "train_roc_auc", "test_recall"))
     assert E.unfinished_strata(spark, root, "one", design).count() == 0
+
+
+def test_named_models_run_without_calibration(spark, design, people, monkeypatch):
+    X, y, held = people
+    monkeypatch.setattr(MJ, "design_with_folds", lambda *_: (design, FeatureSpace("charlson", ())))
+    root = P.workspace(spark, "named-logs")
+    with pytest.raises(ValueError, match="NoSuchModel"):
+        E.run_named_experiment(spark, "", ("NoSuchModel",), root=root)
+    models = ("LogisticRegression_sag_c10", "poly2_logreg_sag_c10", "Dec_Tree_0")
+    scores = E.run_named_experiment(spark, "", models, ("charlson",), "run", root=root).collect()
+    assert {(r["model"], r["stratum"], r["status"]) for r in scores} == {(m, s, k) for m in models for s, k in ((7, "ok"), (8, "no_test"), (9, "one_class"))}
+    ones = np.column_stack([np.ones(len(y)), X]).astype(float)
+    w = _newton(ones[~held], y[~held], 1 - y[~held], 0.1)
+    found = spark.read.parquet(f"{root}/predictions").where("stratum = 7 and model = 'LogisticRegression_sag_c10'").collect()
+    for r in found:
+        assert abs(r["probability"] - 1 / (1 + np.exp(-ones[r["episode_id"]] @ w))) < 1e-5
+    assert len(found) == held.sum()

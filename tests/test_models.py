@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.operators import patterns as P
+from carelens.operators import wide as W
 from carelens.plans import model_jobs as MJ
 
 
@@ -143,20 +145,42 @@ def test_squared_hinge_matches_numpy(spark):
     assert np.max(np.abs(np.array(fit["w"]) - w)) < 1e-6
 
 
-def test_polynomial_indices_name_the_listed_terms(spark):
+def test_degree_two_terms_are_the_listed_ones(spark):
     from carelens.operators.features import polynomial_terms
 
     names = ["a", "b", "c", "d", "e"]
     rows = [([0, 2, 3],), ([],), ([4],), ([0, 1, 2, 3, 4],), ([1, 4],)]
     df = spark.createDataFrame(rows, "active_idx array<int>")
     lookup = F.array(*[F.lit(n) for n in names])
-    out = df.select(
-        MJ.polynomial_indices("active_idx", len(names)).alias("t"),
-        polynomial_terms(F.transform("active_idx", lambda i: F.element_at(lookup, i + 1))).alias("listed"),
-    ).collect()
+    out = df.select("active_idx", polynomial_terms(F.transform("active_idx", lambda i: F.element_at(lookup, i + 1))).alias("listed"))
     all_terms = MJ.polynomial_term_names(names)
-    for r in out:
-        assert [all_terms[i] for i in r["t"]] == r["listed"]
+    for r in out.collect():
+        found = W.degree_two_terms(5)(np.array(r["active_idx"], np.int64))
+        assert sorted(all_terms[i] for i in found) == sorted(r["listed"])
+
+
+def test_wide_fits_match_numpy_in_one_task_and_in_steps(spark, monkeypatch):
+    pick = np.random.default_rng(3)
+    X = pick.random((200, 12)) < 0.4
+    y = pick.random(200) < np.where(X[:, 0] & X[:, 1], 0.8, 0.3)
+    rows = [(1, [int(j) for j in np.flatnonzero(x)], int(d), int(not d)) for x, d in zip(X, y)] + [(2, [0], 0, 9), (3, [0], 4, 5), (3, [1], 2, 1)]
+    train = spark.createDataFrame(rows, "stratum int, active_idx array<int>, pos int, neg int").groupBy("stratum", "active_idx").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
+    )
+    y = y.astype(float)
+    for terms, c, patterns in ((W.degree_two_terms(12), 10.0, 20_000), (W.linear_terms, 0.5, 20_000), (W.linear_terms, 0.5, 50)):
+        monkeypatch.setattr(W, "CHUNK_PATTERNS", patterns)  # one chunk; several, advanced by Spark
+        inputs = [np.append(0, terms(np.flatnonzero(x)) + 1) for x in X]
+        wide = np.zeros((200, max(map(max, inputs)) + 1))
+        for row, at in zip(wide, inputs):
+            row[at] = 1
+        wanted = _newton(wide, y, 1 / c)
+        fits = P.stored(W.fit_wide(train, ["stratum"], terms, c), "fits")
+        found = {r["stratum"]: r for r in fits.collect()}
+        assert np.allclose(found[1]["w"], wanted[found[1]["inputs"]], rtol=1e-4, atol=1e-6)
+        assert found[2]["w"][0] == pytest.approx(np.log(0.5 / 9.5)) and not any(found[2]["w"][1:])
+        for r in W.wide_margins(train.select("stratum", "active_idx"), fits, ["stratum"], terms).where("stratum = 1").collect():
+            assert abs(r["score"] - wanted[np.append(0, terms(np.array(r["active_idx"], np.int64)) + 1)].sum()) < 1e-3
 
 
 def test_polynomial_ridge_matches_numpy(spark, small_dir, design):
