@@ -9,6 +9,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from carelens.llm import lm_scoring, quality_model
@@ -95,8 +96,10 @@ def test_losses_tell_target_from_rest(spark):
     assert all(abs(r.difference) < 1e-9 for r in alike)
 
 
-def test_losses_use_every_word_and_pair(spark, monkeypatch):
+@pytest.mark.parametrize("fan_bits", [9, 2])  # one step of exchange, and two
+def test_losses_use_every_word_and_pair(spark, monkeypatch, fan_bits):
     monkeypatch.setattr(lm_scoring, "CHUNK_BYTES", 20_000)  # several chunks
+    monkeypatch.setattr(lm_scoring, "FAN_BITS", fan_bits)
     texts = [prose(k, 300) for k in range(60)]
     # Two words, and a pair of them, that only two texts in the target and two others have.
     texts[0] += " rareone raretwo"
@@ -123,3 +126,14 @@ def test_losses_use_every_word_and_pair(spark, monkeypatch):
                 shared = 0.6 * follows[1] + 0.4 * shared
             total = [t - math.log2(0.6 * x + 0.4 * shared) for t, x in zip(total, seen)]
         assert np.allclose([scored[k].target_loss, scored[k].corpus_loss], np.array(total) / len(words[k]))
+
+
+def test_rows_of_counts_grow_with_the_chunks():
+    texts = pa.table({"id": [1], "text": [prose(1, 20_000)], "target": pa.array([1], pa.int32()), "chunk": pa.array([700_001], pa.int64())})
+    sent = lm_scoring._count(7)(texts)  # 21 bits of chunks in three steps
+    assert sent.num_rows <= 128 and set(sent.column("source").to_pylist()) == {700_001}
+    merged = lm_scoring._pass_on(14)(sent.slice(0, 1))
+    assert merged.num_rows <= 128
+    first = sent.column("node")[0].as_py()
+    assert {n >> 14 for n in merged.column("node").to_pylist()} == {700_001 >> 14}
+    assert {n >> 7 & 127 for n in merged.column("node").to_pylist()} == {first & 127}
