@@ -7,6 +7,8 @@ Newton solver of ``carelens.operators.linear``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -141,14 +143,37 @@ def cross_validate_calibrated_ridge(spark: SparkSession, data_dir: str) -> DataF
     return fold_scores(P.fold_predictions(counts, found), counts)
 
 
+def mean_fold_coefficients(spark: SparkSession, counts: DataFrame, names: list[str], penalties: dict[str, str]) -> DataFrame:
+    """Mean coefficients of the five fits that each leave out one fold, per stratum and feature.
+
+    ``penalties`` gives the penalty behind each column to return. A fit to no rows at all counts
+    with zeros, like one to as many deaths as survivors without any feature.
+    """
+    keys = ["stratum", "k"]
+    fits = P.stored(P.fold_fits(counts.where("split = 'train'"), ["stratum"]), "fold-fits")
+    long = [
+        L.with_feature_names(fit_patterns(spark, fits, keys, len(names) + 1, L.Penalty(kind)), keys, names).withColumn("column", F.lit(column))
+        for column, kind in penalties.items()
+    ]
+    means = reduce(DataFrame.unionByName, long).groupBy("stratum", "feature")
+    return means.agg(*[(F.sum(F.when(F.col("column") == c, F.col("coef"))) / S.N_FOLDS).alias(c) for c in penalties])
+
+
 def calibrated_ensemble_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean coefficients of the five fold ridge fits inside each stratum's ensemble."""
     design, space = design_with_folds(spark, data_dir, "charlson")
-    fits = P.fold_fits(P.count_patterns(design).where("split = 'train'"), ["stratum"])
-    keys = ["stratum", "k"]
-    coefs = fit_patterns(spark, fits, keys, len(space.names) + 1, L.Penalty("l2"))
-    long = L.with_feature_names(coefs, keys, space.names)
-    return long.groupBy("stratum", "feature").agg(F.avg("coef").alias("mean_coef"))
+    return mean_fold_coefficients(spark, P.count_patterns(design), space.names, {"mean_coef": "l2"})
+
+
+def experiment_coefficients(spark: SparkSession, data_dir: str, schemes: tuple[str, ...] = tuple(FE.SCHEMES)) -> DataFrame:
+    """Mean coefficients behind the ridge and lasso experiments of each diagnosis encoding: which
+    diagnoses drive the risk in each stratum."""
+    found = []
+    for scheme in schemes:
+        design, space = design_with_folds(spark, data_dir, scheme)
+        means = mean_fold_coefficients(spark, P.count_patterns(design), space.names, {"ridge_coef": "l2", "lasso_coef": "l1"})
+        found.append(means.select(F.lit(scheme).alias("scheme"), "*"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _grid_search(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -398,25 +423,27 @@ def fit_decision_tree_by_stratum(spark: SparkSession, data_dir: str) -> DataFram
     return M.score_report(P.labelled(pred), ["stratum"], rows="rows")
 
 
-def provider_observed_expected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed against expected 30-day deaths per provider in the held-out year.
-
-    Expected deaths are the summed probabilities of a per-stratum ridge model
-    (Charlson design, C = 1) fitted on the training years.  ``ratio`` is
-    observed / expected; ``z`` is (observed - expected) / sqrt(sum p(1-p)).
-    """
+def provider_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows with provider, discharge date, label and the probability of death under a
+    per-stratum ridge model (Charlson design, C = 1) fitted on the training years."""
     t = Tables(spark, data_dir)
     space = FE.feature_space("charlson", t.code_sets, t.code_map)
     from carelens.plans.cohort_jobs import cohort_frame
 
-    feats = FE.with_conditions(cohort_frame(spark, data_dir), t.code_sets, "charlson", extra=("provider",))
-    d = FE.design(feats, space, extra=("provider",)).where(F.col("stratum").isNotNull())
-    path = workspace(spark, "design_provider")
-    d.write.mode("overwrite").parquet(path)
-    d = spark.read.parquet(path)
+    extra = ("provider", "discharge_date")
+    feats = FE.with_conditions(cohort_frame(spark, data_dir), t.code_sets, "charlson", extra=extra)
+    d = P.stored(FE.design(feats, space, extra=extra).where(F.col("stratum").isNotNull()), "design_provider")
     coefs = _coef_table(spark, d.where(F.col("split") == "train"), ["stratum"], len(space.names) + 1, "l2")
-    pred = with_probability(d.where(F.col("split") == "test"), coefs, ["stratum"])
-    out = pred.groupBy("provider").agg(
+    return with_probability(d.where(F.col("split") == "test"), coefs, ["stratum"]).select(*extra, "label", "probability")
+
+
+def provider_observed_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against expected 30-day deaths per provider in the held-out year.
+
+    Expected deaths are the summed probabilities of ``provider_risks``.  ``ratio`` is
+    observed / expected; ``z`` is (observed - expected) / sqrt(sum p(1-p)).
+    """
+    out = provider_risks(spark, data_dir).groupBy("provider").agg(
         F.count(F.lit(1)).alias("episodes"),
         F.sum("label").cast("bigint").alias("observed"),
         F.sum("probability").alias("expected"),

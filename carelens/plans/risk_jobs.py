@@ -1,9 +1,11 @@
-"""Uses of the per-stratum ridge models: risks of discharges whose outcome is not known yet, and
-what area deprivation would add to the models."""
+"""Uses of the per-stratum ridge models: risks of discharges whose outcome is not known yet, what
+area deprivation would add to the models, and alerts when a provider's deaths exceed expectation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.operators import cohort as C
@@ -17,6 +19,8 @@ from carelens.plans.feature_jobs import feature_frame
 from carelens.sources.tables import Tables, publish, read_published
 
 DECILES = 10
+# Level at which built-up evidence for doubled odds of death raises an alert.
+ALERT_LEVEL = 5.0
 
 
 def keep_risk_models(spark: SparkSession, data_dir: str, target: str | None = None) -> str:
@@ -91,6 +95,35 @@ def compare_deprivation_feature(spark: SparkSession, data_dir: str) -> DataFrame
     return deprivation_gains(spark, rows, len(space.names))
 
 
+def excess_levels(risks: DataFrame, threshold: float = ALERT_LEVEL) -> DataFrame:
+    """Evidence, day by day, that a provider's odds of death are twice those the model expects.
+
+    Each row (provider, discharge_date, label, probability) weighs its log-likelihood ratio.  The
+    level adds up the days' weights and never falls below 0, so good months do not hide a later
+    excess; it goes on after an alert.  Rows are summed by day first, so a provider's window holds
+    one row for each day, however many episodes it has.
+    """
+    weight = F.col("label") * math.log(2) - F.log1p("probability")
+    days = risks.groupBy("provider", "discharge_date").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.sum("label").cast("bigint").alias("deaths"),
+        F.sum("probability").alias("expected"),
+        F.sum(weight).alias("weight"),
+    )
+    so_far = Window.partitionBy("provider").orderBy("discharge_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = days.withColumn("sum", F.sum("weight").over(so_far))
+    # The level is how far the sum stands above its lowest point, or above its start at 0.
+    level = F.col("sum") - F.least(F.min("sum").over(so_far), F.lit(0.0))
+    return summed.withColumn("level", level).select(
+        "provider", "discharge_date", "episodes", "deaths", "expected", "level", (F.col("level") >= threshold).alias("alert")
+    )
+
+
+def monitor_provider_mortality(spark: SparkSession, data_dir: str, threshold: float = ALERT_LEVEL) -> DataFrame:
+    """Each provider's deaths against expectation through the held-out year, with alerts."""
+    return excess_levels(MJ.provider_risks(spark, data_dir), threshold)
+
+
 RECENT_DISCHARGES_SQL = """
 WITH latest AS (
   SELECT * FROM episodes QUALIFY row_number() OVER (PARTITION BY episode_id ORDER BY extract_ts DESC) = 1

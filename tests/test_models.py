@@ -214,3 +214,35 @@ def test_polynomial_ridge_matches_numpy(spark, small_dir, design):
             assert abs(by[s][name] - w[j]) <= max(1e-3 * abs(w[j]), 1e-6), name
         else:
             assert X[:, j].sum() == 0
+
+
+def _lasso(X, y):
+    """L1-penalised fit by small steps, each followed by shrinking all but the intercept."""
+    w, rate = np.zeros(X.shape[1]), 4 / np.linalg.norm(X, 2) ** 2
+    for _ in range(5000):
+        w = w - rate * X.T @ (1 / (1 + np.exp(-X @ w)) - y)
+        w[1:] = np.sign(w[1:]) * np.maximum(np.abs(w[1:]) - rate, 0)
+    return w
+
+
+def test_mean_fold_coefficients_match_numpy(spark):
+    rng = np.random.default_rng(12)
+    n, width = 200, 3
+    X = rng.random((n, width)) < 0.5
+    y = (rng.random(n) < 0.2 + 0.4 * X[:, 0]).astype(float)
+    fold = np.arange(n) % 5
+    rows = [(1, "train", int(fold[i]), [int(j) for j in np.flatnonzero(X[i])], int(y[i]), int(1 - y[i])) for i in range(n)]
+    rows += [(2, "train", 0, [1], 1, 0)]  # one death: the fit without its fold has no rows, the others one class
+    counts = spark.createDataFrame(rows, "stratum int, split string, fold int, active_idx array<int>, pos long, neg long")
+    names = ["a", "b", "c"]
+    found = MJ.mean_fold_coefficients(spark, counts, names, {"ridge_coef": "l2", "lasso_coef": "l1"}).collect()
+    ridge = {(r["stratum"], r["feature"]): r["ridge_coef"] for r in found}
+    assert len(found) == 2 * (width + 1)
+    M = np.column_stack([np.ones(n), X]).astype(float)
+    want = np.mean([_newton(M[fold != k], y[fold != k], 1.0) for k in range(5)], axis=0)
+    assert [ridge[1, f] for f in ["(intercept)", *names]] == pytest.approx(want, abs=1e-6)
+    lasso = {(r["stratum"], r["feature"]): r["lasso_coef"] for r in found}
+    want = np.mean([_lasso(M[fold != k], y[fold != k]) for k in range(5)], axis=0)
+    assert [lasso[1, f] for f in ["(intercept)", *names]] == pytest.approx(want, abs=1e-4)
+    for coefs in (ridge, lasso):
+        assert [coefs[2, f] for f in ["(intercept)", *names]] == pytest.approx([4 / 5 * np.log(3), 0, 0, 0])

@@ -1,9 +1,14 @@
 """Risks of recent discharges and the gain from area deprivation, against brute force."""
 
+import datetime as dt
+import math
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.plans import model_jobs as MJ
 from carelens.plans import risk_jobs as R
 from carelens.session import workspace
 from carelens.sources.tables import publish, read_published
@@ -54,3 +59,33 @@ def test_recent_discharges_keep_their_models(spark, small_dir):
     publish(read_published(spark, models).withColumn("inputs", F.slice("inputs", 1, 3)), other)
     with pytest.raises(ValueError, match="fit them again"):
         R.score_recent_discharges(spark, small_dir, other)
+
+
+def test_excess_levels_match_a_day_by_day_sum(spark):
+    rng = np.random.default_rng(4)
+    start = dt.date(2019, 4, 1)
+    rows = []
+    for provider, death_rate in (("A", 0.1), ("B", 0.5), (None, 0.3)):
+        for day in rng.integers(0, 60, 300):
+            rows.append((provider, start + dt.timedelta(int(day)), int(rng.random() < death_rate), float(rng.uniform(0.02, 0.2))))
+    found = R.excess_levels(spark.createDataFrame(rows, "provider string, discharge_date date, label int, probability double"), 3.0).collect()
+    days = defaultdict(list)
+    for provider, day, label, p in rows:
+        days[provider, day].append((label, p))
+    assert len(found) == len(days)
+    level = defaultdict(float)
+    for r in sorted(found, key=lambda r: r["discharge_date"]):
+        of_day = days[r["provider"], r["discharge_date"]]
+        level[r["provider"]] = max(0.0, level[r["provider"]] + sum(label * math.log(2) - math.log(1 + p) for label, p in of_day))
+        assert r["level"] == pytest.approx(level[r["provider"]], abs=1e-9)
+        assert (r["episodes"], r["deaths"]) == (len(of_day), sum(label for label, _ in of_day))
+        assert r["alert"] == (level[r["provider"]] >= 3.0)
+    assert {r["provider"] for r in found if r["alert"]} >= {"B"}
+
+
+def test_monitored_days_add_up_to_the_provider_totals(spark, small_dir):
+    days = R.monitor_provider_mortality(spark, small_dir).groupBy("provider").agg(*[F.sum(c) for c in ("episodes", "deaths", "expected")])
+    totals = MJ.provider_observed_expected(spark, small_dir).select("provider", "episodes", "observed", "expected")
+    found, want = (sorted(map(tuple, df.collect())) for df in (days, totals))
+    assert [r[:3] for r in found] == [r[:3] for r in want] and found
+    assert [r[3] for r in found] == pytest.approx([r[3] for r in want])
