@@ -4,6 +4,7 @@ The text that starts a record can also stand inside a payload. Reading therefore
 files at every such place, and each piece names, by its stated length, the offset at which the
 next record must start. Following these from the start of a file reaches the true records;
 all other places are part of a payload. Pointer jumping doubles the reach with each step.
+A record whose length leads nowhere is broken; the chain goes on at the next one that leads on.
 """
 
 from __future__ import annotations
@@ -20,8 +21,12 @@ from pyspark.sql.window import Window
 from carelens.llm.text import stored, text_of
 from carelens.operators.joins import bounded_broadcast
 
+#: Starts each record that is written.
 MAGIC = "WARC/1.0\r\n"
 
+#: Starts a record of any version that is read: 1.0 and 1.1 differ in nothing else that matters here.
+START = "WARC/1."
+
 #: Names a page in record headers.
 URN = "urn:page:"
 
@@ -83,65 +88,103 @@ def _header(name: str, text: Column) -> Column:
     return F.when(found != "", found)
 
 
-def _reached(offset: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """Which of the sorted offsets the chain from the first one passes through."""
+def _first_from(marked: np.ndarray) -> np.ndarray:
+    """For each place the first marked one at or after it; their number where there is none."""
+    places = np.where(marked, np.arange(len(marked)), len(marked))
+    return np.minimum.accumulate(places[::-1])[::-1]
+
+
+def _reached(offset: np.ndarray, following: np.ndarray, end: int) -> np.ndarray:
+    """Which of the sorted offsets are sound records that the chain from the first one passes through.
+
+    A record is sound if its successor stands at a known offset, or if it ends with the file, whose
+    last blank lines may be missing. From any other the chain goes on at the next sound one.
+    """
     n = len(offset)
     place = np.searchsorted(offset, following)
-    jump = np.where(offset[np.minimum(place, n - 1)] == following, place, n)  # n: leads to no known place
-    jump = np.append(np.where(place < n, jump, n), n)
+    known = offset[np.minimum(place, n - 1)] == following
+    sound = known | (np.abs(following - end) <= len(_BREAK))
+    jump = np.append(np.where(known, place, np.where(sound, n, _first_from(sound))), n)
     reached = np.zeros(n + 1, bool)
     reached[0] = True
     while True:
         more = reached.copy()
         more[jump[reached]] = True
         if np.array_equal(more, reached):
-            return reached[:n]
+            return reached[:n] & sound
         reached, jump = more, jump[jump]
 
 
+def _following(offset: np.ndarray, starts: np.ndarray, head: np.ndarray, stated: np.ndarray) -> np.ndarray:
+    """Where the record after each piece must start; -1 for pieces that start no record.
+
+    ``head`` has the bytes up to the header's end and ``stated`` the length in it, or -1. A header that
+    names ``START`` itself, as an address can, was cut there: its end or length stands in a later piece.
+    """
+    n = len(offset)
+    end, length = _first_from(head >= 0), _first_from(stated >= 0)
+    next_start = np.append(_first_from(starts), n)[1:]
+    whole = starts & (end < next_start) & (length <= end)
+    end, length = np.minimum(end, n - 1), np.minimum(length, n - 1)
+    return np.where(whole, offset[end] + head[end] + stated[length] + 2 * len(_BREAK), -1)
+
+
 def _owners(table: pa.Table) -> pa.Table:
-    """For the pieces of one file: the record that each belongs to, as the number of its first piece."""
+    """For the pieces of one file: the record that each belongs to, as the number of its first piece.
+
+    A piece outside all sound records is ``lost`` and stands alone.
+    """
     table = table.sort_by([("block", "ascending"), ("piece", "ascending")])
-    piece, size, length = (table.column(c).to_numpy() for c in ("piece", "size", "length"))
+    piece, size, starts, head, stated = (table.column(c).to_numpy() for c in ("piece", "size", "starts", "head", "stated"))
     offset = np.cumsum(size) - size
-    # The first piece is what stands before the first record: nothing.
-    true = np.append(False, _reached(offset[1:], (offset + length)[1:])) if len(piece) > 1 else np.zeros(len(piece), bool)
-    owner = np.maximum.accumulate(np.where(true, np.arange(len(piece)), -1))
-    inside = owner >= 0
-    return pa.table({"piece": piece[inside], "record": piece[owner[inside]], "part": np.arange(len(piece))[inside] - owner[inside]})
+    following = _following(offset, starts.astype(bool), head, stated)
+    # The first piece is what stands before the first record.
+    sound = np.append(False, _reached(offset[1:], following[1:], size.sum())) if len(piece) > 1 else np.zeros(len(piece), bool)
+    places = np.arange(len(piece))
+    owner = np.maximum.accumulate(np.where(sound, places, -1))
+    lost = (owner < 0) | (offset >= np.where(owner < 0, 0, following[owner]))
+    owner = np.where(lost, places, owner)
+    kept = ~lost | (size > len(START))
+    return pa.table({"piece": piece[kept], "record": piece[owner[kept]], "part": (places - owner)[kept], "lost": lost[kept]})
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Read the records of all archives below ``path``: ``header`` text and ``block`` bytes.
+    """Read the records of all archives below ``path``: ``file``, ``header`` text and ``block`` bytes.
 
-    Archives may be compressed as a whole. Uncompressed ones are read in parallel parts. Bytes
-    that no chain from a file's start leads to are left out.
+    Archives may be compressed as a whole. Uncompressed ones are read in parallel parts. Broken
+    records, and bytes between records, are returned as they are, with a null ``header``: no byte
+    goes missing unseen, and the sound records after them are read.
     """
     value = F.col("value").cast("binary")
     header = F.substring_index("value", _BREAK, 1)
-    cut = spark.read.option("lineSep", MAGIC).text(path).select(
+    cut = spark.read.option("lineSep", START).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block_start"), F.monotonically_increasing_id().alias("piece"), value.alias("bytes"),
         header.alias("header"),
     )
     # Numbers of pieces depend on how the files are split, so all further steps start from one stored reading.
     cut = stored(cut, "archive-pieces")
+    closed = F.octet_length("header") < F.octet_length("bytes")
+    none = F.lit(-1).cast("long")
     sizes = cut.select(
         "file", F.col("block_start").alias("block"), "piece",
-        (F.octet_length("bytes") + len(MAGIC)).cast("long").alias("size"),
-        (F.octet_length("header") + _header("Content-Length", F.col("header")).cast("long") + len(MAGIC) + 2 * len(_BREAK)).alias("length"),
-    ).withColumn("length", F.coalesce("length", F.lit(-1).cast("long")))
-    owners = stored(sizes.groupBy("file").applyInArrow(_owners, "piece long, record long, part long"), "archive-records")
+        (F.octet_length("bytes") + len(START)).cast("long").alias("size"),
+        F.substring("header", 1, 3).rlike(r"^[0-9]\r\n").cast("int").alias("starts"),
+        F.when(closed, (F.octet_length("header") + len(START)).cast("long")).otherwise(none).alias("head"),
+        F.coalesce(_header("Content-Length", F.col("header")).try_cast("long"), none).alias("stated"),
+    )
+    owners = stored(sizes.groupBy("file").applyInArrow(_owners, "piece long, record long, part long, lost boolean"), "archive-records")
     parts = F.count(F.lit(1)).over(Window.partitionBy("record"))
     placed = cut.join(bounded_broadcast(owners.withColumn("parts", parts)), "piece")
-    # A payload that holds the start of a record was cut there and is put together again.
-    rest = placed.where("parts > 1").groupBy("record").agg(
-        F.min_by("header", "part").alias("header"),
-        F.array_sort(F.collect_list(F.struct("part", "bytes"))).alias("all"),
-    )
-    joined = F.aggregate("all", F.lit(b""), lambda whole, p: F.when(p["part"] == 0, p["bytes"]).otherwise(F.concat(whole, F.lit(MAGIC.encode()), p["bytes"])))
-    records = placed.where("parts = 1").select("header", "bytes").unionByName(rest.select("header", joined.alias("bytes")))
+    # A record that holds the start of another was cut there and is put together again.
+    rest = placed.where("parts > 1").groupBy("record").agg(F.first("file").alias("file"), F.array_sort(F.collect_list(F.struct("part", "bytes"))).alias("all"))
+    joined = F.aggregate("all", F.lit(b""), lambda whole, p: F.when(p["part"] == 0, p["bytes"]).otherwise(F.concat(whole, F.lit(START.encode()), p["bytes"])))
+    whole = rest.select("file", joined.alias("bytes")).select("file", F.substring_index(F.col("bytes").cast("string"), _BREAK, 1).alias("header"), "bytes")
+    records = placed.where("parts = 1 and not lost").select("file", "header", "bytes").unionByName(whole)
     length = _header("Content-Length", F.col("header")).cast("int")
-    return records.select("header", F.substring(F.col("bytes"), F.octet_length("header") + len(_BREAK) + 1, length).alias("block"))
+    block = F.substring(F.col("bytes"), F.octet_length("header") + len(_BREAK) + 1, length)
+    lost = placed.where("lost").select("file", F.lit(None).cast("string").alias("header"), F.col("bytes").alias("block"))
+    # What is left of the version is no part of the header.
+    return records.select("file", F.expr("substring(header, 4)").alias("header"), block.alias("block")).unionByName(lost)
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -149,12 +192,13 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
     Returns ``page_id``, ``payload`` (null for revisits), ``payload_bytes``, ``payload_digest``
     (base32 SHA-1), ``record_type`` and ``refers_to``. Size and digest are those of the payload
-    read, and for revisits those that the record states.
+    read, and for revisits those that the record states. Broken records are left out; ``read_archives``
+    returns them.
     """
     http = F.substring_index(F.decode("block", "ISO-8859-1"), _BREAK, 1)
     number = lambda name: F.regexp_extract(_header(name, F.col("header")), rf"{URN}(-?\d+)", 1)
     as_id = lambda text: F.when(text != "", text.cast("long"))
-    pages = read_archives(spark, path).select(
+    pages = read_archives(spark, path).where("header is not null").select(
         as_id(number("WARC-Record-ID")).alias("page_id"),
         _header("WARC-Type", F.col("header")).alias("record_type"),
         as_id(number("WARC-Refers-To")).alias("refers_to"),

@@ -14,7 +14,7 @@ from carelens.llm import mixing, packing
 from carelens.llm.mixing import mixing_plan, schedule
 from carelens.llm.packing import encoding, pack, plan_windows, read_vocabulary
 from carelens.llm.token_ledger import commit_batch, deleted, inserted, revised, token_counts, totals
-from carelens.llm.warc import MAGIC, read_pages, write_archives
+from carelens.llm.warc import MAGIC, read_archives, read_pages, write_archives
 from carelens.session import workspace
 from rows import prose
 
@@ -95,6 +95,33 @@ def test_archives_with_records_inside_payloads(spark):
         assert found[1].payload_digest == found[8].payload_digest != found[9].payload_digest
 
 
+def _record(k, payload, version="1.1", length=None, url="http://a/"):
+    block = f"HTTP/1.1 200 OK\r\n\r\n{payload}".encode()
+    head = f"WARC/{version}\r\nWARC-Type: response\r\nWARC-Target-URI: {url}\r\nWARC-Record-ID: <urn:page:{k}>\r\nContent-Length: {length or len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    """Archives made up for this test, some with wrong lengths."""
+    payload = lambda k: f"page {k} WARC/1.0 WARC/1.1\r\nContent-Length: many\r\n\r\n"
+    sound = [_record(k, payload(k), url="http://a/WARC/1.1/b") for k in range(5)]
+    files = {
+        "newer": b"".join(sound),
+        "mixed": _record(10, "a", "1.0") + _record(11, "b"),
+        "broken": _record(20, "a") + _record(21, "lost", length=7) + _record(22, "c") + _record(23, "lost", length=900) + _record(24, "e"),
+        "torn": _record(30, "a") + _record(31, "lost" * 50)[:-60],
+        "first": _record(40, "lost", length=3) + _record(41, "b"),
+        "trimmed": b"lost" + _record(50, "a") + _record(51, "b")[:-4],
+    }
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    found = {r.page_id: r.payload.decode() for r in read_pages(spark, str(tmp_path)).collect()}
+    assert found == {**{k: payload(k) for k in range(5)}, 10: "a", 11: "b", 20: "a", 22: "c", 24: "e", 30: "a", 41: "b", 50: "a", 51: "b"}
+    lost = read_archives(spark, str(tmp_path)).where("header is null").collect()
+    assert sorted(r.file.rsplit("/", 1)[1] for r in lost) == ["broken", "broken", "first", "torn", "trimmed"]
+    assert all(b"lost" in r.block for r in lost)
+
+
 def test_totals_follow_changes_once(spark):
     rows = [(k, prose(k), "en" if k % 2 else None, "a") for k in range(20)]
     docs, vocabulary = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string"), read_vocabulary()
