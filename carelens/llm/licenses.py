@@ -4,7 +4,8 @@ Every run of two and of four consecutive words of a text is hashed and joined to
 the places where license templates hold the same run. A match votes for the
 diagonal *word position in the text minus word position in the template*: a copied
 passage puts its votes on one diagonal, and a few words put in or left out move them
-to a neighbouring one. Neighbouring diagonals are merged, and a merged span counts only
+to a neighbouring one. Neighbouring diagonals are merged, a passage's up to its own length apart,
+as a page footer may stand in its middle. A merged span counts only
 if the runs that it matched cover enough of the template's words: all of them for names,
 most of them for passages.
 """
@@ -60,9 +61,6 @@ PASSAGES = {
 #: Words in a run: phrases vote with the short one, passages with the long one.
 SHORT_RUN, LONG_RUN = 2, 4
 
-#: Diagonals of a passage at most this far apart belong to one span.
-DRIFT = 4
-
 #: Least share of a passage's words that the matched runs of a span cover.
 LEAST_SHARE = 0.7
 
@@ -133,7 +131,7 @@ def scan_licenses(
         .agg(F.count(F.lit(1)).alias("rows"), F.collect_set("template_word").alias("matched"))
     )
     along = Window.partitionBy(*document, "template").orderBy("diagonal")
-    drift = F.when(F.col("run_length") == LONG_RUN, DRIFT).otherwise(0)
+    drift = F.when(F.col("run_length") == LONG_RUN, F.col("length")).otherwise(0)
     covered = F.flatten(F.transform("matched", lambda start: F.sequence(start, start + F.col("run_length") - 1)))
     spans = (
         diagonals.withColumn("apart", F.col("diagonal") - F.lag("diagonal").over(along) > drift)

@@ -37,12 +37,16 @@ def test_license_places(spark):
         (2, "general public. License public license"),
         (3, "one two " + changed),
         (4, "summit license, mitlicense"),
+        (5, " ".join([*passage[:9], "page 3 of 12 printed on a monday", *passage[9:]])),
+        (6, " ".join([*passage[:9], prose(1, 400), *passage[9:]])),
+        (7, " ".join([*passage[:9], *passage[:9], *passage[:9]])),
     ]
     found = {r.doc_id: r for r in license_report(scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))).collect()}
     assert found[1][1:8] == (7, 3, 0, 5, "apache,mit", "apache,mit", 1.0)
     assert found[2][1:7] == (5, 1, 0, 0, "gpl", "gpl")
     assert found[3].n_base == 0 and found[3].labels == "bsd" and 0.7 <= found[3].score < 1
     assert found[4][1:8] == (3, 0, None, None, "", "", 0.0)
+    assert [found[k].labels for k in (5, 6, 7)] == ["bsd", "", ""]
 
 
 def test_measures_of_repeated_windows(spark):
