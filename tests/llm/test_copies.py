@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+import re
+from collections import defaultdict
 
 import numpy as np
+import xxhash
 
 from carelens.llm.components import components, roots
 from carelens.llm.exact_dedup import QuotientFilter, find_copies, merged
@@ -28,6 +32,29 @@ def test_smallest_id_of_equal_texts_stays(spark):
     assert found == {5: (3, 3, False), 3: (3, 3, True), 7: (3, 3, False), 9: (9, 1, True), 8: (2, 2, False), 2: (2, 2, True), 1: (1, 1, True)}
 
 
+def test_copies_match_a_comparison_of_all_texts(spark):
+    pick = random.Random(6)
+    gaps = [" ", "  ", "\t", "\n ", "\x0b", "\r\n", "\u00a0", "\x1f"]
+    texts = {k: "".join(pick.choice(["a", "b", "é"]) + pick.choice(gaps) for _ in range(pick.randrange(4))) for k in range(400)}
+    groups = defaultdict(list)
+    for k, text in texts.items():
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text)].append(k)
+    wanted = {
+        k: (min(members), len(members), k == min(members), hashlib.sha256(text.encode()).hexdigest()) for text, members in groups.items() for k in members
+    }
+    found = find_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in found} == wanted
+
+
+def test_fingerprint_counts_the_bits_of_all_shingles():
+    texts = [prose(1, 700), "A b\tC\nd É", "one two", "X", "a a a a a a", prose(2, 40) + "\u00a0x"]
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))]
+        hashes = [xxhash.xxh64_intdigest(x.encode(), seed=42) for x in shingles]
+        assert fingerprint(text) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 def _near(prints):
     distance = np.bitwise_count(prints[:, None] ^ prints[None])
     return {(i, j) for i, j in zip(*np.nonzero(distance <= 3)) if i < j}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import os
 import zlib
 from collections import defaultdict
@@ -92,7 +94,8 @@ def test_archives_with_records_inside_payloads(spark):
         assert {k: r.refers_to for k, r in found.items()} == {1: 8, 2: 6, 3: None, 4: 5, 5: None, 6: None, 7: None, 8: None, 9: None}
         assert all(r.payload == (html[k] or "").encode() for k, r in found.items() if r.record_type == "response")
         assert all(r.payload_bytes == len((html[k] or "").encode()) for k, r in found.items())
-        assert found[1].payload_digest == found[8].payload_digest != found[9].payload_digest
+        digest = lambda text: base64.b32encode(hashlib.sha1((text or "").encode()).digest()).decode()
+        assert {k: r.payload_digest for k, r in found.items()} == {k: digest(h) for k, h in html.items()}
 
 
 def _record(k, payload, version="1.1", length=None, url="http://a/"):

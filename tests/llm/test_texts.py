@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from itertools import product
 
@@ -12,12 +13,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.llm import lm_scoring, quality_model
+from carelens.llm import lm_scoring, quality_model, queries
 from carelens.llm.licenses import PASSAGES, license_report, scan_licenses
 from carelens.llm.lm_scoring import score_against
 from carelens.llm.quality_rules import judge_quality, measure
 from carelens.llm.text import ASCII_SIGNS, words_of
 from rows import prose
+from support import data_root
 
 
 def test_words_of_mixed_texts():
@@ -91,6 +93,16 @@ def test_quality_of_texts_not_seen(spark):
     assert all((score > 0.5) == (k % 2 == 1) for k, score in scored)
 
 
+def test_scores_of_held_out_documents(spark):
+    data_dir = f"{data_root()}/sf0.001"
+    found = queries.document_quality(spark, data_dir).collect()
+    assert len(found) == spark.read.parquet(f"{data_dir}/documents.parquet").count()
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) and r.predicted == int(r.score >= 0.3) and 0 <= r.score <= 1 for r in found)
+    labels = dict(spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality").collect())
+    unseen = [r.predicted == labels[r.doc_id] for r in found if r.held_out and labels.get(r.doc_id) is not None]
+    assert sum(unseen) >= 0.9 * len(unseen) > 0
+
+
 def test_losses_tell_target_from_rest(spark):
     rows = [(k, prose(k, 100) if k % 2 else prose(k, 100).replace("1", "7")) for k in range(60)]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
