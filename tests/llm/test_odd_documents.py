@@ -15,6 +15,9 @@ from carelens.llm.packing import pack, read_vocabulary
 from carelens.llm.quality_model import fit_on, quality_of
 from carelens.llm.quality_rules import judge_quality
 from carelens.llm.simhash import near_duplicates
+from carelens.llm.token_ledger import commit_batch, inserted, token_counts, totals
+from carelens.llm.warc import read_pages, write_archives
+from carelens.session import workspace
 from rows import odd_documents
 
 
@@ -23,7 +26,14 @@ def _quality(docs):
     return docs.select("doc_id", quality_of(F.col("text"), fit_on(docs, labels, "quality")).alias("quality"))
 
 
+def _archived(docs):
+    path = workspace(docs.sparkSession, "archives")
+    write_archives(docs, path, "doc_id", "source", "text")
+    return read_pages(docs.sparkSession, path).withColumnRenamed("page_id", "doc_id")
+
+
 OPERATORS = {
+    "archives": _archived,
     "licenses": lambda docs: license_report(scan_licenses(docs)),
     "copies": find_copies,
     "rules": judge_quality,
@@ -54,3 +64,11 @@ def test_packing_of_odd_rows(spark):
     assert Counter(r.doc_id for r in ends.collect()) == Counter(r.doc_id for r in docs.collect())
     assert packed.where("doc_id = 30").select("start", "length", "doc_tokens").collect() == [(0, 1, 1)]
     assert pack(docs.where("false"), read_vocabulary()).collect() == []
+
+
+def test_token_totals_of_odd_rows(spark):
+    docs, vocabulary = odd_documents(spark), read_vocabulary()
+    for rows in (docs, docs.where("false")):
+        path = workspace(spark, "ledger")
+        assert commit_batch(path, "all", inserted(token_counts(rows, vocabulary, "v1")))
+        assert sum(r[3] for r in totals(spark, path).collect()) == rows.count()
