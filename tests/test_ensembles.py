@@ -100,6 +100,29 @@ def test_calibrated_ensembles_match_brute_force(spark, design, people):
             assert abs(got[outer, tuple(np.flatnonzero(x[1:]))] - p) < 1e-6
 
 
+@pytest.mark.parametrize("model", ["l2", "l1", "svm", "boosted"])
+def test_large_strata_have_the_ensembles_of_small_ones(spark, design, monkeypatch, model):
+    def found():
+        score = E._model_scores(spark, E.Experiment("charlson", model, model, trees=TR.TreeParams(2, 0.3, 1)), FEATURES)
+        rows = P.calibrated_ensembles(spark, P.count_patterns(design), score, MJ.sigmoids(spark)).collect()
+        return {(r["stratum"], r["outer"], tuple(r["active_idx"])): r["probability"] for r in rows}
+
+    small = found()
+    monkeypatch.setattr(P, "LOCAL_PATTERNS", 20)  # stratum 7 alone is larger
+    large = found()
+    assert small.keys() == large.keys() and {s for s, *_ in small} == {7, 8}
+    assert all(abs(p - large[k]) < 1e-6 for k, p in small.items())
+
+
+def test_an_experiment_of_small_strata_needs_few_jobs(spark, design):
+    counts = P.count_patterns(design)
+    spark.sparkContext.setJobGroup("ensembles", "one ensemble for each stratum")
+    P.calibrated_ensembles(spark, counts, MJ.linear_scores(spark, FEATURES + 1, "l1"), MJ.sigmoids(spark)).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("ensembles")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) <= 15
+
+
 def _plain_boost(X, y, depth, rate, trees):
     """Boosted trees grown node by node."""
     margin = np.zeros(len(y))
