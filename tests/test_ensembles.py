@@ -156,6 +156,14 @@ def test_boosted_trees_match_brute_force(people):
         assert np.abs(got - _plain_boost(X, y, point.max_depth, point.learning_rate, point.n_trees)).max() < 1e-9
 
 
+def test_fits_of_one_design_grow_side_by_side(people):
+    X, y, _ = people
+    one, other = y.astype(float), np.where(np.arange(len(y)) < 60, y, 0.0)
+    model = TR.BoostedTrees((TR.TreeParams(3, 0.3, 10),))
+    for up, margins in zip((one, other), model.each(X, np.array([one, other]), np.array([1 - one, 1 - one]))):
+        assert np.abs(margins - model(X, up, 1 - one)[0]).max() < 1e-9
+
+
 def test_leaf_steps_and_row_samples(people):
     X, y, _ = people
     small = TR.TreeParams(n_trees=1, learning_rate=1.0, max_delta_step=0.1)
