@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from carelens import schemas
 from carelens.functions import bands
 from carelens.operators import cohort as C
+from carelens.operators.joins import bounded_broadcast
+from carelens.operators.patterns import stored
 from carelens.sources.tables import Tables, read_if_written
 
 REJECT_SCHEMA = T.StructType([*schemas.EPISODES.fields, T.StructField("reject_reason", T.StringType())])
@@ -45,6 +47,17 @@ def episode_store(spark: SparkSession, store: str, before: int | None = None) ->
     return C.latest_deliveries(rows)
 
 
+def delivered_before(spark: SparkSession, store: str, batch: DataFrame, epoch: int) -> DataFrame:
+    """Latest earlier delivery of each episode that comes again in ``batch``.
+
+    Few do: only ids are compared to find them, so that a batch does not sort all earlier deliveries.
+    """
+    earlier = _epochs(spark, f"{store}/changes", schemas.EPISODES, before=epoch).drop("epoch")
+    again = batch.select("episode_id").join(earlier.select("episode_id"), "episode_id", "left_semi").distinct()
+    again = bounded_broadcast(stored(again, "episodes-again"))
+    return stored(C.latest_deliveries(earlier.join(again, "episode_id", "left_semi")), "earlier-deliveries")
+
+
 def rejected_deliveries(spark: SparkSession, store: str) -> DataFrame:
     """Delivered rows that the store could not take, with ``reject_reason``."""
     return _epochs(spark, f"{store}/rejects", REJECT_SCHEMA).drop("epoch")
@@ -119,8 +132,7 @@ def run_cohort_counts(spark: SparkSession, data_dir: str, landing: str, store: s
 
     def handle(batch: DataFrame, epoch: int) -> None:
         accepted = _accept(batch, store, epoch)
-        touched = accepted.select("episode_id").distinct()
-        before = episode_store(spark, store, before=epoch).join(touched, "episode_id", "left_semi")
+        before = delivered_before(spark, store, accepted, epoch)
         after = C.latest_deliveries(before.unionByName(accepted))
         old = cohort_counts(before).select("stratum", "year_index", (-F.col("episodes")).alias("episodes"), (-F.col("deaths")).alias("deaths"))
         new = cohort_counts(after)

@@ -33,6 +33,18 @@ def test_counts_are_gone_with_their_last_episode(spark, small_dir):
         assert (S.current_counts(spark, store).count() > 0) == left
 
 
+def test_only_repeated_episodes_are_read_again(spark, small_dir):
+    store = workspace(spark, "again-store")
+    rows = Tables(spark, small_dir).episodes.dropDuplicates(["episode_id"]).orderBy("episode_id").limit(6)
+    later = rows.withColumn("extract_ts", F.expr("extract_ts + interval 9 days"))
+    for epoch, delivery in enumerate((rows, later)):
+        delivery.write.parquet(f"{store}/changes/epoch={epoch}")
+    batch = rows.limit(2)
+    assert S.delivered_before(spark, store, batch, 0).count() == 0
+    found = S.delivered_before(spark, store, batch, 2)
+    assert sorted(found.collect()) == sorted(later.join(batch, "episode_id", "left_semi").select(found.columns).collect())
+
+
 def test_unreadable_store_is_no_empty_store(spark):
     assert S.episode_store(spark, workspace(spark, "never-written")).count() == 0
     with pytest.raises(Exception, match="nosuchstore"):
