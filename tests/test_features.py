@@ -55,3 +55,8 @@ def test_features_are_built_in_one_scan(spark, small_dir):
     for scheme in ("charlson", "ccs"):
         plan = J.feature_frame(spark, small_dir, scheme)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("/episodes.parquet") == 1 and "hashpartitioning(codes" not in plan
+
+
+def test_prevalence_reads_the_episodes_once(spark, small_dir):
+    for job in (J.condition_prevalence_by_stratum, J.ccs_category_prevalence):
+        assert job(spark, small_dir)._jdf.queryExecution().executedPlan().toString().count("/episodes.parquet") == 1
