@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.operators import newton
 from carelens.operators import patterns as P
 from carelens.operators import splits as S
 from carelens.operators import trees as TR
@@ -156,6 +157,11 @@ def test_boosted_trees_match_brute_force(people):
         assert np.abs(got - _plain_boost(X, y, point.max_depth, point.learning_rate, point.n_trees)).max() < 1e-9
 
 
+def test_scores_of_one_class_have_a_flat_sigmoid():
+    a, b = newton.sigmoid(np.array([-3.1, 0.2, 1.7]), np.zeros(3), np.array([1.0, 2.0, 4.0]))
+    assert a == 0 and abs(1 / (1 + np.exp(b)) - 1 / 9) < 1e-12
+
+
 def test_fits_of_one_design_grow_side_by_side(people):
     X, y, _ = people
     one, other = y.astype(float), np.where(np.arange(len(y)) < 60, y, 0.0)
