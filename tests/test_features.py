@@ -62,10 +62,9 @@ def test_prevalence_reads_the_episodes_once(spark, small_dir):
         assert job(spark, small_dir)._jdf.queryExecution().executedPlan().toString().count("/episodes.parquet") == 1
 
 
-def test_codes_are_looked_up_a_batch_at_a_time(spark):
-    # Texts that lie next to each other in a batch make no code together.
-    texts = ["A0", "01", None, "A00", "1", "xA001"] * 50
-    rows = spark.createDataFrame(list(enumerate(texts)), "place int, codes string").coalesce(1)
-    df = with_matches(rows, {"A00": {7}, "A001": {2, 9}}, "found")
-    assert [r.found for r in df.orderBy("place").collect()] == [[], [], [], [7], [], [2, 7, 9]] * 50
-    assert "ArrowEvalPython" in df._jdf.queryExecution().executedPlan().toString()
+def test_only_places_that_start_a_code_are_looked_up(spark):
+    texts = ["A0", "01", None, "A00", "A0A001", "xA001"]
+    df = with_matches(spark.createDataFrame([(t,) for t in texts], "codes string"), {"A00": {7}, "A001": {2, 9}}, "found")
+    assert [r.found for r in df.collect()] == [[], [], [], [7], [2, 7, 9], [2, 7, 9]]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_extract_all(codes" in plan and "split(codes" not in plan
