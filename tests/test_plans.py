@@ -1,10 +1,12 @@
 """Physical plans of the table jobs: JVM-side, no pair explosions, pruned scans."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelens.plans import cohort_jobs as CJ
 from carelens.plans import feature_jobs as FJ
 from carelens.plans import metric_jobs as MJ
+from carelens.plans import model_jobs
 from carelens.plans import quality_jobs as QJ
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -45,3 +47,16 @@ def test_code_map_is_broadcast_and_scan_pruned(spark, medium_dir):
 def test_latest_delivery_is_limited_before_the_shuffle(spark, small_dir):
     plan = _plan(CJ.cohort_frame(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_designs_build_the_cohort_once(spark, small_dir):
+    rows = CJ.cohort_frame(spark, small_dir).count()
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(band):
+        seen.add(1)
+        return band
+
+    model_jobs.design_with_folds(spark, small_dir, "charlson", CJ.cohort_frame(spark, small_dir).withColumn("age_band", counted("age_band")))
+    assert 0 < seen.value <= rows
