@@ -60,3 +60,12 @@ def test_designs_build_the_cohort_once(spark, small_dir):
 
     model_jobs.design_with_folds(spark, small_dir, "charlson", CJ.cohort_frame(spark, small_dir).withColumn("age_band", counted("age_band")))
     assert 0 < seen.value <= rows
+
+
+def test_coefficients_of_all_encodings_share_one_cohort(spark, small_dir, monkeypatch):
+    built, make = [], CJ.cohort_frame
+    for module in (model_jobs, FJ):
+        monkeypatch.setattr(module, "cohort_frame", lambda *args: built.append(1) or make(*args))
+    monkeypatch.setattr(model_jobs, "mean_fold_coefficients", lambda spark, counts, *_: counts)
+    model_jobs.experiment_coefficients(spark, small_dir, ("charlson", "elixhauser"))
+    assert len(built) == 1
