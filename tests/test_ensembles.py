@@ -241,3 +241,13 @@ def test_named_models_run_without_calibration(spark, design, people, monkeypatch
     for r in found:
         assert abs(r["probability"] - 1 / (1 + np.exp(-ones[r["episode_id"]] @ w))) < 1e-5
     assert len(found) == held.sum()
+
+
+def test_depths_share_trees_until_they_differ(people, monkeypatch):
+    X, y = people[0], people[1]
+    calls, grow = [], TR.grow
+    monkeypatch.setattr(TR, "grow", lambda *args: calls.append(len(args[1])) or grow(*args))
+    points = [TR.TreeParams(d, 0.3, 20) for d in (1, 2, 3, 20, 30, 40)]
+    TR.boosted_margins(X, y.astype(float), 1.0 - y, points)
+    # One call for each tree, and one more where depths part; those that no tree reaches stay together.
+    assert len(calls) <= 20 + len(points) and max(calls) < len(points)
