@@ -246,3 +246,13 @@ def test_mean_fold_coefficients_match_numpy(spark):
     assert [lasso[1, f] for f in ["(intercept)", *names]] == pytest.approx(want, abs=1e-4)
     for coefs in (ridge, lasso):
         assert [coefs[2, f] for f in ["(intercept)", *names]] == pytest.approx([4 / 5 * np.log(3), 0, 0, 0])
+
+
+def test_wide_fits_of_many_patterns_need_no_job_for_each_step(spark, monkeypatch):
+    def in_steps(*args):
+        raise AssertionError("solved in steps")
+
+    monkeypatch.setattr(W, "_fit_in_steps", in_steps)
+    patterns = [(1, [i for i in range(15) if n >> i & 1], n % 3, 2) for n in range(21_000)]
+    train = spark.createDataFrame(patterns, "stratum int, active_idx array<int>, pos int, neg int")
+    assert len(W.fit_wide(train, ["stratum"]).first()["w"]) == 16
