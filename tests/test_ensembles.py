@@ -251,3 +251,12 @@ def test_depths_share_trees_until_they_differ(people, monkeypatch):
     TR.boosted_margins(X, y.astype(float), 1.0 - y, points)
     # One call for each tree, and one more where depths part; those that no tree reaches stay together.
     assert len(calls) <= 20 + len(points) and max(calls) < len(points)
+
+
+def test_controls_prepare_one_design(spark, monkeypatch):
+    designs, runs = [], []
+    monkeypatch.setattr(E.MJ, "design_with_folds", lambda *args: designs.append(args) or ("design", "space"))
+    scores = spark.createDataFrame([("run", 1)], "run_id string, stratum int")
+    monkeypatch.setattr(E, "run_experiment", lambda *args, prepared=None, **options: runs.append(prepared) or scores)
+    E.experiment_charlson_controls(spark, "tables")
+    assert len(designs) == 1 and runs == [("design", "space")] * 2
