@@ -1,5 +1,7 @@
 """Trees, calibrated ensembles and experiments on small made-up designs, against brute force."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -253,10 +255,13 @@ def test_depths_share_trees_until_they_differ(people, monkeypatch):
     assert len(calls) <= 20 + len(points) and max(calls) < len(points)
 
 
-def test_controls_prepare_one_design(spark, monkeypatch):
+def test_controls_and_restarts_prepare_one_design(spark, monkeypatch):
     designs, runs = [], []
     monkeypatch.setattr(E.MJ, "design_with_folds", lambda *args: designs.append(args) or ("design", "space"))
+    monkeypatch.setattr(E, "unfinished_strata", lambda *args: spark.range(3).selectExpr("id as stratum"))
     scores = spark.createDataFrame([("run", 1)], "run_id string, stratum int")
+    monkeypatch.setattr(E, "read_scores", lambda *args: scores)
     monkeypatch.setattr(E, "run_experiment", lambda *args, prepared=None, **options: runs.append(prepared) or scores)
     E.experiment_charlson_controls(spark, "tables")
-    assert len(designs) == 1 and runs == [("design", "space")] * 2
+    E.resume_run(spark, "tables", E.CONTROLS[0], "run", dt.date(2024, 1, 1), "logs")
+    assert len(designs) == 2 and runs == [("design", "space")] * 3
