@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.operators import linear as L
 from carelens.operators import newton
 from carelens.operators import patterns as P
 from carelens.operators import splits as S
@@ -265,3 +266,13 @@ def test_controls_and_restarts_prepare_one_design(spark, monkeypatch):
     E.experiment_charlson_controls(spark, "tables")
     E.resume_run(spark, "tables", E.CONTROLS[0], "run", dt.date(2024, 1, 1), "logs")
     assert len(designs) == 2 and runs == [("design", "space")] * 3
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_linear_models_are_fitted_once(spark, design):
+    # The result is read from a file, so counting it and joining it fits nothing again.
+    train = P.count_patterns(design).where("split = 'train'")
+    assert "FlatMapGroups" not in _plan(MJ.fit_patterns(spark, train, ["stratum"], FEATURES + 1, L.Penalty("l1")))
