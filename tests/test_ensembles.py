@@ -272,6 +272,20 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_folds_do_not_depend_on_how_limits_fall_into_blocks(spark):
+    # Orders far apart fill many blocks; a third of the rows share one order, so limits fall between equals.
+    rows = [(7 if i < 200 else 8, int(i % 3 == 0), 40_000 * (i if i % 200 < 130 else i - i % 200 + 130)) for i in range(203)]
+    df = spark.createDataFrame(rows, "stratum int, label int, episode_id long")
+    ranked = S.stratified_folds(df, ["stratum"], "label", "episode_id")
+    limited = S.stratified_folds(df, ["stratum"], "label", "episode_id", inner=True)
+    assert sorted(ranked.collect()) == sorted(limited.drop("inner_folds").collect())
+    assert "Window" not in _plan(limited)
+    kept = limited.where("fold != 1").groupBy("stratum", "label", F.col("inner_folds")[1].alias("k")).count().where("stratum = 7").collect()
+    for label in (0, 1):
+        sizes = [n for _, n in sorted((r["k"], r["count"]) for r in kept if r["label"] == label)]
+        assert len(sizes) == 5 and sizes == sorted(sizes, reverse=True) and sizes[0] - sizes[4] <= 1
+
+
 def test_linear_models_are_fitted_once(spark, design):
     # The result is read from a file, so counting it and joining it fits nothing again.
     train = P.count_patterns(design).where("split = 'train'")
